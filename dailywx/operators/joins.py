@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Configuration tables at or under this many rows are broadcast to every task.
+# Station lists and element lists stay far below it; a larger table falls
+# back to a shuffled join chosen by the planner.
+SMALL_TABLE_ROWS = 200_000
+
+
+def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it has at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows of the (small) table. Beyond
+    the bound the table is returned unhinted, and Spark picks a sort-merge or
+    shuffled hash join, re-planned at run time by adaptive execution.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
