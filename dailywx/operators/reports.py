@@ -48,12 +48,15 @@ def city_coverage(mart: DataFrame) -> DataFrame:
     )
 
 
-def parity_status(mart_rows: F.Column, narrative_rows: F.Column) -> F.Column:
-    return (
-        F.when(narrative_rows.isNull(), F.lit("NOT_GENERATED"))
-        .when(mart_rows == narrative_rows, F.lit("OK"))
-        .otherwise(F.lit("MISMATCH"))
-    )
+def parity_counts(mart: DataFrame, narratives: DataFrame | None) -> tuple[int, int | None, str]:
+    """(mart rows, narrative rows or None, status); two count jobs."""
+    mart_rows = mart.count()
+    narrative_rows = None if narratives is None else narratives.count()
+    if narrative_rows is None:
+        status = "NOT_GENERATED"
+    else:
+        status = "OK" if mart_rows == narrative_rows else "MISMATCH"
+    return mart_rows, narrative_rows, status
 
 
 def narrative_parity(mart: DataFrame, narratives: DataFrame | None) -> DataFrame:
@@ -62,33 +65,23 @@ def narrative_parity(mart: DataFrame, narratives: DataFrame | None) -> DataFrame
     ``narratives`` is None when the table does not exist. Only counts are
     compared, so orphans and missing rows can cancel out.
     """
-    counts = mart.agg(F.count(F.lit(1)).alias("mart_rows"))
-    if narratives is None:
-        counts = counts.withColumn("narrative_rows", F.lit(None).cast("bigint"))
-    else:
-        counts = counts.crossJoin(narratives.agg(F.count(F.lit(1)).alias("narrative_rows")))
-    return counts.select(
-        "mart_rows",
-        "narrative_rows",
-        parity_status(F.col("mart_rows"), F.col("narrative_rows")).alias("status"),
+    mart_rows, narrative_rows, status = parity_counts(mart, narratives)
+    return mart.sparkSession.createDataFrame(
+        [(mart_rows, narrative_rows, status)], "mart_rows bigint, narrative_rows bigint, status string"
     )
 
 
 def verify_report(mart: DataFrame, narratives: DataFrame | None) -> DataFrame:
     """Per-city coverage with the run-wide parity columns on every row."""
-    return (
-        city_coverage(mart)
-        .crossJoin(F.broadcast(narrative_parity(mart, narratives)))
-        .select(
-            "city",
-            "days",
-            "first_day",
-            "last_day",
-            "mart_rows",
-            "narrative_rows",
-            F.col("status").alias("parity"),
-        )
-        .orderBy("city")
+    mart_rows, narrative_rows, status = parity_counts(mart, narratives)
+    return city_coverage(mart).select(
+        "city",
+        "days",
+        "first_day",
+        "last_day",
+        F.lit(mart_rows).cast("bigint").alias("mart_rows"),
+        F.lit(narrative_rows).cast("bigint").alias("narrative_rows"),
+        F.lit(status).alias("parity"),
     )
 
 

@@ -293,3 +293,143 @@ TARGET_METADATA_GAPS_SQL = _with(
        (SELECT count(*) FROM mart m WHERE m.station_id = t.station_id)::BIGINT AS mart_rows
 FROM target_stations t"""
 )
+
+# Narratives -------------------------------------------------------------------------
+
+_PENDING = """pending AS (
+  SELECT * FROM mart m WHERE NOT EXISTS (
+    SELECT 1 FROM narratives n WHERE n.station_id = m.station_id AND n.obs_date = m.obs_date))"""
+
+PENDING_ROWS_SQL = _with(f", {_PENDING}\nSELECT * FROM pending")
+NEXT_PENDING_SQL = _with(f", {_PENDING}\nSELECT * FROM pending ORDER BY station_id, obs_date LIMIT 25")
+STALE_NARRATIVES_SQL = _with(
+    """SELECT * FROM narratives n WHERE NOT EXISTS (
+  SELECT 1 FROM mart m WHERE m.station_id = n.station_id AND m.obs_date = n.obs_date)"""
+)
+NARRATIVE_BACKLOG_SQL = _with(
+    """, flagged AS (
+  SELECT city, EXISTS (SELECT 1 FROM narratives n WHERE n.station_id = m.station_id
+                       AND n.obs_date = m.obs_date) AS done FROM mart m)
+SELECT city, count(*)::BIGINT AS mart_rows, count(*) FILTER (WHERE done)::BIGINT AS done,
+       (count(*) - count(*) FILTER (WHERE done))::BIGINT AS pending,
+       count(*) FILTER (WHERE done) / count(*) AS done_share
+FROM flagged GROUP BY city"""
+)
+EXPECTED_ELEMENT_SETS_SQL = _with(
+    "SELECT station_id, list_sort(list_distinct(list(lower(element)))) AS elements "
+    "FROM station_elements GROUP BY station_id"
+)
+UNITS_LEGEND_SQL = (
+    "SELECT string_agg('- ' || lower(element) || ': ' || unit, chr(10) ORDER BY lower(element), unit) "
+    "AS legend FROM element_config"
+)
+ASSIGN_BATCHES_SQL = _with(
+    f""", {_PENDING}, ranked AS (
+  SELECT station_id, obs_date, row_number() OVER (PARTITION BY station_id ORDER BY obs_date) - 1 AS rn
+  FROM pending)
+SELECT station_id, obs_date, (rn // 25)::INTEGER AS batch_seq, (rn % 25)::INTEGER AS position FROM ranked"""
+)
+
+_PARSED = """ok AS (
+  SELECT batch_id, attempt, CASE WHEN json_valid(body) THEN body END AS jb
+  FROM model_replies WHERE status = 'ok'
+), arrays AS (SELECT batch_id, attempt, jb FROM ok WHERE json_type(jb) = 'ARRAY'),
+elements AS (
+  SELECT batch_id, attempt, CAST(e.key AS INTEGER) AS item_pos, e.value AS item
+  FROM arrays, json_each(arrays.jb) AS e
+), parsed AS (
+  SELECT batch_id, attempt, item_pos, item ->> '$.station_id' AS station_id,
+         item ->> '$.obs_date' AS obs_date, item ->> '$.narrative' AS narrative
+  FROM elements
+  WHERE json_type(item, '$.station_id') = 'VARCHAR' AND json_type(item, '$.obs_date') = 'VARCHAR'
+    AND json_type(item, '$.narrative') = 'VARCHAR'
+), validated AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM prompt_batches b WHERE b.batch_id = p.batch_id
+                      AND b.station_id = p.station_id AND b.obs_date = p.obs_date) AS accepted
+  FROM parsed p
+)"""
+
+PARSED_REPLIES_SQL = f"WITH {_PARSED}\nSELECT * FROM parsed"
+UNPARSEABLE_REPLIES_SQL = f"""WITH {_PARSED}
+SELECT o.batch_id, o.attempt,
+       CASE WHEN json_type(o.jb) IS DISTINCT FROM 'ARRAY' THEN 'not_json_array'
+            WHEN json_array_length(o.jb) = 0 THEN 'empty_array' ELSE 'no_valid_items' END AS reason
+FROM ok o WHERE NOT EXISTS (SELECT 1 FROM parsed p WHERE p.batch_id = o.batch_id AND p.attempt = o.attempt)"""
+VALIDATED_ITEMS_SQL = (
+    f"WITH {_PARSED}\nSELECT batch_id, attempt, item_pos, station_id, obs_date, accepted FROM validated"
+)
+
+_WINNERS = f"""winners AS (
+  SELECT * FROM (
+    SELECT v.station_id, {_obs_date('v.obs_date')} AS obs_day, v.narrative, r.model_name, v.batch_id,
+           row_number() OVER (PARTITION BY v.station_id, {_obs_date('v.obs_date')}
+             ORDER BY r.received_at, v.attempt, v.item_pos, v.batch_id, v.narrative, r.model_name) AS rk
+    FROM validated v JOIN model_replies r ON r.batch_id = v.batch_id AND r.attempt = v.attempt
+    WHERE v.accepted AND {_obs_date('v.obs_date')} IS NOT NULL)
+  WHERE rk = 1
+), inserted AS (
+  SELECT * FROM winners w WHERE NOT EXISTS (
+    SELECT 1 FROM narratives n WHERE n.station_id = w.station_id AND n.obs_date = w.obs_day)
+)"""
+
+BATCH_STATS_SQL = f"""WITH {_PARSED}, {_WINNERS}
+SELECT b.batch_id, b.sent,
+  coalesce((SELECT count(*) FROM model_replies r WHERE r.batch_id = b.batch_id), 0)::BIGINT AS attempts,
+  coalesce((SELECT count(*) FROM model_replies r WHERE r.batch_id = b.batch_id AND r.status = 'error'), 0)::BIGINT AS errors,
+  coalesce((SELECT count(*) FROM parsed p WHERE p.batch_id = b.batch_id), 0)::BIGINT AS received,
+  coalesce((SELECT count(*) FROM validated v WHERE v.batch_id = b.batch_id AND v.accepted), 0)::BIGINT AS accepted,
+  coalesce((SELECT count(*) FROM inserted i WHERE i.batch_id = b.batch_id), 0)::BIGINT AS inserted
+FROM (SELECT batch_id, count(*)::BIGINT AS sent FROM prompt_batches GROUP BY batch_id) b"""
+
+MERGED_NARRATIVE_KEYS_SQL = f"""WITH {_PARSED}, {_WINNERS}
+SELECT station_id, obs_date, narrative, model_name FROM narratives
+UNION ALL SELECT station_id, obs_day, narrative, model_name FROM inserted"""
+
+_MINUS = "-" + chr(0x2212)
+_SPACES = " " + chr(0xA0) + chr(0x202F)
+CLAIM_PATTERN = f"(?i)([{_MINUS}]?)([0-9]+(?:\\.[0-9]+)?)[{_SPACES}]*(celsius|m/s|mm)"
+
+UNSUPPORTED_CLAIMS_SQL = _with(
+    f""", claims AS (
+  SELECT n.station_id, n.obs_date,
+         unnest(range(1, len(regexp_extract_all(n.narrative, '{CLAIM_PATTERN}', 2)) + 1)) AS claim_pos,
+         unnest(regexp_extract_all(n.narrative, '{CLAIM_PATTERN}', 1)) AS sign,
+         unnest(regexp_extract_all(n.narrative, '{CLAIM_PATTERN}', 2)) AS num,
+         unnest(regexp_extract_all(n.narrative, '{CLAIM_PATTERN}', 3)) AS unit_text
+  FROM narratives n JOIN mart m ON m.station_id = n.station_id AND m.obs_date = n.obs_date
+), vals AS (
+  SELECT station_id, obs_date, lower(e.unit) AS unit, v
+  FROM (UNPIVOT (SELECT station_id, obs_date, awnd, prcp, snow, snwd, tavg, tmax, tmin FROM mart)
+        ON awnd, prcp, snow, snwd, tavg, tmax, tmin INTO NAME metric VALUE v) u
+  JOIN element_config e ON e.element = upper(u.metric)
+), typed_claims AS (
+  SELECT station_id, obs_date, claim_pos::INTEGER AS claim_pos,
+         CASE WHEN sign <> '' THEN -1.0 ELSE 1.0 END * CAST(num AS DOUBLE) AS claim_value,
+         lower(unit_text) AS unit
+  FROM claims
+)
+SELECT * FROM typed_claims c WHERE NOT EXISTS (
+  SELECT 1 FROM vals x WHERE x.station_id = c.station_id AND x.obs_date = c.obs_date
+    AND x.unit = c.unit AND x.v IS NOT NULL AND abs(x.v - c.claim_value) <= 0.05)"""
+)
+
+NARRATIVES_CSV_SQL = """SELECT station_id, strftime(obs_date, '%Y-%m-%d') AS obs_date, narrative, model_name,
+       strftime(generated_at, '%Y-%m-%d %H:%M:%S.%f') AS generated_at
+FROM narratives"""
+
+# After a full refresh every mart key has a narrative, so the narratives count
+# is the earlier rows plus the pending mart rows.
+REFRESHED_VERIFY_REPORT_SQL = _with(
+    f""", {_PENDING}, totals AS (
+  SELECT (SELECT count(*) FROM mart) AS mart_rows,
+         (SELECT count(*) FROM narratives) + (SELECT count(*) FROM pending) AS narrative_rows)
+SELECT city, count(*)::BIGINT AS days, min(obs_date) AS first_day, max(obs_date) AS last_day,
+       any_value(t.mart_rows)::BIGINT AS mart_rows, any_value(t.narrative_rows)::BIGINT AS narrative_rows,
+       CASE WHEN any_value(t.mart_rows) = any_value(t.narrative_rows) THEN 'OK' ELSE 'MISMATCH' END AS parity
+FROM mart, totals t GROUP BY city ORDER BY city"""
+)
+
+LAST_SEEN_SQL = _with(
+    "SELECT station_id, max(obs_date) AS last_observed, count(*)::BIGINT AS rows_seen "
+    "FROM typed WHERE obs_date IS NOT NULL GROUP BY station_id"
+)

@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailywx.operators import checks, daily, reports, staging
+from dailywx.config import GenerationSettings
+from dailywx.operators import checks, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather
+from dailywx.plans.generation import call_model, run_generation
 from dailywx.plans.load import load_raw
+from dailywx.plans.merge import merge_logged_run
+from dailywx.plans.refresh import refresh_all
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources.seeds import seed_key_check as seed_key_rows
+from dailywx.sources.sinks import export_csv, read_csv_export
 from dailywx.sources.tables import Inputs
 from dailywx.workspace import run_dir
 
@@ -229,3 +234,199 @@ def excluded_elements_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_metadata_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     return reports.target_metadata_gaps(w.targets, w.stations, w.station_elements, w.mart)
+
+
+# Narratives ----------------------------------------------------------------------
+
+
+def _narrative_inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    w = Warehouse(spark, data_dir)
+    return w, w.inputs.narratives()
+
+
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    return narratives.pending_rows(w.mart, done)
+
+
+def next_pending(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    return narratives.next_pending(pending_rows(spark, data_dir), n)
+
+
+def stale_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    return narratives.stale_narratives(done, w.mart)
+
+
+def narrative_backlog_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    return narratives.narrative_backlog_by_city(w.mart, done)
+
+
+def expected_element_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return narratives.expected_element_sets(Warehouse(spark, data_dir).station_elements)
+
+
+def units_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return narratives.units_legend(Inputs(spark, data_dir).elements())
+
+
+def prompt_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    expected = narratives.expected_element_sets(w.station_elements)
+    return narratives.prompt_records(narratives.pending_rows(w.mart, done), expected)
+
+
+def assign_batches(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
+    return narratives.assign_batches(pending_rows(spark, data_dir), size)
+
+
+def build_prompts(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    pending = narratives.pending_rows(w.mart, done)
+    expected = narratives.expected_element_sets(w.station_elements)
+    records = narratives.prompt_records(pending, expected)
+    batches = narratives.assign_batches(pending, size)
+    return narratives.build_prompts(records, batches, narratives.legend_text(w.elements))
+
+
+def render_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    expected = narratives.expected_element_sets(w.station_elements)
+    units = narratives.element_units(w.elements)
+    return narratives.render_narratives(narratives.pending_rows(w.mart, done), expected, units)
+
+
+def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return narratives.parse_replies(Inputs(spark, data_dir).model_replies())
+
+
+def unparseable_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return narratives.unparseable_replies(Inputs(spark, data_dir).model_replies())
+
+
+def validate_echoed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    items = narratives.parse_replies(inputs.model_replies())
+    return narratives.validate_echoed_keys(items, inputs.prompt_batches()).select(
+        "batch_id", "attempt", "item_pos", "station_id", "obs_date", "accepted"
+    )
+
+
+def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged batch: sent, attempts, errors, received, accepted, inserted."""
+    inputs = Inputs(spark, data_dir)
+    replies, sent, done = inputs.model_replies(), inputs.prompt_batches(), inputs.narratives()
+    items = narratives.parse_replies(replies)
+    validated = narratives.validate_echoed_keys(items, sent)
+    winners = narratives.winning_items(validated, replies)
+    inserted = narratives.new_narrative_rows(winners, done)
+    return narratives.batch_stats(sent, replies, items, validated, inserted)
+
+
+def narratives_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a logged run's accepted items into a copy of the narratives table."""
+    inputs = Inputs(spark, data_dir)
+    folder = run_dir(spark, "narratives_merge")
+    path = f"{folder}/narratives"
+    inputs.narratives().write.mode("overwrite").parquet(path)
+    merge_logged_run(spark, inputs.prompt_batches(), inputs.model_replies(), path, f"{folder}/merge")
+    return spark.read.parquet(path)
+
+
+def narrative_fact_check(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    return narratives.narrative_fact_check(done, w.mart, w.elements, tolerance)
+
+
+def _generate(spark: SparkSession, data_dir: str, job: str, model=None, settings=None):
+    """Copy the given narratives table into a run folder and generate into it."""
+    w, done = _narrative_inputs(spark, data_dir)
+    folder = run_dir(spark, job)
+    path = f"{folder}/narratives"
+    done.write.mode("overwrite").parquet(path)
+    mart_path = f"{folder}/mart_daily_weather"
+    w.mart.write.mode("overwrite").parquet(mart_path)
+    report = run_generation(
+        spark,
+        spark.read.parquet(mart_path),
+        w.station_elements,
+        w.elements,
+        path,
+        f"{folder}/generation",
+        settings or GenerationSettings(),
+        model,
+    )
+    return path, report
+
+
+def narrative_generation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Template generation over every pending station-day; the final table."""
+    path, _ = _generate(spark, data_dir, "narrative_generation_run")
+    return spark.read.parquet(path)
+
+
+def narrative_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart generation on a stopped run's table; only the appended rows."""
+    before = Inputs(spark, data_dir).narratives()
+    path, _ = _generate(spark, data_dir, "narrative_resume_after_stop")
+    after = spark.read.parquet(path)
+    return after.join(before.select(*narratives.KEY), narratives.KEY, "left_anti").select(
+        "station_id", "obs_date", "narrative", "model_name"
+    )
+
+
+def generation_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation through the text-model path with an offline model.
+
+    Uses ``template_text_model`` as the caller's model so the whole request
+    path runs: prompts, paced calls, stored replies, parsing, validation and
+    the merge. Returns the final narratives table.
+    """
+    settings = GenerationSettings(model_name="offline-template", max_concurrency=8)
+    path, _ = _generate(
+        spark, data_dir, "generation_with_user_model", narratives.template_text_model, settings
+    )
+    return spark.read.parquet(path)
+
+
+def generate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every pending batch's prompt to a text model; the stored replies.
+
+    Runs with the offline ``template_text_model``; a caller passes their
+    own model to ``dailywx.plans.generation.call_model``.
+    """
+    prompts = build_prompts(spark, data_dir).withColumn("batch_id", F.xxhash64("station_id", "batch_seq"))
+    folder = run_dir(spark, "generate_batches")
+    settings = GenerationSettings(model_name="offline-template", max_concurrency=8)
+    call_model(prompts, narratives.template_text_model, settings).write.mode("overwrite").parquet(
+        f"{folder}/replies"
+    )
+    return spark.read.parquet(f"{folder}/replies")
+
+
+def narratives_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the narratives as headed CSV and read the files back as text."""
+    folder = run_dir(spark, "narratives_export")
+    table = Inputs(spark, data_dir).narratives()
+    export_csv(table, f"{folder}/csv")
+    return read_csv_export(spark, f"{folder}/csv", table.columns)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw load, mart build with audit and checks, template narratives, verify."""
+    inputs = Inputs(spark, data_dir)
+    folder = run_dir(spark, "end_to_end_refresh")
+    path = f"{folder}/narratives"
+    inputs.narratives().write.mode("overwrite").parquet(path)
+    return refresh_all(
+        spark,
+        inputs.station_lines(),
+        inputs.inventory_lines(),
+        inputs.country_lines(),
+        inputs.observations(),
+        inputs.targets(),
+        inputs.elements(),
+        folder,
+        path,
+    )

@@ -65,6 +65,15 @@ def insert_new_keys(
     return int(obs.get.get("rows", 0))
 
 
+def append_rows(rows: DataFrame, path: str) -> int:
+    """Append ``rows`` to the table at ``path``; return the rows written."""
+    from pyspark.sql import Observation
+
+    obs = Observation("appended")
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return int(obs.get.get("rows", 0))
+
+
 def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
     """Write ``df`` as UTF-8 CSV files with a header line, replacing ``path``.
 

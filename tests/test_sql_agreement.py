@@ -61,3 +61,31 @@ def test_small_scale(spark, small_dir, duck_small, name):
 def test_odd_rows(spark, odd_dir, name):
     job, statement = CASES[name]
     assert_same(job(spark, odd_dir), duck_for(odd_dir), statement, ordered=name in ORDERED)
+
+
+NARRATIVE_CASES = {
+    "pending_rows": (jobs.pending_rows, sql.PENDING_ROWS_SQL),
+    "next_pending": (jobs.next_pending, sql.NEXT_PENDING_SQL),
+    "stale_narratives": (jobs.stale_narratives, sql.STALE_NARRATIVES_SQL),
+    "narrative_backlog_by_city": (jobs.narrative_backlog_by_city, sql.NARRATIVE_BACKLOG_SQL),
+    "expected_element_sets": (jobs.expected_element_sets, sql.EXPECTED_ELEMENT_SETS_SQL),
+    "units_legend": (jobs.units_legend, sql.UNITS_LEGEND_SQL),
+    "assign_batches": (jobs.assign_batches, sql.ASSIGN_BATCHES_SQL),
+    "parse_replies": (jobs.parse_replies, sql.PARSED_REPLIES_SQL),
+    "unparseable_replies": (jobs.unparseable_replies, sql.UNPARSEABLE_REPLIES_SQL),
+    "validate_echoed_keys": (jobs.validate_echoed_keys, sql.VALIDATED_ITEMS_SQL),
+    "batch_stats": (jobs.batch_stats, sql.BATCH_STATS_SQL),
+    "narrative_fact_check": (jobs.narrative_fact_check, sql.UNSUPPORTED_CLAIMS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NARRATIVE_CASES))
+def test_narratives_small_scale(spark, small_dir, duck_small, name):
+    job, statement = NARRATIVE_CASES[name]
+    assert_same(job(spark, small_dir), duck_small, statement, ordered=name == "next_pending")
+
+
+@pytest.mark.parametrize("name", sorted(NARRATIVE_CASES))
+def test_narratives_odd_rows(spark, odd_dir, name):
+    job, statement = NARRATIVE_CASES[name]
+    assert_same(job(spark, odd_dir), duck_for(odd_dir), statement, ordered=name == "next_pending")
