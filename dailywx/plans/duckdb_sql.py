@@ -433,3 +433,9 @@ LAST_SEEN_SQL = _with(
     "SELECT station_id, max(obs_date) AS last_observed, count(*)::BIGINT AS rows_seen "
     "FROM typed WHERE obs_date IS NOT NULL GROUP BY station_id"
 )
+
+QUALITY_COUNTS_SQL = _with(
+    """SELECT station_id, element, date_trunc('month', obs_date)::DATE AS observation_month, qflag,
+       count(*)::BIGINT AS flagged_rows
+FROM staged WHERE qflag IS NOT NULL GROUP BY ALL"""
+)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.config import GenerationSettings
-from dailywx.operators import checks, daily, narratives, reports, staging
+from dailywx.operators import approx, checks, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather
 from dailywx.plans.generation import call_model, run_generation
 from dailywx.plans.load import load_raw
 from dailywx.plans.merge import merge_logged_run
 from dailywx.plans.refresh import refresh_all
+from dailywx.plans.upsert import DailyUpserter
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources.seeds import seed_key_check as seed_key_rows
 from dailywx.sources.sinks import export_csv, read_csv_export
@@ -430,3 +431,41 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         folder,
         path,
     )
+
+
+# Approximate profiles ----------------------------------------------------------------
+
+
+def approx_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_station_days(Warehouse(spark, data_dir).staged)
+
+
+def approx_element_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return approx.approx_element_quantiles(w.staged, w.elements)
+
+
+def approx_distinct_stations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_stations_by_country(Inputs(spark, data_dir).observations())
+
+
+# Incremental refresh ------------------------------------------------------------------
+
+
+def refresh_in_batches(spark: SparkSession, data_dir: str, batches) -> DataFrame:
+    """Upsert the given batches of raw observation rows, in order, into a new
+    stored mart; return the final mart."""
+    inputs = Inputs(spark, data_dir)
+    folder = run_dir(spark, "mart_incremental_refresh")
+    upserter = DailyUpserter(
+        spark,
+        f"{folder}/mart_daily_weather",
+        f"{folder}/batches",
+        inputs.raw_stations(),
+        inputs.raw_inventory(),
+        inputs.targets(),
+        inputs.elements(),
+    )
+    for batch_id, batch in enumerate(batches):
+        upserter.apply(batch, batch_id)
+    return upserter.mart()

@@ -4,11 +4,35 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
 
 
+TABLES = (
+    "observations",
+    "station_lines",
+    "inventory_lines",
+    "country_lines",
+    "target_stations",
+    "element_config",
+    "narratives",
+    "prompt_batches",
+    "model_replies",
+)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each input table of ``folder`` as a view."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

@@ -3,21 +3,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "observations",
-    "station_lines",
-    "inventory_lines",
-    "country_lines",
-    "target_stations",
-    "element_config",
-    "narratives",
-    "prompt_batches",
-    "model_replies",
-)
+from compare import duck_for
 
 
 def data_root() -> str:
@@ -59,15 +48,6 @@ def odd_dir() -> str:
     return folder
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small(small_dir):
     return duck_for(small_dir)

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from dailywx.plans import duckdb_sql as sql
 from dailywx.plans import jobs
 
