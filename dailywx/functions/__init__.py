@@ -37,11 +37,14 @@ def parse_obs_date(c: Column | str) -> Column:
     """Read ``YYYYMMDD`` or ``YYYY-M-D`` text as a date.
 
     Other text, impossible calendar days and NULL give NULL. Spark's plain
-    date cast would accept a bare year, so both shapes are matched first.
+    date cast would accept a bare year or trailing text, so both shapes are
+    matched first; the matched text then goes through the date cast, which
+    is much cheaper per row than a pattern-based formatter.
     """
     c = _col(c)
-    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd")).when(
-        c.rlike(DASHED_DATE_PATTERN), F.try_to_date(c, "yyyy-M-d")
+    dashed = F.concat(c.substr(1, 4), F.lit("-"), c.substr(5, 2), F.lit("-"), c.substr(7, 2))
+    return F.when(c.rlike(COMPACT_DATE_PATTERN), dashed.try_cast("date")).when(
+        c.rlike(DASHED_DATE_PATTERN), c.try_cast("date")
     )
 
 
@@ -87,8 +90,14 @@ def one_decimal(c: Column | str) -> Column:
     return _col(c).cast("decimal(38,1)").cast("string")
 
 
-def json_value(c: Column | str) -> Column:
-    """A column's value as JSON text: quoted strings, bare numbers and
-    booleans, ``null`` for NULL, non-ASCII letters left unescaped."""
-    text = F.to_json(F.array(_col(c)))
-    return text.substr(F.lit(2), F.length(text) - F.lit(2))
+def json_value(c: Column | str, kind: str = "string") -> Column:
+    """A column's value as JSON text: ``null`` for NULL, quoted and escaped
+    text for strings (non-ASCII letters left unescaped), bare numbers and
+    booleans. ``kind`` is the column's type: string, double or boolean."""
+    c = _col(c)
+    if kind == "string":
+        text = F.to_json(F.array(c))
+        return text.substr(F.lit(2), F.length(text) - F.lit(2))
+    if kind == "double":
+        return F.when(c.isNull() | F.isnan(c), F.lit("null")).otherwise(c.cast("string"))
+    return F.coalesce(c.cast("string"), F.lit("null"))

@@ -80,12 +80,24 @@ def _count_if(cond: Column, name: str) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
 
 
-def _repeated_values(df: DataFrame, columns: Sequence[str], drop_nulls: bool) -> int:
-    scoped = df
-    if drop_nulls:
-        for c in columns:
-            scoped = scoped.where(F.col(c).isNotNull())
-    return check_unique_combination(scoped.select(*columns), columns).count()
+def _key_checks(df: DataFrame, keys: Sequence[str], row_checks: dict[str, Column]) -> dict[str, int]:
+    """One pass over ``df``: tuples of ``keys`` on more than one row
+    (``repeated``), rows with a NULL key part (``null_<key>``), and the
+    number of rows meeting each of ``row_checks``.
+
+    Rows are first grouped by the key, so per-row conditions are summed per
+    group and the second aggregation runs over one row per key.
+    """
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in row_checks.items()],
+    )
+    totals = per_key.agg(
+        F.count_if(F.col("_n") > 1).alias("repeated"),
+        *[F.sum(F.when(F.col(k).isNull(), F.col("_n")).otherwise(0)).alias(f"null_{k}") for k in keys],
+        *[F.sum(name).alias(name) for name in row_checks],
+    ).first()
+    return {k: int(v or 0) for k, v in totals.asDict().items()}
 
 
 def check_suite(
@@ -99,7 +111,7 @@ def check_suite(
 
     ``staged`` is the staged observations, ``stations`` and ``inventory`` the
     staged metadata and ``mart`` the daily mart. A check on a column the mart
-    does not have reports zero failures.
+    does not have reports zero failures. Each table is read in one pass.
     """
     element = F.col("element")
     stg = staged.agg(
@@ -108,31 +120,30 @@ def check_suite(
         _count_if(element.isNull(), "stg_obs_element_not_null"),
         _count_if(element.isin("TMAX", "TMIN") & (F.col("value") < F.lit(-9998)), "stg_obs_value_min"),
     ).first()
-    st_nulls = stations.agg(_count_if(F.col("station_id").isNull(), "n")).first()["n"]
     inv_nulls = inventory.agg(_count_if(F.col("station_id").isNull(), "n")).first()["n"]
+    st = _key_checks(stations, ["station_id"], {})
+    # NULL ids group together but are not repeated values.
+    st_repeated = st["repeated"] - (1 if st["null_station_id"] > 1 else 0)
 
     cols = set(mart.columns)
-    mart_checks = [
-        _count_if(F.col("station_id").isNull(), "mart_station_id_not_null"),
-        _count_if(F.col("obs_date").isNull(), "mart_obs_date_not_null"),
-    ]
+    row_checks = {}
     if "tmax" in cols:
-        mart_checks.append(_count_if(outside_range("tmax", *tmax_range), "mart_tmax_range"))
+        row_checks["mart_tmax_range"] = outside_range("tmax", *tmax_range)
     if {"tmax", "tmin"} <= cols:
-        mart_checks.append(_count_if(F.col("tmax") < F.col("tmin"), "mart_tmax_gte_tmin"))
-    mrt = mart.agg(*mart_checks).first().asDict()
+        row_checks["mart_tmax_gte_tmin"] = F.col("tmax") < F.col("tmin")
+    mrt = _key_checks(mart, ["station_id", "obs_date"], row_checks)
 
     results = [
         ("stg_obs_station_id_not_null", stg["stg_obs_station_id_not_null"]),
         ("stg_obs_obs_date_not_null", stg["stg_obs_obs_date_not_null"]),
         ("stg_obs_element_not_null", stg["stg_obs_element_not_null"]),
         ("stg_obs_value_min", stg["stg_obs_value_min"]),
-        ("stg_stations_station_id_not_null", st_nulls),
-        ("stg_stations_station_id_unique", _repeated_values(stations, ["station_id"], True)),
+        ("stg_stations_station_id_not_null", st["null_station_id"]),
+        ("stg_stations_station_id_unique", st_repeated),
         ("stg_inventory_station_id_not_null", inv_nulls),
-        ("mart_key_unique", _repeated_values(mart, ["station_id", "obs_date"], False)),
-        ("mart_station_id_not_null", mrt["mart_station_id_not_null"]),
-        ("mart_obs_date_not_null", mrt["mart_obs_date_not_null"]),
+        ("mart_key_unique", mrt["repeated"]),
+        ("mart_station_id_not_null", mrt["null_station_id"]),
+        ("mart_obs_date_not_null", mrt["null_obs_date"]),
         ("mart_tmax_range", mrt.get("mart_tmax_range", 0)),
         ("mart_tmax_gte_tmin", mrt.get("mart_tmax_gte_tmin", 0)),
     ]

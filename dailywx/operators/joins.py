@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 SMALL_TABLE_ROWS = 200_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it has at most ``max_rows``.
 
     The check reads at most ``max_rows + 1`` rows of the (small) table. Beyond
     the bound the table is returned unhinted, and Spark picks a sort-merge or
-    shuffled hash join, re-planned at run time by adaptive execution.
+    shuffled hash join, re-planned at run time by adaptive execution. The
+    outcome is remembered per plan (by semantic hash) for this process, so a
+    job that joins the same seed several times checks it once; the hint only
+    steers the join strategy, never the result.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    fits = _checked.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = fits
+    return F.broadcast(df) if fits else df

@@ -106,12 +106,21 @@ def record_json(metrics: list[str]) -> Column:
     """
     entries = []
     for name in (*METADATA_COLUMNS, *metrics):
-        value = iso_date("obs_date") if name == "obs_date" else F.col(name)
+        if name == "obs_date":
+            value = json_value(iso_date("obs_date"))
+        elif name in ("latitude", "longitude", "elevation_m") or (
+            name not in METADATA_COLUMNS and not name.endswith(TRACE_SUFFIX)
+        ):
+            value = json_value(name, "double")
+        elif name.endswith(TRACE_SUFFIX):
+            value = json_value(name, "boolean")
+        else:
+            value = json_value(name)
         base = None if name in METADATA_COLUMNS else name.removesuffix(TRACE_SUFFIX)
         entries.append(
             F.struct(
                 F.lit(base).cast("string").alias("base"),
-                F.concat(json_value(F.lit(name)), F.lit(":"), json_value(value)).alias("pair"),
+                F.concat(F.lit(json.dumps(name) + ":"), value).alias("pair"),
             )
         )
     kept = F.filter(

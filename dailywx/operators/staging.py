@@ -44,8 +44,16 @@ def typed_observations(raw: DataFrame) -> DataFrame:
 
 
 def in_window(date_col: str, window: Window) -> F.Column:
-    """Inclusive window test; a NULL date is outside."""
-    return F.col(date_col).between(F.lit(window.start_date), F.lit(window.end_date))
+    """Inclusive window test; a NULL date is outside.
+
+    Written with a single reference to the date: the filter is pushed below
+    the projection that parses the date, and ``between`` would parse it twice
+    more per row. ``d`` lies in ``[start, start + n]`` exactly when
+    ``|2 (d - start) - n| <= n``.
+    """
+    n = (window.end_date - window.start_date).days
+    offset = F.datediff(F.col(date_col), F.lit(window.start_date))
+    return F.abs(offset * 2 - F.lit(n)) <= F.lit(n)
 
 
 def stage_observations(raw: DataFrame, window: Window = DEFAULT_WINDOW) -> DataFrame:

@@ -22,12 +22,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
+    """Whether a table (file or folder) exists at ``path``.
+
+    Asks the path's Hadoop file system, so it works for any storage the
+    cluster is configured for; falls back to trying a read.
+    """
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except AttributeError:
+        try:
+            spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+        return True
 
 
 @dataclass(frozen=True)
