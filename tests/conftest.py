@@ -56,3 +56,8 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def tmp_folder():
     return tempfile.mkdtemp(prefix="dailywx-test-run-")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
