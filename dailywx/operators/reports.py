@@ -273,3 +273,44 @@ def target_metadata_gaps(
 def scan_target_observations(raw: DataFrame, targets: DataFrame) -> DataFrame:
     """Raw observation rows of target stations only, exactly matched, unchanged."""
     return raw.join(small(targets.select("station_id")), "station_id", "left_semi").select(*raw.columns)
+
+
+def station_month_completeness(mart: DataFrame, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Per station with mart rows and per month of the window: the window's
+    days in that month, the station's mart days, and their ratio.
+
+    Each station's month list is bounded by the window length, so the
+    calendar is generated per station without a cross join.
+    """
+    first_month = window.start_date.replace(day=1)
+    months = F.sequence(F.lit(first_month), F.lit(window.end_date), F.expr("INTERVAL 1 MONTH"))
+    calendar = mart.select("station_id").distinct().select("station_id", F.explode(months).alias("month"))
+    lo = F.greatest(F.col("month"), F.lit(window.start_date))
+    hi = F.least(F.last_day("month"), F.lit(window.end_date))
+    counts = mart.groupBy("station_id", month_start("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("mart_days")
+    )
+    return (
+        calendar.join(counts, ["station_id", "month"], "left")
+        .select(
+            "station_id",
+            "month",
+            (F.datediff(hi, lo) + 1).cast("bigint").alias("window_days"),
+            F.coalesce("mart_days", F.lit(0)).cast("bigint").alias("mart_days"),
+        )
+        .withColumn("coverage", F.col("mart_days") / F.col("window_days"))
+    )
+
+
+def trace_flag_audit(staged: DataFrame) -> DataFrame:
+    """QA-passed readings flagged as a trace, per station and element, and how
+    many of them carry a non-zero raw value (a trace should read zero)."""
+    return (
+        staged.where(F.col("passed_qa") & (F.col("mflag") == "T"))
+        .groupBy("station_id", "element")
+        .agg(
+            F.count(F.lit(1)).alias("trace_rows"),
+            F.count_if(F.coalesce(F.col("value") != 0, F.lit(False))).alias("nonzero_trace_rows"),
+            F.max("value").alias("max_trace_value"),
+        )
+    )

@@ -439,3 +439,23 @@ QUALITY_COUNTS_SQL = _with(
        count(*)::BIGINT AS flagged_rows
 FROM staged WHERE qflag IS NOT NULL GROUP BY ALL"""
 )
+
+STATION_MONTH_COMPLETENESS_SQL = _with(
+    f""", cal AS (
+  SELECT s.station_id, m.month::DATE AS month
+  FROM (SELECT DISTINCT station_id FROM mart) s,
+       generate_series(DATE '2022-04-01', {WINDOW_END}, INTERVAL 1 MONTH) AS m(month)
+), counts AS (
+  SELECT station_id, date_trunc('month', obs_date)::DATE AS month, count(*) AS mart_days FROM mart GROUP BY ALL
+)
+SELECT c.station_id, c.month,
+       (least(last_day(c.month), {WINDOW_END}) - greatest(c.month, {WINDOW_START}) + 1)::BIGINT AS window_days,
+       coalesce(n.mart_days, 0)::BIGINT AS mart_days,
+       coalesce(n.mart_days, 0) / (least(last_day(c.month), {WINDOW_END}) - greatest(c.month, {WINDOW_START}) + 1) AS coverage
+FROM cal c LEFT JOIN counts n USING (station_id, month)"""
+)
+TRACE_FLAG_AUDIT_SQL = _with(
+    """SELECT station_id, element, count(*)::BIGINT AS trace_rows,
+       count(*) FILTER (WHERE value <> 0)::BIGINT AS nonzero_trace_rows, max(value) AS max_trace_value
+FROM staged WHERE passed_qa AND mflag = 'T' GROUP BY station_id, element"""
+)

@@ -469,3 +469,15 @@ def refresh_in_batches(spark: SparkSession, data_dir: str, batches) -> DataFrame
     for batch_id, batch in enumerate(batches):
         upserter.apply(batch, batch_id)
     return upserter.mart()
+
+
+# Further reports ---------------------------------------------------------------------
+
+
+def station_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return reports.station_month_completeness(w.mart, w.window)
+
+
+def trace_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trace_flag_audit(Warehouse(spark, data_dir).staged)

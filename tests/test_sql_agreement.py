@@ -45,6 +45,8 @@ CASES = {
     "inventory_vs_observed": (jobs.inventory_vs_observed, sql.INVENTORY_VS_OBSERVED_SQL),
     "excluded_elements_report": (jobs.excluded_elements_report, sql.EXCLUDED_ELEMENTS_SQL),
     "target_metadata_gaps": (jobs.target_metadata_gaps, sql.TARGET_METADATA_GAPS_SQL),
+    "station_month_completeness": (jobs.station_month_completeness, sql.STATION_MONTH_COMPLETENESS_SQL),
+    "trace_flag_audit": (jobs.trace_flag_audit, sql.TRACE_FLAG_AUDIT_SQL),
 }
 
 ORDERED = {"quality_summary", "city_coverage", "verify_report"}
