@@ -85,8 +85,12 @@ def units_legend(elements: DataFrame) -> DataFrame:
     )
 
 
+# Working columns that travel with mart rows through a generation pass.
+BATCH_COLUMNS = ("batch_seq", "position", "batch_id", "elements")
+
+
 def metric_names(mart: DataFrame) -> list[str]:
-    return [c for c in mart.columns if c not in METADATA_COLUMNS]
+    return [c for c in mart.columns if c not in METADATA_COLUMNS and c not in BATCH_COLUMNS]
 
 
 def _with_expected(rows: DataFrame, expected_sets: DataFrame) -> DataFrame:
@@ -129,16 +133,17 @@ def record_json(metrics: list[str]) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.transform(kept, lambda x: x["pair"]), ","), F.lit("}"))
 
 
-def prompt_records(pending: DataFrame, expected_sets: DataFrame) -> DataFrame:
-    """(station_id, obs_date, record) for every pending mart row."""
+def prompt_records(pending: DataFrame, expected_sets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(station_id, obs_date, *keep, record) for every pending mart row."""
     metrics = metric_names(pending)
     return _with_expected(pending, expected_sets).select(
-        "station_id", "obs_date", record_json(metrics).alias("record")
+        "station_id", "obs_date", *keep, record_json(metrics).alias("record")
     )
 
 
-def assign_batches(pending: DataFrame, size: int = 25) -> DataFrame:
-    """Number each station's pending days in date order into batches of ``size``.
+def with_batches(pending: DataFrame, size: int = 25) -> DataFrame:
+    """Pending rows with ``batch_seq`` and ``position``: each station's days
+    numbered from 0 in date order, in batches of ``size``.
 
     Batches never span stations. The window partitions by station, and a
     station has at most one mart row per day, so a partition is bounded by
@@ -147,14 +152,19 @@ def assign_batches(pending: DataFrame, size: int = 25) -> DataFrame:
     if size < 1:
         raise ValueError("batch size must be positive")
     rank = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date")) - 1
-    return pending.select("station_id", "obs_date", rank.alias("rn")).select(
-        "station_id",
-        "obs_date",
-        F.floor(F.col("rn") / size).cast("int").alias("batch_seq"),
-        (F.col("rn") % size).cast("int").alias("position"),
+    return (
+        pending.withColumn("_rn", rank)
+        .withColumn("batch_seq", F.floor(F.col("_rn") / size).cast("int"))
+        .withColumn("position", (F.col("_rn") % size).cast("int"))
+        .drop("_rn")
     )
 
 
+def assign_batches(pending: DataFrame, size: int = 25) -> DataFrame:
+    """(station_id, obs_date, batch_seq, position) for every pending row."""
+    return with_batches(pending, size).select("station_id", "obs_date", "batch_seq", "position")
+
+
 # The instructions sent with every batch. The legend and records follow them.
 PROMPT_RULES = """You write short daily weather reports. Write one narrative for every record in the JSON array at the end.
 
@@ -178,16 +188,16 @@ def legend_text(elements: DataFrame) -> str:
     return units_legend(elements).first()["legend"] or ""
 
 
-def build_prompts(records: DataFrame, batches: DataFrame, legend: str) -> DataFrame:
+def build_prompts(records: DataFrame, legend: str) -> DataFrame:
     """One prompt per (station_id, batch_seq): rules, the legend verbatim and
     the batch's records as a JSON array in position order.
 
-    A batch holds at most the batch size of records, so collecting one
-    batch's records is bounded.
+    ``records`` carries ``batch_seq`` and ``position`` (``prompt_records`` of
+    ``with_batches``). A batch holds at most the batch size of records, so
+    collecting one batch's records is bounded.
     """
     grouped = (
-        records.join(batches, KEY)
-        .groupBy("station_id", "batch_seq")
+        records.groupBy("station_id", "batch_seq")
         .agg(F.array_sort(F.collect_list(F.struct("position", "record"))).alias("items"))
     )
     array_text = F.concat(
@@ -209,7 +219,9 @@ def element_units(elements: DataFrame) -> dict[str, str]:
     return {r.element: r.unit for r in elements.select("element", "unit").collect()}
 
 
-def render_narratives(pending: DataFrame, expected_sets: DataFrame, units: dict[str, str]) -> DataFrame:
+def render_narratives(
+    pending: DataFrame, expected_sets: DataFrame, units: dict[str, str], keep: tuple[str, ...] = ()
+) -> DataFrame:
     """A deterministic two-sentence narrative per pending row.
 
     The first sentence names the city and ISO date. The second lists every
@@ -237,7 +249,7 @@ def render_narratives(pending: DataFrame, expected_sets: DataFrame, units: dict[
         iso_date("obs_date"), F.lit(".")
     )
     return _with_expected(pending, expected_sets).select(
-        "station_id", "obs_date", F.concat(first, F.lit(" "), second).alias("narrative")
+        "station_id", "obs_date", *keep, F.concat(first, F.lit(" "), second).alias("narrative")
     )
 
 

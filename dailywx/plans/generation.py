@@ -156,9 +156,9 @@ def run_generation(
                 break
             pending = N.next_pending(pending, budget)
         pass_dir = f"{work_dir}/pass={number}"
-        batches = N.assign_batches(pending, settings.batch_size).withColumn("batch_id", _batch_id())
         (
-            pending.join(batches, N.KEY)
+            N.with_batches(pending, settings.batch_size)
+            .withColumn("batch_id", _batch_id())
             .write.mode("overwrite")
             .parquet(f"{pass_dir}/pending")
         )
@@ -167,11 +167,10 @@ def run_generation(
         if n_pending == 0:
             break
         sent = work.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
-        pending_rows = work.select(*mart.columns)
 
         if model is None:
-            rendered = N.render_narratives(pending_rows, expected, units)
-            items = rendered.join(work.select(*N.KEY, "batch_id"), N.KEY).select(
+            rendered = N.render_narratives(work, expected, units, keep=("batch_id",))
+            items = rendered.select(
                 "batch_id",
                 F.lit(1).alias("attempt"),
                 F.lit(0).alias("item_pos"),
@@ -187,9 +186,8 @@ def run_generation(
                 F.lit("ok").alias("status"),
             )
         else:
-            records = N.prompt_records(pending_rows, expected)
-            prompts = N.build_prompts(records, work.select(*N.KEY, "batch_seq", "position"), legend)
-            prompts = prompts.withColumn("batch_id", _batch_id())
+            records = N.prompt_records(work, expected, keep=("batch_seq", "position"))
+            prompts = N.build_prompts(records, legend).withColumn("batch_id", _batch_id())
             call_model(prompts, model, settings).write.mode("overwrite").parquet(f"{pass_dir}/replies")
             replies = spark.read.parquet(f"{pass_dir}/replies")
             items = N.parse_replies(replies)

@@ -286,9 +286,9 @@ def build_prompts(spark: SparkSession, data_dir: str, size: int = 25) -> DataFra
     w, done = _narrative_inputs(spark, data_dir)
     pending = narratives.pending_rows(w.mart, done)
     expected = narratives.expected_element_sets(w.station_elements)
-    records = narratives.prompt_records(pending, expected)
-    batches = narratives.assign_batches(pending, size)
-    return narratives.build_prompts(records, batches, narratives.legend_text(w.elements))
+    batched = narratives.with_batches(pending, size)
+    records = narratives.prompt_records(batched, expected, keep=("batch_seq", "position"))
+    return narratives.build_prompts(records, narratives.legend_text(w.elements))
 
 
 def render_narratives(spark: SparkSession, data_dir: str) -> DataFrame:

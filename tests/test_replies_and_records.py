@@ -171,7 +171,8 @@ def test_prompts_hold_the_legend_and_records_in_order(pending):
     records = N.prompt_records(rows, expected)
     batches = N.assign_batches(rows, 25)
     legend = N.legend_text(w.elements)
-    prompts = N.build_prompts(records, batches, legend).collect()
+    batched = N.prompt_records(N.with_batches(rows, 25), expected, keep=("batch_seq", "position"))
+    prompts = N.build_prompts(batched, legend).collect()
     by_key = {(r.station_id, r.obs_date): json.loads(r.record) for r in records.collect()}
     order = {}
     for b in batches.collect():
