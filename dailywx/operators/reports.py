@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as SparkWindow
 from pyspark.sql import functions as F
 
 from dailywx.config import DEFAULT_WINDOW, Window
@@ -85,22 +86,40 @@ def verify_report(mart: DataFrame, narratives: DataFrame | None) -> DataFrame:
     )
 
 
-def missing_days(mart: DataFrame, staged: DataFrame, window: Window = DEFAULT_WINDOW) -> DataFrame:
-    """Days of the window with no mart row, per station that has mart rows.
+def missing_days(
+    staged: DataFrame, targets: DataFrame, elements: DataFrame, window: Window = DEFAULT_WINDOW
+) -> DataFrame:
+    """Days of the window with no mart row, per target station that has mart rows.
 
     ``cause`` is ``excluded`` when the station has staged rows that day (any
-    element, any QA result) and ``source_gap`` otherwise. Each station's
-    calendar is bounded by the window length.
+    element, any QA result) and ``source_gap`` otherwise. Days are never
+    filled.
+
+    A station-day has a mart row exactly when it has a QA-passed row of a
+    configured element (seeds are unique), so one pass over the staged rows
+    of target stations gives both flags per station-day; the flag table is
+    used twice and its shuffle is reused. Each station's calendar is bounded
+    by the window length.
     """
-    days = F.sequence(F.lit(window.start_date), F.lit(window.end_date), F.expr("INTERVAL 1 DAY"))
-    stations = mart.select("station_id").distinct()
-    expected = stations.select("station_id", F.explode(days).alias("obs_date"))
-    absent = expected.join(mart.select("station_id", "obs_date"), ["station_id", "obs_date"], "left_anti")
-    seen = staged.select("station_id", "obs_date").distinct().withColumn("seen", F.lit(True))
-    return absent.join(seen, ["station_id", "obs_date"], "left").select(
-        "station_id",
-        "obs_date",
-        F.when(F.col("seen"), F.lit("excluded")).otherwise(F.lit("source_gap")).alias("cause"),
+    ids = small(targets.select("station_id"))
+    listed = small(elements.select("element").distinct().withColumn("listed", F.lit(True)))
+    days = (
+        staged.join(ids, "station_id", "left_semi")
+        .join(listed, "element", "left")
+        .groupBy("station_id", "obs_date")
+        .agg(F.max(F.col("passed_qa") & F.coalesce(F.col("listed"), F.lit(False))).alias("in_mart"))
+    )
+    reporting = days.where("in_mart").select("station_id").distinct()
+    calendar = F.sequence(F.lit(window.start_date), F.lit(window.end_date), F.expr("INTERVAL 1 DAY"))
+    expected = reporting.select("station_id", F.explode(calendar).alias("obs_date"))
+    return (
+        expected.join(days, ["station_id", "obs_date"], "left")
+        .where(F.col("in_mart").isNull() | ~F.col("in_mart"))
+        .select(
+            "station_id",
+            "obs_date",
+            F.when(F.col("in_mart").isNotNull(), F.lit("excluded")).otherwise(F.lit("source_gap")).alias("cause"),
+        )
     )
 
 
@@ -222,23 +241,23 @@ def excluded_elements_report(staged: DataFrame, targets: DataFrame, elements: Da
 
     Per unlisted element: QA-passed rows, distinct station-days with it, and
     lost days - those station-days with no passed row of a listed element,
-    which therefore have no mart row.
+    which therefore have no mart row. One pass: rows are reduced per
+    (station, day, element) map-side, a window per station-day (bounded by
+    the element vocabulary) marks days with a listed element, and a final
+    aggregation per element counts.
     """
     listed = small(elements.select("element").distinct().withColumn("listed", F.lit(True)))
-    rows = (
+    per_element_day = (
         staged.where(F.col("passed_qa"))
         .join(small(targets.select("station_id")), "station_id", "left_semi")
         .join(listed, "element", "left")
-        .select("station_id", "obs_date", "element", F.coalesce("listed", F.lit(False)).alias("listed"))
-    )
-    day_has_listed = rows.groupBy("station_id", "obs_date").agg(F.max("listed").alias("day_listed"))
-    unlisted = (
-        rows.where(~F.col("listed"))
-        .groupBy("element", "station_id", "obs_date")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("station_id", "obs_date", "element")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
     )
+    day = SparkWindow.partitionBy("station_id", "obs_date")
     return (
-        unlisted.join(day_has_listed, ["station_id", "obs_date"])
+        per_element_day.withColumn("day_listed", F.max("listed").over(day))
+        .where(~F.col("listed"))
         .groupBy("element")
         .agg(
             F.sum("rows").alias("passed_rows"),

@@ -193,7 +193,7 @@ def verify_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
-    return reports.missing_days(w.mart, w.staged, w.window)
+    return reports.missing_days(w.staged, w.targets, w.elements, w.window)
 
 
 def station_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-03-31") -> DataFrame:

@@ -194,7 +194,7 @@ def test_record_prunes_metrics_the_station_should_not_report(world):
 
 
 def test_missing_days(world):
-    missing = reports.missing_days(world["parts"].mart, world["staged"], WINDOW)
+    missing = reports.missing_days(world["staged"], world["targets"], world["elements"], WINDOW)
     rows = missing.collect()
     assert len(rows) == 56
     excluded = [(r.station_id, r.obs_date) for r in rows if r.cause == "excluded"]
