@@ -138,6 +138,42 @@ def test_streaming_flows_resume_without_loss_or_repeats(spark, small_dir, arriva
     assert _sorted(upserter.mart()) == _sorted(w.mart)
 
 
+def test_stream_narratives_once_per_new_station_day(spark, small_dir):
+    from dailywx.operators import narratives as N
+    from dailywx.operators.daily import station_elements
+    from dailywx.operators.staging import stage_inventory
+    from dailywx.sources.sinks import NARRATIVES_SCHEMA
+
+    inputs = Inputs(spark, small_dir)
+    raw = inputs.observations()
+    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=9)
+    folder = tempfile.mkdtemp(prefix="dailywx-stream-narr-")
+    out = f"{folder}/out"
+    path = f"{out}/narratives"
+    earlier = inputs.narratives().limit(50)
+    earlier.write.parquet(path)
+    before = {(r.station_id, r.obs_date): r.narrative for r in spark.read.parquet(path).collect()}
+    upserter = DailyUpserter(
+        spark, f"{out}/mart", f"{out}/batches", inputs.raw_stations(), inputs.raw_inventory(),
+        inputs.targets(), inputs.elements(),
+    )
+    pairs = station_elements(stage_inventory(inputs.raw_inventory()), inputs.targets(), inputs.elements())
+    expected, units = N.expected_element_sets(pairs), N.element_units(inputs.elements())
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/incoming")
+        src = flows.observation_stream(spark, f"{folder}/incoming", "*.parquet", files_per_trigger=1)
+        flows.stream_narrative_generation(src, upserter, path, expected, units, f"{out}/ck")
+    table = spark.read.parquet(path)
+    assert table.schema.fieldNames() == NARRATIVES_SCHEMA.fieldNames()
+    keys = [(r.station_id, r.obs_date) for r in table.select("station_id", "obs_date").collect()]
+    assert len(keys) == len(set(keys))
+    mart_keys = {(r.station_id, r.obs_date) for r in Warehouse(spark, small_dir).mart.select("station_id", "obs_date").collect()}
+    assert set(keys) == mart_keys | set(before)
+    for r in table.collect():
+        if (r.station_id, r.obs_date) in before:
+            assert r.narrative == before[(r.station_id, r.obs_date)]
+
+
 def test_incremental_refresh_ignores_split_order_and_replays(spark, small_dir):
     raw = Inputs(spark, small_dir).observations()
     parts = raw.randomSplit([1.0, 2.0, 1.0], seed=5)
