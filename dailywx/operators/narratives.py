@@ -477,3 +477,101 @@ def narrative_fact_check(
         & (F.abs(m["v"] - F.col("claim_value")) <= F.lit(tolerance)),
     )
     return exploded.where(~supported).select(*KEY, "claim_pos", "claim_value", "unit")
+
+
+# Judging narratives ------------------------------------------------------------------
+
+# Instructions for a second model that checks narratives against their records.
+JUDGE_RULES = """You check short daily weather narratives against the data they were written from. For every item in the JSON array at the end, decide whether the narrative is faithful to its record: every value it states matches the record, with the unit from the legend below; a metric whose value is null is not given a value; a metric absent from the record is not mentioned; a true "_is_trace" flag is not contradicted.
+
+Reply with only a JSON array holding one object per item, with the keys "station_id", "obs_date", "faithful" (true or false) and "reason" (one short sentence).
+
+Units:
+"""
+JUDGE_ITEMS_HEADER = "\n\nItems (JSON array):\n"
+
+
+def judge_items(narratives: DataFrame, mart: DataFrame, expected_sets: DataFrame) -> DataFrame:
+    """One JSON item per narrative whose key has a mart row: its keys, the
+    record the narrative should describe and the narrative text."""
+    rows = mart.join(narratives.select(*KEY), KEY, "left_semi")
+    records = prompt_records(rows, expected_sets).join(narratives.select(*KEY, "narrative"), KEY)
+    item = F.concat(
+        F.lit('{"station_id":'), json_value("station_id"),
+        F.lit(',"obs_date":'), json_value(iso_date("obs_date")),
+        F.lit(',"record":'), F.col("record"),
+        F.lit(',"narrative":'), json_value("narrative"),
+        F.lit("}"),
+    )
+    return records.select(*KEY, item.alias("item"))
+
+
+def build_judge_prompts(items: DataFrame, legend: str) -> DataFrame:
+    """One prompt per (station_id, batch_seq) of ``with_batches(items)``."""
+    grouped = items.groupBy("station_id", "batch_seq").agg(
+        F.array_sort(F.collect_list(F.struct("position", "item"))).alias("items")
+    )
+    array_text = F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["item"]), ", "), F.lit("]"))
+    return grouped.select(
+        "station_id",
+        "batch_seq",
+        F.size("items").alias("n_items"),
+        F.concat(F.lit(JUDGE_RULES + legend + JUDGE_ITEMS_HEADER), array_text).alias("prompt"),
+    )
+
+
+def parse_verdicts(replies: DataFrame) -> DataFrame:
+    """(batch_id, attempt, item_pos, station_id, obs_date, faithful, reason)
+    from judge replies: elements with string keys and a boolean verdict."""
+
+    def kind(field: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get("item", f"$.{field}", "variant")), F.lit(""))
+
+    valid = (kind("station_id") == "STRING") & (kind("obs_date") == "STRING") & (kind("faithful") == "BOOLEAN")
+    return (
+        _reply_items(replies)
+        .where(F.col("item").isNotNull() & valid)
+        .select(
+            "batch_id",
+            "attempt",
+            F.col("item_pos").cast("int").alias("item_pos"),
+            F.try_variant_get("item", "$.station_id", "string").alias("station_id"),
+            F.try_variant_get("item", "$.obs_date", "string").alias("obs_date"),
+            F.try_variant_get("item", "$.faithful", "boolean").alias("faithful"),
+            F.try_variant_get("item", "$.reason", "string").alias("reason"),
+        )
+    )
+
+
+def offline_judge(prompt: str) -> str:
+    """A rule-based stand-in for a judging model, for dry runs and tests.
+
+    A narrative is judged faithful when every number it states with a
+    legend unit matches, within 0.05, a value of its record with that unit.
+    """
+    legend_text, _, items_text = prompt.partition(JUDGE_ITEMS_HEADER)
+    units = dict(re.findall(r"^- ([^:\n]+): (.+)$", legend_text, flags=re.M))
+    pattern = re.compile(claim_pattern(list(set(units.values()))))
+    verdicts = []
+    for item in json.loads(items_text):
+        record = item["record"]
+        values = [
+            (units[k].lower(), v) for k, v in record.items()
+            if k in units and isinstance(v, (int, float)) and not isinstance(v, bool)
+        ]
+        unsupported = 0
+        for sign, number, unit in pattern.findall(item["narrative"]):
+            claim = float(number) * (-1.0 if sign else 1.0)
+            if not any(u == unit.lower() and abs(v - claim) <= 0.05 for u, v in values):
+                unsupported += 1
+        verdicts.append(
+            {
+                "station_id": item["station_id"],
+                "obs_date": item["obs_date"],
+                "faithful": unsupported == 0,
+                "reason": "every stated value matches the record"
+                if unsupported == 0
+                else f"{unsupported} stated value(s) match no reading of the record",
+            }
+        )
+    return json.dumps(verdicts, ensure_ascii=False)

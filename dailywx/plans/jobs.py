@@ -16,6 +16,7 @@ from dailywx.config import GenerationSettings
 from dailywx.operators import approx, checks, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather
 from dailywx.plans.generation import call_model, run_generation
+from dailywx.plans.judging import judge_narratives
 from dailywx.plans.load import load_raw
 from dailywx.plans.merge import merge_logged_run
 from dailywx.plans.refresh import refresh_all
@@ -481,3 +482,13 @@ def station_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trace_flag_audit(Warehouse(spark, data_dir).staged)
+
+
+def narrative_judge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every narrative that has a mart row with the offline rule-based
+    judge; a caller passes their own model to ``judge_narratives``."""
+    w, done = _narrative_inputs(spark, data_dir)
+    return judge_narratives(
+        spark, done, w.mart, w.station_elements, w.elements, f"{run_dir(spark, 'narrative_judge')}/judge",
+        GenerationSettings(model_name="offline-judge", max_concurrency=8),
+    )

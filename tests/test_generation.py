@@ -201,3 +201,25 @@ def test_model_name_changes_keep_old_rows(spark, setup):
     assert len(table) == 90
     for r in table:
         assert r.model_name == ("first-model" if (r.station_id, r.obs_date) in first else "second-model")
+
+
+def test_offline_judge_separates_faithful_from_wrong(spark, setup):
+    from dailywx.plans.judging import judge_narratives
+
+    mart, pairs, elements = setup
+    # Made-up narratives: day 5 states its record's values, day 6 states a wrong one.
+    narratives = spark.createDataFrame(
+        [
+            ("ST000000001", dt.date(2023, 1, 5), "Zürich had 0.5 mm of rain and a high of −5.0 celsius.", "m", None),
+            ("ST000000001", dt.date(2023, 1, 6), "Zürich had 9.9 mm of rain.", "m", None),
+            ("ST000000009", dt.date(2023, 1, 6), "No mart row for this one: 1.0 mm.", "m", None),
+        ],
+        "station_id string, obs_date date, narrative string, model_name string, generated_at timestamp_ntz",
+    )
+    verdicts = {
+        r.obs_date.day: r
+        for r in judge_narratives(spark, narratives, mart, pairs, elements, _folder()).collect()
+    }
+    assert set(verdicts) == {5, 6}
+    assert verdicts[5].faithful is True and verdicts[6].faithful is False
+    assert verdicts[6].judge_model == "offline-judge"
