@@ -101,3 +101,19 @@ def json_value(c: Column | str, kind: str = "string") -> Column:
     if kind == "double":
         return F.when(c.isNull() | F.isnan(c), F.lit("null")).otherwise(c.cast("string"))
     return F.coalesce(c.cast("string"), F.lit("null"))
+
+
+# Decimal type used to add up measured values exactly.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column computed exactly in decimal, then one rounding
+    to double: the result does not depend on row order or partitioning.
+    NULLs are ignored; all-NULL gives NULL."""
+    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values: ``exact_sum`` divided by their count."""
+    return exact_sum(c) / F.count(_col(c))

@@ -14,7 +14,7 @@ from pyspark.sql import Window as SparkWindow
 from pyspark.sql import functions as F
 
 from dailywx.config import DEFAULT_WINDOW, Window
-from dailywx.functions import month_start
+from dailywx.functions import exact_mean, exact_sum, month_start
 from dailywx.operators.joins import small
 
 
@@ -197,12 +197,16 @@ def quality_by_country(staged: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def monthly_station_summary(mart: DataFrame) -> DataFrame:
-    """Station-month roll-up of the mart."""
+    """Station-month roll-up of the mart.
+
+    Means and totals add the values exactly (decimal) before one rounding, so
+    they do not depend on how rows are ordered or partitioned.
+    """
     return mart.groupBy("station_id", month_start("obs_date").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg("tmax").alias("mean_tmax"),
-        F.avg("tmin").alias("mean_tmin"),
-        F.sum("prcp").alias("total_prcp"),
+        exact_mean("tmax").alias("mean_tmax"),
+        exact_mean("tmin").alias("mean_tmin"),
+        exact_sum("prcp").alias("total_prcp"),
         F.count_if(F.coalesce(F.col("prcp_is_trace"), F.lit(False))).alias("trace_days"),
     )
 

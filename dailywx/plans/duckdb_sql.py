@@ -259,7 +259,9 @@ LEFT JOIN (SELECT country_code, min(country_name) AS country_name FROM countries
 )
 MONTHLY_STATION_SUMMARY_SQL = _with(
     """SELECT station_id, date_trunc('month', obs_date)::DATE AS month, count(*)::BIGINT AS days,
-       avg(tmax) AS mean_tmax, avg(tmin) AS mean_tmin, sum(prcp) AS total_prcp,
+       sum(tmax::DECIMAL(38,10))::DOUBLE / count(tmax) AS mean_tmax,
+       sum(tmin::DECIMAL(38,10))::DOUBLE / count(tmin) AS mean_tmin,
+       sum(prcp::DECIMAL(38,10))::DOUBLE AS total_prcp,
        count(*) FILTER (WHERE prcp_is_trace)::BIGINT AS trace_days
 FROM mart GROUP BY ALL"""
 )
