@@ -208,6 +208,8 @@ def run_generation(
         )
         if budget is not None:
             budget -= n_pending
+        if model is None and inserted == n_pending:
+            break  # the template answers every pending key, so nothing is left
         if inserted == 0:
             stalls += 1
             if stalls >= settings.max_stalled_passes:

@@ -235,3 +235,27 @@ def test_mart_plan_shape(spark, small_dir):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "observation_date" in line]
     assert scan and all("observation_time" not in line for line in scan)
+
+
+def test_seed_csv_and_per_station_file_selection(spark, small_dir):
+    from dailywx.operators.reports import scan_target_observations
+    from dailywx.sources.observations import station_file_paths
+    from dailywx.sources.seeds import TARGET_STATIONS_SCHEMA, read_seed_csv
+
+    inputs = Inputs(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="dailywx-seeds-")
+    targets = inputs.targets()
+    targets.coalesce(1).write.option("header", True).csv(f"{folder}/target_stations")
+    assert _sorted(read_seed_csv(spark, f"{folder}/target_stations", TARGET_STATIONS_SCHEMA)) == _sorted(targets)
+
+    raw = inputs.observations()
+    target_ids = sorted(r.station_id for r in targets.collect())
+    reporting = sorted(
+        r.station_id for r in raw.select("station_id").distinct().collect() if r.station_id in set(target_ids)
+    )[:3]
+    others = sorted(r.station_id for r in raw.select("station_id").distinct().collect() if r.station_id not in set(target_ids))[:2]
+    for sid in reporting + others:
+        write_observation_csv(raw.where(F.col("station_id") == sid).coalesce(1), f"{folder}/by_station/{sid}.csv.gz")
+    chosen = read_observation_csv(spark, station_file_paths(f"{folder}/by_station", reporting))
+    expected = scan_target_observations(raw, targets).where(F.col("station_id").isin(reporting))
+    assert _sorted(chosen) == _sorted(expected)
