@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from dailywx.config import METADATA_COLUMNS
 from dailywx.functions import iso_date, json_value, one_decimal, parse_obs_date
-from dailywx.operators.joins import small
 
 KEY = ["station_id", "obs_date"]
 TRACE_SUFFIX = "_is_trace"

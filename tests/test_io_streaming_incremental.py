@@ -259,3 +259,19 @@ def test_seed_csv_and_per_station_file_selection(spark, small_dir):
     chosen = read_observation_csv(spark, station_file_paths(f"{folder}/by_station", reporting))
     expected = scan_target_observations(raw, targets).where(F.col("station_id").isin(reporting))
     assert _sorted(chosen) == _sorted(expected)
+
+
+def test_windows_are_partitioned_by_station(spark, small_dir):
+    from dailywx.operators import narratives as N
+    from dailywx.operators.reports import excluded_elements_report
+
+    w = Warehouse(spark, small_dir)
+    pending = N.pending_rows(w.mart, w.inputs.narratives())
+    for df in (
+        N.assign_batches(pending),
+        excluded_elements_report(w.staged, w.targets, w.elements),
+    ):
+        plan = _plan(df)
+        assert "Window" in plan
+        assert "SinglePartition" not in plan
+        assert "hashpartitioning(station_id" in plan
