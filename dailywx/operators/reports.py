@@ -24,10 +24,12 @@ def quality_summary(staged: DataFrame) -> DataFrame:
     """Quarantined rows counted by station, element, month and flag.
 
     Covers every station and element, not only the configured ones. Ordered
-    by count descending, then the group keys.
+    by count descending, then the group keys. Quarantined means
+    ``passed_qa`` is false (a non-NULL flag); filtering on that column lets a
+    staged table partitioned by it skip the passed side entirely.
     """
     return (
-        staged.where(F.col("qflag").isNotNull())
+        staged.where(~F.col("passed_qa"))
         .groupBy("station_id", "element", month_start("obs_date").alias("observation_month"), "qflag")
         .agg(F.count(F.lit(1)).alias("flagged_rows"))
         .orderBy(
@@ -183,7 +185,7 @@ def quality_by_country(staged: DataFrame, countries: DataFrame) -> DataFrame:
     broadcast after the aggregation.
     """
     counts = (
-        staged.where(F.col("qflag").isNotNull())
+        staged.where(~F.col("passed_qa"))
         .groupBy(
             F.substring("station_id", 1, 2).alias("country_code"),
             month_start("obs_date").alias("observation_month"),
