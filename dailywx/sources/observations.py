@@ -14,17 +14,20 @@ RAW_OBSERVATION_SCHEMA = T.StructType(
 )
 
 
-def read_observation_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_observation_csv(spark: SparkSession, paths: str | list[str], mode: str = "FAILFAST") -> DataFrame:
     """Read headerless (optionally gzip) CSV observation files as strings.
 
     The schema is declared, never inferred. Values keep their spaces, so a
-    blank quality flag is still visible to staging. Gzip files do not split;
-    convert them to Parquet once (``raw_load``) before heavy work.
+    blank quality flag is still visible to staging. A line with the wrong
+    number of fields fails the read (``FAILFAST``) instead of being padded or
+    cut silently; the failure surfaces when the rows are first written, for
+    example by ``raw_load``. Gzip files do not split; convert them to Parquet
+    once before heavy work.
     """
     return (
         spark.read.schema(RAW_OBSERVATION_SCHEMA)
         .option("header", False)
-        .option("mode", "PERMISSIVE")
+        .option("mode", mode)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
