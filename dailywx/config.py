@@ -97,9 +97,13 @@ class GenerationSettings:
     requests of one worker and ``retry_wait_seconds`` follows a failed call,
     which is retried at most ``max_retries`` times before its batch is left
     pending. ``max_concurrency`` caps parallel callers, and a run stops with a
-    failure after ``max_stalled_passes`` passes in a row that insert nothing.
+    failure after ``max_stalled_passes`` passes in a row that insert nothing;
+    ``max_passes`` optionally stops it earlier.
     ``row_budget`` optionally caps how many pending rows one run sends, for
-    daily request quotas.
+    daily request quotas. With a model, one pass sends at most
+    ``max_concurrency * calls_per_task`` prompts, so a task makes at most
+    ``calls_per_task`` calls: a lost task repeats few calls, and every pass's
+    replies are merged before the next pass starts.
     """
 
     model_name: str = "template"
@@ -108,6 +112,7 @@ class GenerationSettings:
     retry_wait_seconds: float = 0.0
     max_retries: int = 2
     max_concurrency: int = 4
+    calls_per_task: int = 20
     max_stalled_passes: int = 3
-    max_passes: int = 50
+    max_passes: int | None = None
     row_budget: int | None = None

@@ -25,6 +25,7 @@ of stalls in a row the run stops with ``GenerationStalled``. Per-batch counts
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -148,7 +149,9 @@ def run_generation(
     report = GenerationReport(narratives_path, work_dir)
     stalls, budget = 0, settings.row_budget
 
-    for number in range(1, settings.max_passes + 1):
+    for number in itertools.count(1):
+        if settings.max_passes is not None and number > settings.max_passes:
+            break
         done = spark.read.parquet(narratives_path)
         pending = N.pending_rows(mart, done)
         if budget is not None:
@@ -186,6 +189,15 @@ def run_generation(
                 F.lit("ok").alias("status"),
             )
         else:
+            # Send a hash-chosen share of the batches, at most one wave of
+            # max_concurrency tasks of calls_per_task calls; the rest stay
+            # pending for the next pass.
+            n_batches = work.select("batch_id").distinct().count()
+            wave = max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
+            n_waves = -(-n_batches // wave)
+            if n_waves > 1:
+                work = work.where(F.pmod(F.col("batch_id"), F.lit(n_waves)) == F.lit(number % n_waves))
+                sent = work.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
             records = N.prompt_records(work, expected, keep=("batch_seq", "position"))
             prompts = N.build_prompts(records, legend).withColumn("batch_id", _batch_id())
             call_model(prompts, model, settings).write.mode("overwrite").parquet(f"{pass_dir}/replies")
@@ -206,10 +218,13 @@ def run_generation(
             PassReport(number, n_pending, int(totals.sent or 0), int(totals.received or 0),
                        int(totals.accepted or 0), inserted)
         )
+        n_sent = int(totals.sent or 0)
         if budget is not None:
-            budget -= n_pending
+            budget -= n_sent
         if model is None and inserted == n_pending:
             break  # the template answers every pending key, so nothing is left
+        if n_sent == 0:
+            continue  # this pass's share of the batches happened to be empty
         if inserted == 0:
             stalls += 1
             if stalls >= settings.max_stalled_passes:

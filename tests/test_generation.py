@@ -223,3 +223,11 @@ def test_offline_judge_separates_faithful_from_wrong(spark, setup):
     assert set(verdicts) == {5, 6}
     assert verdicts[5].faithful is True and verdicts[6].faithful is False
     assert verdicts[6].judge_model == "offline-judge"
+
+
+def test_large_runs_go_in_bounded_waves(spark, setup):
+    folder = _folder()
+    report = _run(spark, setup, N.template_text_model, folder, batch_size=2, calls_per_task=3)
+    assert spark.read.parquet(f"{folder}/narratives").count() == 90
+    assert len(report.passes) > 1
+    assert all(p.sent <= 2 * 3 * 2 * 2 for p in report.passes)
