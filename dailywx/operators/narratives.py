@@ -454,20 +454,18 @@ def narrative_fact_check(
         ]
     )
     rows = narratives.select(*KEY, "narrative").join(mart.select(*KEY, values.alias("values")), KEY)
-    text = F.col("narrative")
-    claims = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), 1).alias("sign"),
-        F.regexp_extract_all(text, F.lit(pattern), 2).alias("num"),
-        F.regexp_extract_all(text, F.lit(pattern), 3).alias("unit"),
-    )
-    exploded = rows.select(*KEY, "values", F.posexplode(claims).alias("pos", "c")).select(
+    # One scan of each text for whole claims; each short match is then split
+    # into sign, number and unit.
+    matches = F.regexp_extract_all(F.col("narrative"), F.lit(pattern), 0)
+    exploded = rows.select(*KEY, "values", F.posexplode(matches).alias("pos", "m")).select(
         *KEY,
         "values",
         (F.col("pos") + 1).cast("int").alias("claim_pos"),
         (
-            F.when(F.col("c.sign") != "", F.lit(-1.0)).otherwise(F.lit(1.0)) * F.col("c.num").cast("double")
+            F.when(F.regexp_extract("m", pattern, 1) != "", F.lit(-1.0)).otherwise(F.lit(1.0))
+            * F.regexp_extract("m", pattern, 2).cast("double")
         ).alias("claim_value"),
-        F.lower("c.unit").alias("unit"),
+        F.lower(F.regexp_extract("m", pattern, 3)).alias("unit"),
     )
     supported = F.exists(
         "values",
