@@ -126,6 +126,37 @@ def _batch_id() -> F.Column:
     return F.xxhash64("station_id", "batch_seq")
 
 
+def _merge_step(
+    spark: SparkSession,
+    step_dir: str,
+    sent: DataFrame,
+    replies: DataFrame,
+    items: DataFrame,
+    narratives_path: str,
+) -> tuple[int, dict]:
+    """Validate items against what was sent, append the first accepted item
+    per key, and record per-batch counts; return (appended, totals).
+
+    Every sent key was pending when the pass began and steps of one pass
+    hold disjoint keys, so with a single writer the winners are all new.
+    """
+    validated = N.validate_echoed_keys(items, sent)
+    winners = N.winning_items(validated, replies)
+    winners.select(
+        "station_id", "obs_date", "narrative", "model_name",
+        F.localtimestamp().alias("generated_at"), "batch_id",
+    ).write.mode("overwrite").parquet(f"{step_dir}/new_rows")
+    new_rows = spark.read.parquet(f"{step_dir}/new_rows")
+    appended = append_rows(new_rows.drop("batch_id"), narratives_path)
+    N.batch_stats(sent, replies, items, validated, new_rows).write.mode("overwrite").parquet(
+        f"{step_dir}/batch_stats"
+    )
+    totals = spark.read.parquet(f"{step_dir}/batch_stats").agg(
+        *[F.sum(c).alias(c) for c in ("sent", "received", "accepted")]
+    ).first()
+    return appended, {k: int(v or 0) for k, v in totals.asDict().items()}
+
+
 def run_generation(
     spark: SparkSession,
     mart: DataFrame,
@@ -141,6 +172,12 @@ def run_generation(
     ``model`` maps a prompt to reply text (a JSON array of items); without
     one, the built-in template writes the narratives. The narratives table at
     ``narratives_path`` is created when absent and only ever appended to.
+
+    Each pass writes its pending rows once. With a model it then sends them
+    in waves of at most ``max_concurrency * calls_per_task`` prompts (chosen
+    by a hash of the batch key), storing, parsing and merging each wave's
+    replies before the next, so a lost task repeats at most
+    ``calls_per_task`` calls and a stopped run keeps every finished wave.
     """
     ensure_table(spark, narratives_path, NARRATIVES_SCHEMA)
     expected = N.expected_element_sets(station_elements)
@@ -148,15 +185,16 @@ def run_generation(
     legend = N.legend_text(elements) if model is not None else ""
     report = GenerationReport(narratives_path, work_dir)
     stalls, budget = 0, settings.row_budget
+    wave_size = max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
 
     for number in itertools.count(1):
         if settings.max_passes is not None and number > settings.max_passes:
             break
+        if budget is not None and budget <= 0:
+            break
         done = spark.read.parquet(narratives_path)
         pending = N.pending_rows(mart, done)
         if budget is not None:
-            if budget <= 0:
-                break
             pending = N.next_pending(pending, budget)
         pass_dir = f"{work_dir}/pass={number}"
         (
@@ -169,9 +207,10 @@ def run_generation(
         n_pending = work.count()
         if n_pending == 0:
             break
-        sent = work.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
 
+        inserted, sent_rows, received, accepted = 0, 0, 0, 0
         if model is None:
+            sent = work.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
             rendered = N.render_narratives(work, expected, units, keep=("batch_id",))
             items = rendered.select(
                 "batch_id",
@@ -188,43 +227,36 @@ def run_generation(
                 F.lit(settings.model_name).alias("model_name"),
                 F.lit("ok").alias("status"),
             )
+            steps = [(pass_dir, sent, replies, items)]
         else:
-            # Send a hash-chosen share of the batches, at most one wave of
-            # max_concurrency tasks of calls_per_task calls; the rest stay
-            # pending for the next pass.
             n_batches = work.select("batch_id").distinct().count()
-            wave = max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
-            n_waves = -(-n_batches // wave)
-            if n_waves > 1:
-                work = work.where(F.pmod(F.col("batch_id"), F.lit(n_waves)) == F.lit(number % n_waves))
-                sent = work.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
-            records = N.prompt_records(work, expected, keep=("batch_seq", "position"))
-            prompts = N.build_prompts(records, legend).withColumn("batch_id", _batch_id())
-            call_model(prompts, model, settings).write.mode("overwrite").parquet(f"{pass_dir}/replies")
-            replies = spark.read.parquet(f"{pass_dir}/replies")
-            items = N.parse_replies(replies)
-
-        validated = N.validate_echoed_keys(items, sent)
-        winners = N.winning_items(validated, replies)
-        N.new_narrative_rows(winners, done).write.mode("overwrite").parquet(f"{pass_dir}/new_rows")
-        new_rows = spark.read.parquet(f"{pass_dir}/new_rows")
-        inserted = append_rows(new_rows.drop("batch_id"), narratives_path)
-        stats = N.batch_stats(sent, replies, items, validated, new_rows)
-        stats.write.mode("overwrite").parquet(f"{pass_dir}/batch_stats")
-        totals = spark.read.parquet(f"{pass_dir}/batch_stats").agg(
-            *[F.sum(c).alias(c) for c in ("sent", "received", "accepted")]
-        ).first()
-        report.passes.append(
-            PassReport(number, n_pending, int(totals.sent or 0), int(totals.received or 0),
-                       int(totals.accepted or 0), inserted)
-        )
-        n_sent = int(totals.sent or 0)
+            n_waves = max(1, -(-n_batches // wave_size))
+            steps = []
+            for wave in range(n_waves):
+                rows = work.where(F.pmod(F.col("batch_id"), F.lit(n_waves)) == F.lit(wave)) if n_waves > 1 else work
+                steps.append((f"{pass_dir}/wave={wave}", rows, None, None))
+
+        for step_dir, rows, replies, items in steps:
+            if model is not None:
+                sent = rows.select("batch_id", "station_id", iso_date("obs_date").alias("obs_date"), "position")
+                records = N.prompt_records(rows, expected, keep=("batch_seq", "position"))
+                prompts = N.build_prompts(records, legend).withColumn("batch_id", _batch_id())
+                call_model(prompts, model, settings).write.mode("overwrite").parquet(f"{step_dir}/replies")
+                replies = spark.read.parquet(f"{step_dir}/replies")
+                items = N.parse_replies(replies)
+            else:
+                sent = rows
+            appended, totals = _merge_step(spark, step_dir, sent, replies, items, narratives_path)
+            inserted += appended
+            sent_rows += totals["sent"]
+            received += totals["received"]
+            accepted += totals["accepted"]
+
+        report.passes.append(PassReport(number, n_pending, sent_rows, received, accepted, inserted))
         if budget is not None:
-            budget -= n_sent
+            budget -= sent_rows
         if model is None and inserted == n_pending:
             break  # the template answers every pending key, so nothing is left
-        if n_sent == 0:
-            continue  # this pass's share of the batches happened to be empty
         if inserted == 0:
             stalls += 1
             if stalls >= settings.max_stalled_passes:

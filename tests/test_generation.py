@@ -176,7 +176,7 @@ def test_a_failed_call_is_retried(spark, setup):
     report = _run(spark, setup, model, folder, max_retries=2)
     assert spark.read.parquet(f"{folder}/narratives").count() == 90
     assert len(report.passes) == 1
-    stats = spark.read.parquet(f"{folder}/work/pass=1/batch_stats")
+    stats = spark.read.parquet(f"{folder}/work/pass=1/wave=*/batch_stats")
     totals = stats.agg(F.sum("attempts"), F.sum("errors")).first()
     assert totals[0] == 2 * stats.count() and totals[1] == stats.count()
 
@@ -229,5 +229,9 @@ def test_large_runs_go_in_bounded_waves(spark, setup):
     folder = _folder()
     report = _run(spark, setup, N.template_text_model, folder, batch_size=2, calls_per_task=3)
     assert spark.read.parquet(f"{folder}/narratives").count() == 90
-    assert len(report.passes) > 1
-    assert all(p.sent <= 2 * 3 * 2 * 2 for p in report.passes)
+    assert len(report.passes) == 1 and report.inserted == 90
+    waves = [p for p in os.listdir(f"{folder}/work/pass=1") if p.startswith("wave=")]
+    assert len(waves) == 8  # 45 batches of 2 rows, at most 2 x 3 prompts per wave
+    for w in waves:
+        prompts = spark.read.parquet(f"{folder}/work/pass=1/{w}/replies").count()
+        assert prompts <= 2 * 3 * 2
