@@ -572,3 +572,19 @@ def offline_judge(prompt: str) -> str:
             }
         )
     return json.dumps(verdicts, ensure_ascii=False)
+
+
+def narrative_accuracy_by_model(
+    narratives: DataFrame, mart: DataFrame, elements: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
+    """Per model: narratives whose key has a mart row, those with at least one
+    stated value that matches no reading (``narrative_fact_check``), and
+    their share."""
+    checked = narratives.join(mart.select(*KEY), KEY, "left_semi").select(*KEY, "model_name")
+    flagged = narrative_fact_check(narratives, mart, elements, tolerance).select(*KEY).distinct()
+    return (
+        checked.join(flagged.withColumn("flagged", F.lit(1)), KEY, "left")
+        .groupBy("model_name")
+        .agg(F.count(F.lit(1)).alias("narratives"), F.count("flagged").alias("with_unsupported"))
+        .withColumn("unsupported_share", F.col("with_unsupported") / F.col("narratives"))
+    )

@@ -339,3 +339,19 @@ def trace_flag_audit(staged: DataFrame) -> DataFrame:
             F.max("value").alias("max_trace_value"),
         )
     )
+
+
+def element_month_completeness(mart: DataFrame, metrics: list[str]) -> DataFrame:
+    """Per station, month and metric column: mart days, and days on which
+    that metric has a value - a silent sensor next to a reporting station."""
+    long = mart.select(
+        "station_id",
+        month_start("obs_date").alias("month"),
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("element"), F.col(m).isNotNull().alias("has")) for m in metrics])
+        ).alias("m"),
+    )
+    return long.groupBy("station_id", "month", F.col("m.element").alias("element")).agg(
+        F.count(F.lit(1)).alias("mart_days"),
+        F.count_if(F.col("m.has")).alias("days_with_value"),
+    )

@@ -461,3 +461,23 @@ TRACE_FLAG_AUDIT_SQL = _with(
        count(*) FILTER (WHERE value <> 0)::BIGINT AS nonzero_trace_rows, max(value) AS max_trace_value
 FROM staged WHERE passed_qa AND mflag = 'T' GROUP BY station_id, element"""
 )
+
+ELEMENT_MONTH_COMPLETENESS_SQL = _with(
+    """, metric_rows AS (
+  """ + "\n  UNION ALL ".join(
+        f"SELECT station_id, obs_date, '{e.lower()}' AS element, {e.lower()} AS v FROM mart" for e in METRIC_ELEMENTS
+    ) + """)
+SELECT station_id, date_trunc('month', obs_date)::DATE AS month, element,
+       count(*)::BIGINT AS mart_days, count(v)::BIGINT AS days_with_value
+FROM metric_rows GROUP BY ALL"""
+)
+NARRATIVE_ACCURACY_BY_MODEL_SQL = UNSUPPORTED_CLAIMS_SQL.replace(
+    "\nSELECT * FROM typed_claims c WHERE NOT EXISTS (",
+    """, unsupported AS (
+SELECT DISTINCT station_id, obs_date FROM typed_claims c WHERE NOT EXISTS (""",
+).rstrip() + """)
+SELECT n.model_name, count(*)::BIGINT AS narratives, count(u.station_id)::BIGINT AS with_unsupported,
+       count(u.station_id) / count(*) AS unsupported_share
+FROM narratives n JOIN mart m ON m.station_id = n.station_id AND m.obs_date = n.obs_date
+LEFT JOIN unsupported u ON u.station_id = n.station_id AND u.obs_date = n.obs_date
+GROUP BY n.model_name"""

@@ -492,3 +492,14 @@ def narrative_judge(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, done, w.mart, w.station_elements, w.elements, f"{run_dir(spark, 'narrative_judge')}/judge",
         GenerationSettings(model_name="offline-judge", max_concurrency=8),
     )
+
+
+def element_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    metrics = [m for m in w.parts.metrics if not m.endswith("_is_trace")]
+    return reports.element_month_completeness(w.mart, metrics)
+
+
+def narrative_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    w, done = _narrative_inputs(spark, data_dir)
+    return narratives.narrative_accuracy_by_model(done, w.mart, w.elements)

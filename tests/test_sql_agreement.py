@@ -47,6 +47,7 @@ CASES = {
     "target_metadata_gaps": (jobs.target_metadata_gaps, sql.TARGET_METADATA_GAPS_SQL),
     "station_month_completeness": (jobs.station_month_completeness, sql.STATION_MONTH_COMPLETENESS_SQL),
     "trace_flag_audit": (jobs.trace_flag_audit, sql.TRACE_FLAG_AUDIT_SQL),
+    "element_month_completeness": (jobs.element_month_completeness, sql.ELEMENT_MONTH_COMPLETENESS_SQL),
 }
 
 ORDERED = {"quality_summary", "city_coverage", "verify_report"}
@@ -77,6 +78,7 @@ NARRATIVE_CASES = {
     "validate_echoed_keys": (jobs.validate_echoed_keys, sql.VALIDATED_ITEMS_SQL),
     "batch_stats": (jobs.batch_stats, sql.BATCH_STATS_SQL),
     "narrative_fact_check": (jobs.narrative_fact_check, sql.UNSUPPORTED_CLAIMS_SQL),
+    "narrative_accuracy_by_model": (jobs.narrative_accuracy_by_model, sql.NARRATIVE_ACCURACY_BY_MODEL_SQL),
 }
 
 
