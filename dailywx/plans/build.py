@@ -48,14 +48,14 @@ def write_staged(staged: DataFrame, path: str) -> tuple[int, int, int]:
             obs,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("passed_qa")).alias("passed"),
+            F.count_if(~F.col("passed_qa")).alias("quarantined"),
         )
         .write.mode("overwrite")
         .partitionBy("passed_qa")
         .parquet(path)
     )
     got = obs.get
-    rows, passed = int(got.get("rows", 0)), int(got.get("passed", 0))
-    return rows, passed, rows - passed
+    return int(got.get("rows", 0)), int(got.get("passed", 0)), int(got.get("quarantined", 0))
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dailywx.config import GenerationSettings
 from dailywx.operators import approx, checks, daily, narratives, reports, staging
-from dailywx.plans.build import build_daily_weather
+from dailywx.plans.build import build_daily_weather, read_staged, write_staged
 from dailywx.plans.generation import call_model, run_generation
 from dailywx.plans.judging import judge_narratives
 from dailywx.plans.load import load_raw
@@ -39,8 +39,6 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both sides of the QA split; return the quarantined rows."""
     w = Warehouse(spark, data_dir)
     folder = run_dir(spark, "quarantine_split")
-    from dailywx.plans.build import read_staged, write_staged
-
     staged_rows, passed, quarantined = write_staged(w.staged, f"{folder}/stg_observations")
     if passed + quarantined != staged_rows:
         raise AssertionError("QA split does not cover the staged rows")
