@@ -109,3 +109,64 @@ def test_mart_key_is_unique_and_independent_of_layout(spark, generated):
     assert sorted(shuffled.collect(), key=key) == baseline
     assert sorted(doubled.collect(), key=key) == baseline
     assert {r.station_id for r in baseline} <= {"AAA00000001", "BBB00000002"}
+
+
+metric_value = st.one_of(
+    st.none(),
+    st.integers(min_value=-700, max_value=700).map(lambda v: v / 10),
+    st.integers(min_value=0, max_value=10**7).map(float),
+)
+mart_row = st.tuples(
+    st.sampled_from(["ST0000000A1", "ST0000000B2", "ST0000000C3"]),
+    st.integers(min_value=0, max_value=60),
+    metric_value, st.sampled_from([None, True, False]),
+    metric_value, st.sampled_from([None, True, False]),
+    metric_value, st.sampled_from([None, True, False]),
+)
+element_sets = st.fixed_dictionaries(
+    {s: st.sets(st.sampled_from(["prcp", "snwd", "tmax"])) for s in ["ST0000000A1", "ST0000000B2"]}
+)
+
+
+@SETTINGS
+@given(rows=st.lists(mart_row, min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1])), sets=element_sets)
+def test_template_laws_hold_for_any_row(spark, rows, sets):
+    import json
+    import re
+
+    from dailywx.operators import narratives as N
+
+    mart = spark.createDataFrame(
+        [
+            ("Springfield", None, 1.0, 2.0, None, s, dt.date(2023, 1, 1) + dt.timedelta(days=d), *vals)
+            for s, d, *vals in rows
+        ],
+        "city string, station_name string, latitude double, longitude double, elevation_m double, "
+        "station_id string, obs_date date, prcp double, prcp_is_trace boolean, "
+        "snwd double, snwd_is_trace boolean, tmax double, tmax_is_trace boolean",
+    )
+    expected = spark.createDataFrame(
+        [(s, sorted(e)) for s, e in sets.items() if e], "station_id string, elements array<string>"
+    )
+    units = {"PRCP": "mm", "SNWD": "mm", "TMAX": "celsius"}
+    texts = {(r.station_id, r.obs_date): r.narrative for r in N.render_narratives(mart, expected, units).collect()}
+    records = {(r.station_id, r.obs_date): json.loads(r.record) for r in N.prompt_records(mart, expected).collect()}
+    assert set(texts) == set(records) and len(texts) == len(rows)
+    for key, text in texts.items():
+        rec = records[key]
+        assert len(re.findall(r"\.(?:\s|$)", text)) == 2, text
+        assert rec["obs_date"] in text
+        rest = text.replace(rec["obs_date"], "")
+        for m in ("prcp", "snwd", "tmax"):
+            if m not in rec:
+                assert m not in text
+                continue
+            if rec[m] is None:
+                assert f"{m} unavailable" in text
+            else:
+                shown = f"{rec[m]:.1f}"
+                assert f"{m} {shown} {units[m.upper()]}" in text
+                rest = rest.replace(shown, "", 1)
+            if rec[m + "_is_trace"] is True:
+                assert f"{m}" in text and "trace" in text
+        assert not re.search(r"\d", rest), text
