@@ -275,3 +275,24 @@ def test_windows_are_partitioned_by_station(spark, small_dir):
         assert "Window" in plan
         assert "SinglePartition" not in plan
         assert "hashpartitioning(station_id" in plan
+
+
+def test_insert_new_keys_appends_only_missing_keys(spark):
+    import datetime as dt
+
+    from dailywx.sources.sinks import NARRATIVES_SCHEMA, insert_new_keys
+
+    path = f"{tempfile.mkdtemp(prefix='dailywx-sink-')}/narratives"
+    first = spark.createDataFrame(
+        [("S1", dt.date(2023, 1, 1), "a", "m1", None), ("S1", dt.date(2023, 1, 2), "b", "m1", None)],
+        NARRATIVES_SCHEMA,
+    )
+    assert insert_new_keys(spark, first, path, ["station_id", "obs_date"], NARRATIVES_SCHEMA) == 2
+    second = spark.createDataFrame(
+        [("S1", dt.date(2023, 1, 2), "changed", "m2", None), ("S2", dt.date(2023, 1, 1), "c", "m2", None)],
+        NARRATIVES_SCHEMA,
+    )
+    assert insert_new_keys(spark, second, path, ["station_id", "obs_date"], NARRATIVES_SCHEMA) == 1
+    rows = {(r.station_id, r.obs_date.day): (r.narrative, r.model_name) for r in spark.read.parquet(path).collect()}
+    assert rows == {("S1", 1): ("a", "m1"), ("S1", 2): ("b", "m1"), ("S2", 1): ("c", "m2")}
+    assert insert_new_keys(spark, second, path, ["station_id", "obs_date"], NARRATIVES_SCHEMA) == 0
