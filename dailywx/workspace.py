@@ -8,7 +8,6 @@ back to a folder of its own, for tests and single-machine runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,14 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="dailywx-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return shared_dir(spark)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` inside the shared folder."""
-    base = shared_dir(spark)
-    folder = f"{base}/dailywx-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if folder.startswith("/") or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    """A new path for one run of ``job`` inside the shared folder; Spark's
+    writers make the folders below it."""
+    return f"{shared_dir(spark)}/dailywx-runs/{job}-{uuid.uuid4().hex[:12]}"
