@@ -13,9 +13,12 @@ Two documents of similarity s share a key with probability
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm.tables import connected, written
@@ -25,9 +28,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BANDS = 10
 ROWS = 3
-#: Rounds that compare each key's documents with one of them, before the
-#: documents still apart are compared with each other.
-HUB_ROUNDS = 2
+#: Words of the bitmap that bounds how many shingles two documents can share.
+BITMAP_WORDS = 16
 
 _random = np.random.default_rng(7)
 _MULTIPLIERS = _random.integers(0, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,13 +65,20 @@ def _set_id(distinct: np.ndarray) -> bytes:
     )
 
 
-_SKETCH = "struct<n_shingles:bigint,set_id:binary,left:array<bigint>,right:array<bigint>>"
+def _bitmap(distinct: np.ndarray) -> np.ndarray:
+    """One bit for each shingle, at a place its hash gives."""
+    bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
+    bits[distinct % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+_SKETCH = "struct<n_shingles:bigint,set_id:binary,left:array<bigint>,right:array<bigint>,bits:array<bigint>>"
 _SET = "struct<set_id:binary,shingles:array<bigint>>"
 
 
 def _sketches(size: int):
     def sketch(column: pa.Array) -> pa.Array:
-        counts, ids, bands = [], [], []
+        counts, ids, bits, bands = [], [], [], []
         for texts in slices(column):
             hashes, bounds = _shingles(texts, size)
             filled = np.flatnonzero(np.diff(bounds))
@@ -83,6 +92,7 @@ def _sketches(size: int):
             for low, high in zip(bounds[:-1], bounds[1:], strict=True):
                 distinct = _distinct(hashes[low:high])
                 counts.append(len(distinct))
+                bits.append(_bitmap(distinct))
                 ids.append(_set_id(distinct) if len(distinct) else None)
         table = np.concatenate(bands).view(np.int64) if bands else np.empty((0, 2 * BANDS), np.int64)
         ends = pa.array(np.arange(len(table) + 1) * BANDS, pa.int32())
@@ -90,9 +100,15 @@ def _sketches(size: int):
             pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(side).ravel()))
             for side in (table[:, :BANDS], table[:, BANDS:])
         ]
+        sides.append(
+            pa.ListArray.from_arrays(
+                pa.array(np.arange(len(table) + 1) * BITMAP_WORDS, pa.int32()),
+                pa.array(np.concatenate(bits) if bits else np.empty(0, np.int64)),
+            )
+        )
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), *sides],
-            ["n_shingles", "set_id", "left", "right"],
+            ["n_shingles", "set_id", "left", "right", "bits"],
         )
 
     return F.arrow_udf(sketch, _SKETCH).asNondeterministic()
@@ -156,60 +172,58 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _hub_pairs(keys: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each key's nodes paired with one of them, where still apart.
+def _hub_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Each key's nodes paired with one of them.
 
-    The first hub is the node with the most companions, which in a group of
-    loose copies is the one nearest to all others. It is the same for most keys
-    of a group, so pairs repeat and are few.
+    That hub is the node with the most companions, which in a group of loose
+    copies is the one nearest to all others. It is the same for most keys of a
+    group, so pairs repeat and are few.
     """
-    rank = F.xxhash64("node", F.lit(turn)) if turn else -F.col("partners")
-    hubs = keys.groupBy("key").agg(
-        F.min(F.struct(rank.alias("rank"), "node", "n", "root")).alias("hub"),
-        F.min("root").alias("low"),
-        F.max("root").alias("high"),
-    ).filter("low <> high").select("key", "hub")
+    hubs = keys.groupBy("key").agg(F.max(F.struct("partners", "node", "n")).alias("hub"))
     return (
         keys.join(hubs, "key")
-        .filter("root <> hub.root")
+        .filter("node <> hub.node")
         .filter(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
         .select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
         .distinct()
     )
 
 
-def _apart_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _apart_pairs(keys: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All pairs that share a key, are still in different groups and can reach
-    the similarity.
+    the similarity. Similar nodes share many keys; the pair is made at the key of
+    their first common bands only.
 
-    Shingles that one node alone has among these nodes bound what it can share:
-    two nodes have at most the smaller number of other shingles in common. In a
-    large group of loose copies, which all share keys, few pairs pass that bound.
+    A bit that only one of two nodes has stands for at least one shingle that
+    the other lacks, which bounds what they share. In a large group of loose
+    copies, which all share keys, few pairs pass that bound.
     """
-    spread = keys.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    left = keys.join(spread.filter("low <> high").select("key"), "key")
-    nodes = left.select("node").distinct()
-    own = (
-        sets.join(nodes, F.col("set_id") == F.col("node"))
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("times"), F.any_value("node").alias("node"))
-        .filter("times = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
+    labelled = keys.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spread = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    left = labelled.join(spread.filter("low <> high").select("key"), "key").join(
+        nodes.select("node", "left", "right", "bits"), "node"
     )
-    left = left.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-    right = left.select("key", *(F.col(name).alias(f"{name}_b") for name in ("node", "root", "n", "common")))
-    most = F.least("common", "common_b")
+    right = left.select(*(F.col(name).alias(f"{name}_b") for name in left.columns))
+
+    def lacking(one: str, other: str) -> Column:
+        words = (F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(BITMAP_WORDS))
+        return reduce(add, words)
+
+    def first_common(side: str) -> Column:
+        one, other = F.col(side), F.col(f"{side}_b")
+        return F.coalesce(*(F.when(one[i] == other[i], one[i]) for i in range(BANDS)))
+
+    most = F.least(F.col("n") - lacking("bits", "bits_b"), F.col("n_b") - lacking("bits_b", "bits"))
     return (
         left.join(
             right,
-            (left["key"] == right["key"])
+            (F.col("key") == F.col("key_b"))
             & (F.col("root") < F.col("root_b"))
-            & (100 * most >= percent * (F.col("n") + F.col("n_b") - most)),
+            & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            & (F.col("key") == F.xxhash64(first_common("left"), first_common("right")))
+            & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_b"))),
         )
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
     )
 
 
@@ -240,6 +254,7 @@ def group_near_duplicates(
         F.any_value("n_shingles").alias("n"),
         F.any_value("left").alias("left"),
         F.any_value("right").alias("right"),
+        F.any_value("bits").alias("bits"),
     )
     keys = written(table_keys(nodes), "near-duplicate-keys")
     wanted = keys.select("node").distinct().join(nodes.select("node", "low_id"), "node")
@@ -252,28 +267,18 @@ def group_near_duplicates(
         "near-duplicate-sets",
     )
 
-    links, roots = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        labelled = keys.withColumn("root", F.col("node"))
-        if roots is not None:
-            labelled = keys.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = (
-            _apart_pairs(labelled, sets, similar_percent)
-            if turn == HUB_ROUNDS
-            else _hub_pairs(labelled, turn, similar_percent)
-        )
-        found = written(_similar(pairs, sets, similar_percent), "near-duplicate-links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = connected(links)
-
-    grouped = sketched.select("doc_id", "n_shingles", "set_id")
-    if roots is None:
-        grouped = grouped.withColumn("root", F.col("set_id"))
-    else:
-        grouped = grouped.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "root", F.coalesce("root", "set_id")
-        )
+    # Comparing with hubs first joins large groups at the cost of one comparison
+    # for each member; only what is still apart is compared pair by pair.
+    links = written(_similar(_hub_pairs(keys, similar_percent), sets, similar_percent), "near-duplicate-links")
+    pairs = _apart_pairs(keys, connected(links), nodes, similar_percent)
+    more = written(_similar(pairs, sets, similar_percent), "near-duplicate-links")
+    roots = connected(links.unionByName(more))
+
+    grouped = (
+        sketched.select("doc_id", "n_shingles", "set_id")
+        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("root", F.coalesce("root", "set_id"))
+    )
     lowest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("low_id"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("low_id"))
     return grouped.join(lowest, "root", "left").select(
