@@ -8,15 +8,13 @@ or an identifier such as a UUID.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
-from functools import cache
 
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailywx.llm.packing import byte_vocabulary, ranks_path
 from dailywx.llm.spans import Span, count_kind, listed, listed_digest, span_finder
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -34,14 +32,6 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)\Z")
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}  # MD5, SHA-1 and the SHA-2 family
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z")
-_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@cache
-def _vocabulary(ranks_file: str) -> tiktoken.Encoding:
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _is_random(run: str, vocabulary: tiktoken.Encoding) -> bool:
@@ -67,7 +57,7 @@ def secret_spans(text: Column, ranks_file: str) -> Column:
     is a tiktoken vocabulary that every executor can open."""
 
     def make():
-        vocabulary = _vocabulary(ranks_file)
+        vocabulary = byte_vocabulary(ranks_file)
         return lambda value: find_secrets(value, vocabulary)
 
     return span_finder(make)(text)
@@ -76,9 +66,8 @@ def secret_spans(text: Column, ranks_file: str) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Counts and places of secrets in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     spans = F.col("found")
-    return docs.select("doc_id", secret_spans(F.col("text"), ranks_file).alias("found")).select(
+    return docs.select("doc_id", secret_spans(F.col("text"), ranks_path(tokenizer_dir)).alias("found")).select(
         "doc_id",
         *(count_kind(spans, kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         listed_digest(spans, BASE_KINDS).alias("base_sha256"),
