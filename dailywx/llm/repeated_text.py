@@ -84,7 +84,7 @@ def _segments(texts: Texts) -> tuple[np.ndarray, ...] | None:
 
 
 _SEGMENTS = "array<struct<start:bigint,count:int,least:bigint,bytes:bigint,loops:boolean>>"
-_OPEN = "array<struct<count:int,least:bigint,bytes:bigint,windows:array<bigint>>>"
+_OPEN = "array<struct<least:bigint,bytes:bigint,windows:array<bigint>>>"
 
 
 def _lists(texts: Texts, starts: np.ndarray, fields: dict[str, pa.Array]) -> pa.Array:
@@ -127,7 +127,6 @@ def _find_open_windows(bitmap: np.ndarray):
                 pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(signed(range_hashes(sums, at, at + LENGTH)))
             )
             fields = {
-                "count": pa.array(counts.astype(np.int32)),
                 "least": pa.array(signed(least[chosen])),
                 "bytes": pa.array(signed(whole[chosen])),
                 "windows": windows,
@@ -184,8 +183,10 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     segments = written(
         hashed.select(*key, find("text").alias("s")).select(*key, F.explode("s").alias("s")).select(*key, "s.*"), "segments"
     )
-    same = ["least", "bytes", "count"]
-    groups = segments.groupBy(*same).agg(F.count("*").alias("copies"), F.max("loops").alias("loops"))
+    # The hash of a segment's bytes stands for the segment from here on.
+    groups = segments.groupBy("bytes").agg(
+        F.count("*").alias("copies"), F.any_value("least").alias("least"), F.max("loops").alias("loops")
+    )
     several = groups.groupBy("least").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"), F.min("copies").alias("fewest"))
     # Where every kind of segment occurs twice, nothing is left to decide.
     open_hashes = written(several.filter("(kinds > 1 or loops) and fewest = 1").select("least"), "open-segments")
@@ -195,17 +196,20 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         .select(F.explode("s").alias("s"))
         .select("s.*")
         .join(open_hashes, "least", "left_semi")
-        .groupBy(*same)
+        .groupBy("bytes")
         .agg(F.count("*").alias("copies"), F.any_value("windows").alias("windows"))
     )
     windows = written(windows, "open-windows")
-    each = windows.select(*same, "copies", F.posexplode("windows").alias("at", "window"))
+    each = windows.select("bytes", "copies", F.posexplode("windows").alias("at", "window"))
     twice = each.groupBy("window").agg(F.sum("copies").alias("times")).filter("times > 1").select("window")
-    found = each.filter("copies = 1").join(twice, "window").select(*same, "at")
-
-    whole = groups.filter("copies > 1").select(*same)
-    ranges = segments.join(whole, same, "left_semi").select(*key, "start", "count").unionByName(
-        segments.join(found, same).select(*key, (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count"))
+    found = each.filter("copies = 1").join(twice, "window").groupBy("bytes").agg(F.collect_list(F.col("at").cast("smallint")).alias("at"))
+
+    repeated = groups.filter("copies > 1").select("bytes", F.lit(None).cast("array<smallint>").alias("at")).unionByName(found)
+    joined = segments.select(*key, "bytes", "start", "count").join(repeated, "bytes")
+    ranges = joined.filter("at is null").select(*key, "start", "count").unionByName(
+        joined.select(*key, "start", F.explode("at").alias("at")).select(
+            *key, (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count")
+        )
     )
     ranges = ranges.groupBy(*key).agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
     ranges = ranges.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
