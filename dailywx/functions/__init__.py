@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text patterns accepted by the parsers below.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
-DASHED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Text patterns accepted by the parsers below, up to the very end of the text.
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
+DASHED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailywx.functions import month_start
-from dailywx.operators.joins import small
 
 # Relative standard deviation of the distinct-count sketches: 5% is five
 # standard deviations away.
@@ -38,7 +37,7 @@ def approx_element_quantiles(
 ) -> DataFrame:
     """Per configured element: exact row count and the 1st, 50th and 99th
     percentiles of converted values (each an actual value)."""
-    config = small(elements.select("element", "scale_divisor"))
+    config = elements.select("element", "scale_divisor")
     converted = (
         staged.where(F.col("passed_qa") & F.col("value").isNotNull())
         .join(config, "element")

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from dailywx.config import DEFAULT_WINDOW, METADATA_COLUMNS, Window
 from dailywx.functions import trace_flag
-from dailywx.operators.joins import small
 from dailywx.operators.staging import stage_inventory, stage_stations
 
 KEY = ("station_id", "obs_date")
@@ -35,8 +34,8 @@ def observations_converted(staged: DataFrame, targets: DataFrame, elements: Data
     measurement flag, true for ``T`` and false otherwise. Station ids and
     elements match exactly.
     """
-    target_ids = small(targets.select("station_id"))
-    config = small(elements.select("element", "scale_divisor", "unit"))
+    target_ids = targets.select("station_id")
+    config = elements.select("element", "scale_divisor", "unit")
     return (
         staged.where(F.col("passed_qa"))
         .join(target_ids, "station_id", "left_semi")
@@ -61,8 +60,8 @@ def station_elements(
     overlap the window's years; a NULL year removes the line.
     """
     return (
-        inventory.join(small(targets.select("station_id")), "station_id", "left_semi")
-        .join(small(elements.select("element")), "element", "left_semi")
+        inventory.join(targets.select("station_id"), "station_id", "left_semi")
+        .join(elements.select("element"), "element", "left_semi")
         .where(
             (F.col("last_year") >= F.lit(window.start_date.year))
             & (F.col("first_year") <= F.lit(window.end_date.year))
@@ -147,7 +146,7 @@ def attach_metadata(pivoted: DataFrame, targets: DataFrame, stations: DataFrame,
     """Add the city (inner join on the target list) and station metadata
     (left join: a station without a line keeps its rows)."""
     return (
-        pivoted.join(small(targets.select("city", "station_id")), "station_id")
+        pivoted.join(targets.select("city", "station_id"), "station_id")
         .join(station_metadata(stations), "station_id", "left")
         .select(*METADATA_COLUMNS, *metrics)
     )

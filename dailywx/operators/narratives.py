@@ -165,19 +165,19 @@ def assign_batches(pending: DataFrame, size: int = 25) -> DataFrame:
 
 
 # The instructions sent with every batch. The legend and records follow them.
-PROMPT_RULES = """You write short daily weather reports. Write one narrative for every record in the JSON array at the end.
+PROMPT_RULES = """TASK
+Describe the weather of single days at weather stations. The input is a JSON array at the end of this message; each of its objects holds one station's readings for one day.
 
-Rules:
-- Write two or three sentences for each record, using only that record's values. Records are independent: never refer to another record, day or city.
-- State every value together with its unit from the legend below, for example "4.2 mm of precipitation".
-- When a metric's value is null, say that its data is unavailable for that day.
-- Do not mention a metric whose key is absent from the record.
-- A key ending in "_is_trace" that is true means the amount was a trace, too small to measure; mention the trace even when the value is 0.
-- Copy station_id and obs_date exactly as they appear in the record.
+TEXT
+Two to three plain sentences per object, about that day alone.
+Numbers come from the object and carry the unit listed under UNITS: tmax 21.4 becomes "a high of 21.4 celsius".
+A reading of null is reported as unavailable. A reading the object does not have is passed over in silence.
+If a key such as prcp_is_trace is true, say that a trace was recorded, whatever the number says.
 
-Reply with only a JSON array holding one object per record, with the keys "station_id", "obs_date" and "narrative".
+ANSWER
+A JSON array and nothing around it. For each input object it has one object with three strings: station_id and obs_date, character for character as given, and narrative, the text.
 
-Units:
+UNITS
 """
 RECORDS_HEADER = "\n\nRecords (JSON array):\n"
 
@@ -290,8 +290,20 @@ ITEM_FIELDS = ("station_id", "obs_date", "narrative")
 
 
 def _reply_items(replies: DataFrame) -> DataFrame:
-    """Every element of every 'ok' reply whose body is exactly a JSON array."""
-    body = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    """Every element of every 'ok' reply whose body is exactly a JSON array.
+
+    Spark's parser ignores text after a complete value. Inside brackets, and
+    inside an object, such text breaks the syntax or adds an element, so the
+    body must parse both ways and be the only element. Objects may repeat a key,
+    whose last value counts; the session's parser is set to allow that.
+    """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>"
+    )
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    alone = F.when(named.isNotNull() & (F.size(listed) == 1), listed[0])
+    body = F.try_variant_get(alone, "$", "array<variant>")
     return (
         replies.where(F.col("status") == "ok")
         .select("batch_id", "attempt", body.alias("elements"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dailywx.config import DEFAULT_WINDOW, Window
 from dailywx.functions import exact_mean, exact_sum, month_start
-from dailywx.operators.joins import small
 
 
 
@@ -103,8 +102,8 @@ def missing_days(
     used twice and its shuffle is reused. Each station's calendar is bounded
     by the window length.
     """
-    ids = small(targets.select("station_id"))
-    listed = small(elements.select("element").distinct().withColumn("listed", F.lit(True)))
+    ids = targets.select("station_id")
+    listed = elements.select("element").distinct().withColumn("listed", F.lit(True))
     days = (
         staged.join(ids, "station_id", "left_semi")
         .join(listed, "element", "left")
@@ -136,12 +135,12 @@ def station_freshness(
     ids = targets.select("station_id").distinct()
     last_seen = (
         typed.where(F.col("obs_date").isNotNull())
-        .join(small(ids), "station_id", "left_semi")
+        .join(ids, "station_id", "left_semi")
         .groupBy("station_id")
         .agg(F.max("obs_date").alias("last_observed"))
     )
     last_year = (
-        inventory.join(small(ids), "station_id", "left_semi")
+        inventory.join(ids, "station_id", "left_semi")
         .groupBy("station_id")
         .agg(F.max("last_year").alias("inventory_last_year"))
     )
@@ -193,7 +192,7 @@ def quality_by_country(staged: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("flagged_rows"), F.countDistinct("station_id").alias("stations"))
     )
     names = countries.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
-    return counts.join(small(names), "country_code", "left").select(
+    return counts.join(names, "country_code", "left").select(
         "country_code", "observation_month", "country_name", "flagged_rows", "stations"
     )
 
@@ -252,10 +251,10 @@ def excluded_elements_report(staged: DataFrame, targets: DataFrame, elements: Da
     the element vocabulary) marks days with a listed element, and a final
     aggregation per element counts.
     """
-    listed = small(elements.select("element").distinct().withColumn("listed", F.lit(True)))
+    listed = elements.select("element").distinct().withColumn("listed", F.lit(True))
     per_element_day = (
         staged.where(F.col("passed_qa"))
-        .join(small(targets.select("station_id")), "station_id", "left_semi")
+        .join(targets.select("station_id"), "station_id", "left_semi")
         .join(listed, "element", "left")
         .groupBy("station_id", "obs_date", "element")
         .agg(F.count(F.lit(1)).alias("rows"), F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
@@ -297,7 +296,7 @@ def target_metadata_gaps(
 
 def scan_target_observations(raw: DataFrame, targets: DataFrame) -> DataFrame:
     """Raw observation rows of target stations only, exactly matched, unchanged."""
-    return raw.join(small(targets.select("station_id")), "station_id", "left_semi").select(*raw.columns)
+    return raw.join(targets.select("station_id"), "station_id", "left_semi").select(*raw.columns)
 
 
 def station_month_completeness(mart: DataFrame, window: Window = DEFAULT_WINDOW) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from dailywx.config import GenerationSettings
 from dailywx.operators import approx, checks, daily, narratives, reports, staging
-from dailywx.operators.joins import small
 from dailywx.plans.build import build_daily_weather, read_staged, write_staged
 from dailywx.plans.generation import call_model, run_generation
 from dailywx.plans.judging import judge_narratives
@@ -135,7 +134,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     # Mart rows belong to target stations only, so only their TMAX rows are counted.
     sources = (
         w.staged.where(F.col("element") == "TMAX")
-        .join(small(w.targets.select("station_id")), "station_id", "left_semi")
+        .join(w.targets.select("station_id"), "station_id", "left_semi")
         .groupBy("station_id", "obs_date")
         .agg(F.count(F.lit(1)).alias("tmax_source_rows"))
     )

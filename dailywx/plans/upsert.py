@@ -75,6 +75,21 @@ class DailyUpserter:
     def apply(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
         """Upsert one batch; return the merged rows of the station-days it touched."""
         folder = f"{self.work_dir}/batch={batch_id}"
+        if not table_exists(self.spark, f"{folder}/merged/_SUCCESS"):
+            self._merge(raw_batch, folder)
+        # Replacing a month deletes its old files before the new ones are moved in.
+        # A run stopped in between is replayed, and publishes the complete merged
+        # copy again instead of reading the half-replaced mart.
+        merged = self.spark.read.parquet(f"{folder}/merged").select(*self.columns, MONTH)
+        if not merged.isEmpty():
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
+                self.mart_path
+            )
+        touched = self.spark.read.parquet(f"{folder}/delta").select(*KEY)
+        return merged.join(touched, list(KEY), "left_semi").select(*self.columns)
+
+    def _merge(self, raw_batch: DataFrame, folder: str) -> None:
+        """Write the batch's own rows, and its months merged with the stored mart."""
         (
             self.delta(raw_batch)
             .withColumn(MONTH, F.date_format("obs_date", "yyyy-MM"))
@@ -84,27 +99,13 @@ class DailyUpserter:
         delta = self.spark.read.parquet(f"{folder}/delta")
         # One entry per month of the build window at most.
         months = [r[MONTH] for r in delta.select(MONTH).distinct().collect()]
-        if not months:
-            return delta.select(*self.columns)
-        rows = delta
-        if table_exists(self.spark, self.mart_path):
+        rows = delta.select(*self.columns, MONTH)
+        if months and table_exists(self.spark, self.mart_path):
             stored = self.spark.read.parquet(self.mart_path).where(F.col(MONTH).isin(months))
-            rows = stored.select(*self.columns, MONTH).unionByName(delta.select(*self.columns, MONTH))
+            rows = stored.select(*self.columns, MONTH).unionByName(rows)
         others = [c for c in self.columns if c not in KEY]
         merged = rows.groupBy(*KEY, MONTH).agg(*[F.max(c).alias(c) for c in others])
         merged.write.mode("overwrite").parquet(f"{folder}/merged")
-        (
-            self.spark.read.parquet(f"{folder}/merged")
-            .select(*self.columns, MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self.mart_path)
-        )
-        touched = delta.select(*KEY)
-        return self.spark.read.parquet(f"{folder}/merged").join(touched, list(KEY), "left_semi").select(
-            *self.columns
-        )
 
     def mart(self) -> DataFrame:
         """The stored mart in mart column order."""

@@ -19,7 +19,8 @@ from dailywx.workspace import run_dir
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.observation_stream(spark, data_dir, "observations.parquet")
+    # A pattern reads the table alike whether it is one file or a folder of files.
+    return flows.observation_stream(spark, f"{data_dir}/observations.parque[t]")
 
 
 def _upserter(spark: SparkSession, data_dir: str, folder: str) -> DailyUpserter:

@@ -22,6 +22,7 @@ from dailywx.sources.observations import read_observation_csv, write_observation
 from dailywx.sources.sinks import export_csv, read_csv_export
 from dailywx.sources.tables import Inputs
 from dailywx.streaming import flows
+from dailywx.streaming import jobs as streaming_jobs
 
 
 def _sorted(df):
@@ -296,3 +297,28 @@ def test_insert_new_keys_appends_only_missing_keys(spark):
     rows = {(r.station_id, r.obs_date.day): (r.narrative, r.model_name) for r in spark.read.parquet(path).collect()}
     assert rows == {("S1", 1): ("a", "m1"), ("S1", 2): ("b", "m1"), ("S2", 1): ("c", "m2")}
     assert insert_new_keys(spark, second, path, ["station_id", "obs_date"], NARRATIVES_SCHEMA) == 0
+
+
+def test_streams_read_a_table_of_several_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="dailywx-test-parts-")
+    observations = spark.read.parquet(f"{small_dir}/observations.parquet")
+    observations.repartition(3).write.parquet(f"{folder}/observations.parquet")
+    staged = streaming_jobs.stream_staging(spark, folder)
+    assert staged.count() == streaming_jobs.stream_staging(spark, small_dir).count() > 0
+
+
+def test_upsert_stopped_while_replacing_a_month_is_completed_by_replay(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="dailywx-test-stop-")
+    inputs = Inputs(spark, small_dir)
+    upserter = DailyUpserter(
+        spark, f"{folder}/mart", f"{folder}/work", inputs.raw_stations(), inputs.raw_inventory(), inputs.targets(), inputs.elements()
+    )
+    batch = inputs.observations()
+    upserter.apply(batch, 0)
+    expected = upserter.mart().count()
+    # What a stop between deleting a month and moving it in leaves behind.
+    month = next(d for d in sorted(os.listdir(f"{folder}/mart")) if "=" in d)
+    os.rename(f"{folder}/mart/{month}", f"{folder}/lost")
+    assert upserter.mart().count() < expected
+    upserter.apply(batch, 0)
+    assert upserter.mart().count() == expected

@@ -210,3 +210,13 @@ def test_fact_check_finds_planted_claims(spark):
     )
     got = [(r.claim_pos, r.claim_value, r.unit) for r in N.narrative_fact_check(narr, mart, elements).collect()]
     assert sorted(got) == [(2, 3.0, "celsius"), (4, 4.0, "m/s"), (5, 21.8, "celsius")]
+
+
+def test_only_a_single_whole_array_counts(spark):
+    """Reply bodies here are made up, most of them malformed on purpose."""
+    item = '{"station_id": "S", "obs_date": "2023-01-02", "narrative": "first", "narrative": "last"}'
+    bodies = [f"[{item}]", f" [{item}]\n", f"[{item}] done", f"[{item}] []", f"[{item}]]", f"[{item}], [{item}]", item, None]
+    replies = spark.createDataFrame(
+        [(i, 1, "ok", body) for i, body in enumerate(bodies)], "batch_id long, attempt int, status string, body string"
+    )
+    assert [(r.batch_id, r.narrative) for r in N.parse_replies(replies).orderBy("batch_id").collect()] == [(0, "last"), (1, "last")]
