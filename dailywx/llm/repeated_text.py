@@ -3,14 +3,15 @@
 A byte goes if a string of :data:`LENGTH` bytes around it also starts anywhere
 else, in the same document or another. The corpus is never indexed as a whole:
 
-1. Each window of LENGTH bytes is filed under the smallest hash of the short
-   strings inside it. Equal windows have equal smallest hashes, and neighbouring
-   windows mostly share theirs, so a text becomes a few segments of windows, one
-   row for each 75 bytes or so.
-2. Segments whose whole bytes occur twice are repeated throughout. Segments whose
-   smallest hash is theirs alone hold no repeated window.
-3. Only the remaining segments, at the edges of copied text, have their windows
-   compared one by one.
+1. Each window of LENGTH bytes is filed under its anchor, the short string inside
+   it with the smallest hash. Equal windows have equal anchors at equal places, and
+   neighbouring windows mostly share theirs, so a text becomes a few segments of
+   windows. A segment whose anchor is found nowhere else holds no repeated window.
+2. Where all segments of an anchor have the same bytes, they are repeated throughout.
+3. The other segments, at the edges of copied text, are cut into pieces of up to
+   :data:`PIECE` windows at places counted from the anchor. Pieces whose common bytes
+   are found once hold no repeated window, and equal pieces are repeated throughout.
+4. Only what then remains has its windows compared one by one.
 
 Every step groups by hash with partial counts, so a passage in very many
 documents is no burden to one task.
@@ -28,113 +29,138 @@ from dailywx.llm.text_arrays import Texts, byte_sums, range_hashes, signed, slic
 
 LENGTH = 200
 GRAM = 50
-FILTER_BITS = 1 << 24
+PIECE = 16
+#: Bits of the filter that spares segments with anchors of their own from being stored.
+FILTER_BITS = 1 << 27
 
 _GRAMS = LENGTH - GRAM + 1  # in a window
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
-    """``choose`` over every ``size`` consecutive values."""
+def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` consecutive values."""
     width = 1
     out = values
     while 2 * width <= size:
-        out = choose(out[:-width], out[width:])
+        out = np.minimum(out[:-width], out[width:])
         width *= 2
     rest = size - width
-    return choose(out[:-rest], out[rest:]) if rest else out
+    return np.minimum(out[:-rest], out[rest:]) if rest else out
 
 
-def _segments(texts: Texts) -> tuple[np.ndarray, ...] | None:
-    """First byte, number of windows, smallest hash and hash of all bytes of each
-    segment, whether its windows may repeat each other, and the running sums."""
-    total = len(texts.data)
+def _segments(texts: Texts) -> tuple[np.ndarray, ...]:
+    """First byte, number of windows, place and hash of the anchor of each segment,
+    and the running sums of the bytes."""
     lengths = np.diff(texts.offsets)
-    if not (lengths >= LENGTH).any():
-        return None
+    long = lengths >= LENGTH
+    if not long.any():
+        return *[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64), np.zeros(1, np.uint64)
+    total = len(texts.data)
     sums = byte_sums(texts.data)
     at = np.arange(total - GRAM + 1)
     grams = range_hashes(sums, at, at + GRAM)
-    least = _sliding(grams, _GRAMS, np.minimum)  # one for each window of the slice
-    marks = np.zeros(total + 1, np.int32)
-    long = lengths >= LENGTH
+    # Half a hash orders the strings; the first of equal ones counts.
+    anchors = (_sliding_least((grams & _HIGH) | at.astype(np.uint64), _GRAMS) & ~_HIGH).astype(np.int64)
+    marks = np.zeros(total + 1, np.int8)
     marks[texts.offsets[:-1][long]] += 1
     marks[texts.offsets[1:][long] - LENGTH + 1] -= 1
-    inside = np.cumsum(marks)[: len(least)].astype(bool)
-
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1] | (least[1:] != least[:-1])
+    inside = np.cumsum(marks[: len(anchors)], dtype=np.int8).astype(bool)
+    moved = anchors[1:] != anchors[:-1]
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1] | moved
+    closes[:-1] &= ~inside[1:] | moved
     starts = np.flatnonzero(opens)
-    closes = inside.copy()
-    closes[:-1] &= ~inside[1:] | (least[1:] != least[:-1])
-    counts = np.flatnonzero(closes) + 1 - starts
-    parts = -(-counts // _GRAMS)  # periodic text can keep one smallest hash for long
-    first = np.repeat(np.cumsum(parts) - parts, parts)
-    step = (np.arange(len(first)) - first) * _GRAMS
-    counts = np.minimum(np.repeat(counts, parts) - step, _GRAMS)
-    starts = np.repeat(starts, parts) + step
+    return starts, np.flatnonzero(closes) + 1 - starts, anchors[starts], grams[anchors[starts]], sums
 
-    # A string that is smallest for some window, and stands twice close by.
-    reach = np.zeros(total - GRAM + 1 + _GRAMS - 1, np.uint64)
-    reach[_GRAMS - 1 : _GRAMS - 1 + len(least)] = np.where(inside, least, np.uint64(0))
-    anchors = grams[_sliding(reach, _GRAMS, np.maximum)[: len(grams)] == grams]
-    anchors.sort()
-    twice = np.unique(anchors[1:][anchors[1:] == anchors[:-1]])
-    smallest = least[starts]
-    return starts, counts, smallest, range_hashes(sums, starts, starts + counts + LENGTH - 1), np.isin(smallest, twice), sums
 
+def _lists(bounds: np.ndarray, items: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
 
-_SEGMENTS = "array<struct<start:bigint,count:int,least:bigint,bytes:bigint,loops:boolean>>"
-_OPEN = "array<struct<least:bigint,bytes:bigint,windows:array<bigint>>>"
 
+def _structs(**fields: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-def _lists(texts: Texts, starts: np.ndarray, fields: dict[str, pa.Array]) -> pa.Array:
-    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, texts.offsets), pa.int32()), items)
 
+def _concat(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
 
-def _find_segments(column: pa.Array) -> pa.Array:
+
+def _find_anchors(column: pa.Array) -> pa.Array:
+    """The anchor hash of every segment."""
     parts = []
     for texts in slices(column):
-        found = _segments(texts) or (*[np.empty(0, np.int64)] * 2, *[np.empty(0, np.uint64)] * 2, np.empty(0, bool), None)
-        starts, counts, least, whole, loops, _ = found
-        own = starts - texts.offsets[np.maximum(np.searchsorted(texts.offsets, starts, "right") - 1, 0)]
-        fields = {
-            "start": pa.array(own.astype(np.int64)),
-            "count": pa.array(counts.astype(np.int32)),
-            "least": pa.array(signed(least)),
-            "bytes": pa.array(signed(whole)),
-            "loops": pa.array(loops),
-        }
-        parts.append(_lists(texts, starts, fields))
-    return pa.concat_arrays(parts)
+        starts, _, _, hashes, _ = _segments(texts)
+        parts.append(_lists(np.searchsorted(starts, texts.offsets), pa.array(signed(hashes))))
+    return _concat(parts, pa.int64())
+
+
+_SEGMENTS = "array<struct<start:bigint,count:int,place:int,anchor:bigint,bytes:bigint,content:binary>>"
 
 
-def _find_open_windows(bitmap: np.ndarray):
-    """The window hashes of the segments whose smallest hash passes the bitmap."""
+def _find_segments(bitmap: np.ndarray):
+    """The segments whose anchors pass the bitmap, with their bytes and a hash of these."""
 
     def find(column: pa.Array) -> pa.Array:
         parts = []
         for texts in slices(column):
-            starts, counts, least, whole, _, sums = _segments(texts) or (
-                *[np.empty(0, np.int64)] * 2, *[np.empty(0, np.uint64)] * 2, None, np.zeros(1, np.uint64)
+            starts, counts, places, hashes, sums = _segments(texts)
+            bits = hashes % np.uint64(FILTER_BITS)
+            chosen = (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+            starts, counts, places, hashes = starts[chosen], counts[chosen], places[chosen], hashes[chosen]
+            ends = starts + counts + LENGTH - 1
+            row = np.searchsorted(texts.offsets, starts, "right") - 1
+            items = _structs(
+                start=pa.array(starts - texts.offsets[row]),
+                count=pa.array(counts.astype(np.int32)),
+                place=pa.array((places - starts).astype(np.int32)),
+                anchor=pa.array(signed(hashes)),
+                bytes=pa.array(signed(range_hashes(sums, starts, ends))),
+                content=pa.array([texts.data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
             )
-            place = least & np.uint64(FILTER_BITS - 1)
-            chosen = ((bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
-            starts, counts = starts[chosen], counts[chosen]
-            ends = np.cumsum(counts)
-            at = np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-            windows = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(signed(range_hashes(sums, at, at + LENGTH)))
-            )
-            fields = {
-                "least": pa.array(signed(least[chosen])),
-                "bytes": pa.array(signed(whole[chosen])),
-                "windows": windows,
-            }
-            parts.append(_lists(texts, starts, fields))
+            parts.append(_lists(np.searchsorted(starts, texts.offsets), items))
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(find, _OPEN).asNondeterministic()
+    return F.arrow_udf(find, _SEGMENTS).asNondeterministic()
+
+
+_PIECES = "array<struct<at:smallint,count:smallint,core:bigint,whole:bigint>>"
+
+
+def _find_pieces(content: pa.Array, place: pa.Array) -> pa.Array:
+    """First window and number of windows of each piece of the segments, with hashes
+    of the bytes that all windows at these places share and of all its bytes."""
+    parts = []
+    for texts in slices(content):
+        sums = byte_sums(texts.data)
+        first = texts.offsets[:-1]
+        last = texts.offsets[1:] - LENGTH
+        anchor = first + place.to_numpy(zero_copy_only=False)[texts.first : texts.first + len(texts)]
+        low = (anchor - last) // PIECE
+        many = (anchor - first) // PIECE - low + 1
+        bounds = np.concatenate([[0], np.cumsum(many)])
+        row = np.repeat(np.arange(len(texts)), many)
+        top = anchor[row] - PIECE * (low[row] + np.arange(len(row)) - bounds[row])  # last window place of the piece
+        starts, ends = np.maximum(first[row], top - PIECE + 1), np.minimum(last[row], top)
+        items = _structs(
+            at=pa.array((starts - first[row]).astype(np.int16)),
+            count=pa.array((ends - starts + 1).astype(np.int16)),
+            core=pa.array(signed(range_hashes(sums, top, top - PIECE + 1 + LENGTH))),
+            whole=pa.array(signed(range_hashes(sums, starts, ends + LENGTH))),
+        )
+        parts.append(_lists(bounds, items))
+    return pa.concat_arrays(parts)
+
+
+def _hash_windows(content: pa.Array, places: pa.Array) -> pa.Array:
+    """A hash of the window at each of the places."""
+    parts = []
+    for texts in slices(content):
+        own = places.slice(texts.first, len(texts))
+        many = own.value_lengths().to_numpy(zero_copy_only=False)
+        starts = np.repeat(texts.offsets[:-1], many) + own.flatten().to_numpy(zero_copy_only=False)
+        hashes = range_hashes(byte_sums(texts.data), starts, starts + LENGTH)
+        parts.append(_lists(np.concatenate([[0], np.cumsum(many)]), pa.array(signed(hashes))))
+    return pa.concat_arrays(parts)
 
 
 _CUT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
@@ -157,10 +183,10 @@ def _cut(column: pa.Array, ranges: pa.Array) -> pa.Array:
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """The hashes as set bits; at most FILTER_BITS / 64 rows reach the driver."""
+    """The anchors as set bits; at most FILTER_BITS / 64 rows reach the driver."""
     rows = (
-        hashes.groupBy(F.expr(f"cast(pmod(least, {FILTER_BITS}) div 64 as int)").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(least, 64) as int)))").alias("bits"))
+        hashes.groupBy(F.expr(f"cast(pmod(anchor, {FILTER_BITS}) div 64 as int)").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(anchor, 64) as int)))").alias("bits"))
         .toPandas()
     )
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
@@ -168,6 +194,30 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _repeated_parts(mixed: DataFrame) -> DataFrame:
+    """``bytes, at, count``: the repeated windows of segments that share their anchor
+    with others. ``mixed`` has one row for each kind of segment and its ``copies``."""
+    find = F.arrow_udf(_find_pieces, _PIECES).asNondeterministic()
+    pieces = mixed.select("bytes", "copies", find("content", "place").alias("p")).select("bytes", "copies", F.inline("p"))
+    cores = pieces.groupBy("core").agg(
+        F.sum("copies").alias("times"), (F.min("whole") == F.max("whole")).alias("equal")
+    )
+    pieces = written(pieces.join(cores.filter("times > 1"), "core").select("bytes", "copies", "at", "count", "equal"), "pieces")
+
+    places = pieces.filter("not equal").select("bytes", F.explode(F.expr("sequence(int(at), at + count - 1)")).alias("at"))
+    places = places.groupBy("bytes").agg(F.collect_list("at").alias("places"))
+    hashed = F.arrow_udf(_hash_windows, "array<bigint>").asNondeterministic()
+    windows = (
+        mixed.join(places, "bytes")
+        .select("bytes", "copies", "places", hashed("content", "places").alias("windows"))
+        .select("bytes", "copies", F.inline(F.arrays_zip(F.col("places").alias("at"), F.col("windows").alias("window"))))
+    )
+    windows = written(windows.toDF("bytes", "copies", "at", "window"), "windows")
+    twice = windows.groupBy("window").agg(F.sum("copies").alias("times")).filter("times > 1").select("window")
+    single = windows.filter("copies = 1").join(twice, "window", "left_semi").select("bytes", "at", F.lit(1).alias("count"))
+    return pieces.filter("equal and copies = 1").select("bytes", "at", "count").unionByName(single)
+
+
 def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``;
     ``kept`` has the remaining bytes of the UTF-8 text.
@@ -179,40 +229,37 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     key = ["doc_id", "text_hash"]
     hashed = source.withColumn("text_hash", F.xxhash64("text"))
-    find = F.arrow_udf(_find_segments, _SEGMENTS).asNondeterministic()
-    segments = written(
-        hashed.select(*key, find("text").alias("s")).select(*key, F.explode("s").alias("s")).select(*key, "s.*"), "segments"
-    )
+
+    anchors = F.arrow_udf(_find_anchors, "array<bigint>").asNondeterministic()
+    times = source.select(F.explode(anchors("text")).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("times"))
+    find = _find_segments(_bitmap(times.filter("times > 1")))
+    segments = written(hashed.select(*key, find("text").alias("s")).select(*key, F.inline("s")), "segments")
+
     # The hash of a segment's bytes stands for the segment from here on.
-    groups = segments.groupBy("bytes").agg(
-        F.count("*").alias("copies"), F.any_value("least").alias("least"), F.max("loops").alias("loops")
+    kinds = segments.groupBy("anchor").agg(
+        F.count("*").alias("times"), F.min("bytes").alias("bytes"), F.max("bytes").alias("other")
     )
-    several = groups.groupBy("least").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"), F.min("copies").alias("fewest"))
-    # Where every kind of segment occurs twice, nothing is left to decide.
-    open_hashes = written(several.filter("(kinds > 1 or loops) and fewest = 1").select("least"), "open-segments")
-
-    windows = (
-        source.select(_find_open_windows(_bitmap(open_hashes))("text").alias("s"))
-        .select(F.explode("s").alias("s"))
-        .select("s.*")
-        .join(open_hashes, "least", "left_semi")
+    kinds = written(kinds.filter("times > 1"), "anchors")
+    mixed = (
+        segments.join(kinds.filter("bytes <> other").select("anchor"), "anchor", "left_semi")
         .groupBy("bytes")
-        .agg(F.count("*").alias("copies"), F.any_value("windows").alias("windows"))
+        .agg(F.count("*").alias("copies"), F.any_value("place").alias("place"), F.any_value("content").alias("content"))
     )
-    windows = written(windows, "open-windows")
-    each = windows.select("bytes", "copies", F.posexplode("windows").alias("at", "window"))
-    twice = each.groupBy("window").agg(F.sum("copies").alias("times")).filter("times > 1").select("window")
-    found = each.filter("copies = 1").join(twice, "window").groupBy("bytes").agg(F.collect_list(F.col("at").cast("smallint")).alias("at"))
-
-    repeated = groups.filter("copies > 1").select("bytes", F.lit(None).cast("array<smallint>").alias("at")).unionByName(found)
-    joined = segments.select(*key, "bytes", "start", "count").join(repeated, "bytes")
-    ranges = joined.filter("at is null").select(*key, "start", "count").unionByName(
-        joined.select(*key, "start", F.explode("at").alias("at")).select(
-            *key, (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count")
-        )
+    mixed = written(mixed, "mixed-segments")
+
+    whole = kinds.filter("bytes = other").select("bytes").unionByName(mixed.filter("copies > 1").select("bytes"))
+    parts = _repeated_parts(mixed).groupBy("bytes").agg(
+        F.collect_list(F.struct(F.col("at").cast("int").alias("at"), F.col("count").cast("int").alias("count"))).alias("parts")
+    )
+    repeated = whole.withColumn("parts", F.lit(None).cast(parts.schema["parts"].dataType)).unionByName(parts)
+    ranges = (
+        segments.select(*key, "bytes", "start", "count")
+        .join(repeated, "bytes")
+        .select(*key, "start", F.explode(F.coalesce("parts", F.array(F.struct(F.lit(0).alias("at"), "count")))).alias("part"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct((F.col("start") + F.col("part.at")).alias("start"), "part.count")).alias("ranges"))
+        .withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     )
-    ranges = ranges.groupBy(*key).agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
-    ranges = ranges.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
     return (
         hashed.join(ranges, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")

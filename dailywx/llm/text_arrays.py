@@ -69,13 +69,13 @@ class Words:
 
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The texts of an Arrow string column in slices of about ``most`` bytes;
+    """The texts of an Arrow string or binary column in slices of about ``most`` bytes;
     NULL counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
         return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer and data_buffer.size else np.empty(0, np.uint8)
