@@ -3,8 +3,8 @@
 Arrow hands a task its texts as one UTF-8 buffer with offsets. The functions
 here find words, and hash words and word windows, with array operations over
 that buffer, so no Python string is made per word. Buffers are taken in slices
-of whole texts of a few megabytes, which bounds the memory of a task; only a
-single text longer than a slice makes a slice of its own.
+of whole texts that fit the processor's cache, which also bounds the memory of a
+task; only a single text longer than a slice makes a slice of its own.
 
 Hashes are 64-bit fingerprints that depend on nothing but the bytes hashed.
 """
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
