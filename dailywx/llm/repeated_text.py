@@ -187,10 +187,10 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     rows = (
         hashes.groupBy(F.expr(f"cast(pmod(anchor, {FILTER_BITS}) div 64 as int)").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(anchor, 64) as int)))").alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
