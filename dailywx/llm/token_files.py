@@ -13,7 +13,7 @@ A token folder holds two Parquet tables: ``lengths`` (``id``, ``bits``) and
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from functools import cache
 
 import numpy as np
@@ -30,43 +30,57 @@ MAX_BITS = 20
 STRIDE = 64
 BLOCK_TOKENS = 1 << 16
 END_ID = 1
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers, and the length of the longest of them.
 REMEMBERED_WORDS = 1 << 18
+REMEMBERED_LENGTH = 64
 
 _BLOCK_FIELDS = "part int, block int, doc_ids array<bigint>, sizes array<bigint>"
 
 
-class WordTokenizer:
-    """Encodes with a lower-casing word vocabulary.
+class WordTokenizer(dict):
+    """Encodes with a word vocabulary that drops white space.
 
-    Such a vocabulary encodes each word by itself, so the ids of a word are
-    remembered. Texts with characters beyond Latin script go to the tokenizer
-    whole, whose normal forms may join characters.
+    Such a vocabulary encodes what stands between white space by itself, so this
+    remembers the ids of each such string, as little-endian unsigned 32-bit
+    integers. Texts with characters beyond Latin script go to the tokenizer whole,
+    whose normal forms may join characters. Printable ASCII strings need no normal
+    forms, so only their merges are left to the tokenizer.
     """
 
-    _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
     _PLAIN = regex.compile(r"[\x00-\x1B\x20-\x84\x86-įı-ɏ‐-‧‰-⁞₠-₿]*+")
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii():
+            # Capitals and a closing mark are not worth entries of their own.
+            if word != (lower := word.lower()):
+                return self[lower]
+            if word[:-1].isalpha() and not word[-1].isalnum():
+                return self[word[:-1]] + self[word[-1]]
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if word.isascii() and word.isprintable():
+            parts = [word] if word.isalpha() else self._PARTS.findall(word)
+            ids = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+        else:
+            ids = self._whole(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         if not self._PLAIN.fullmatch(text):
             return self._whole(text)
-        known, ids = self.known, []
-        for word in self._WORDS.findall(text.lower()):
-            own = known.get(word)
-            if own is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                own = known[word] = self._whole(word)
-            ids += own
-        return ids
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @cache
@@ -91,11 +105,12 @@ def _token_blocks(path: str):
 
     def cut(batches):
         tokenizer, part, block, docs, ids, held = _tokenizer(path), 0, 0, [], [], 0
+        end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for number, doc, text in zip(*batch.columns, strict=True):
                 part = number.as_py()
                 docs.append(doc.as_py())
-                ids.append(np.array([*tokenizer.encode(text.as_py() or ""), END_ID], "<u4"))
+                ids.append(np.frombuffer(tokenizer.encode(text.as_py() or "") + end, "<u4"))
                 held += len(ids[-1])
                 if held >= BLOCK_TOKENS:
                     yield flush(part, block, docs, ids)
