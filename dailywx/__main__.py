@@ -1,18 +1,21 @@
 """Command line: run the warehouse steps over a folder of input tables.
 
-    python -m dailywx load    --input IN --output OUT
-    python -m dailywx build   --input IN --output OUT [--start D --end D] [--fail-on-checks]
+    python -m dailywx load    --input IN --output OUT [--files DIR]
+    python -m dailywx build   --input IN --output OUT [--start D --end D] [--fail-on-checks] [--loaded]
     python -m dailywx narrate --input IN --output OUT [--model-name NAME] [--budget N]
     python -m dailywx verify  --input IN --output OUT
     python -m dailywx refresh --input IN --output OUT
     python -m dailywx query   NAME --input IN [--rows N]
 
 ``IN`` holds one Parquet table per input (see the README). ``load`` writes the
-raw tables, ``build`` the staged rows, both marts and the check results,
+raw tables, with ``--files`` from delivered text and CSV files. ``build`` writes
+the staged rows, both marts and the check results, with ``--loaded`` from the
+raw tables that ``load`` wrote;
 ``narrate`` appends template narratives for every mart row without one to
 ``OUT/narratives`` (copying ``IN/narratives`` there first if it is absent),
 ``verify`` prints per-city coverage and narrative parity, and ``refresh``
-runs all of it. ``query`` shows any job of ``dailywx.plans.jobs``.
+runs all of it. ``build`` and ``refresh`` exit with 1 when a check fails.
+``query`` shows any job of ``dailywx.plans.jobs``.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from dailywx.operators.staging import stage_inventory
 from dailywx.plans import jobs
 from dailywx.plans.build import build_daily_weather
 from dailywx.plans.generation import run_generation
-from dailywx.plans.load import load_raw
+from dailywx.plans.load import load_files, load_raw, read_raw
 from dailywx.plans.refresh import refresh_all
 from dailywx.sources.tables import Inputs, table_exists
 
@@ -50,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--start", default=Window().start)
     parser.add_argument("--end", default=Window().end)
     parser.add_argument("--fail-on-checks", action="store_true")
+    parser.add_argument("--files", help="folder of delivered files to load")
+    parser.add_argument("--loaded", action="store_true", help="build from the tables that load wrote")
     parser.add_argument("--model-name", default="template")
     parser.add_argument("--budget", type=int)
     parser.add_argument("--rows", type=int, default=20)
@@ -67,14 +72,22 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("name a job of dailywx.plans.jobs")
         getattr(jobs, args.name)(spark, args.input).show(args.rows, truncate=False)
     elif args.step == "load":
-        load_raw(
-            spark, inputs.station_lines(), inputs.inventory_lines(), inputs.country_lines(),
-            inputs.observations(), f"{out}/raw",
-        ).show()
+        if args.files:
+            counts = load_files(spark, args.files, inputs.targets(), f"{out}/raw")
+        else:
+            counts = load_raw(
+                spark, inputs.station_lines(), inputs.inventory_lines(), inputs.country_lines(),
+                inputs.observations(), f"{out}/raw",
+            )
+        counts.show()
     elif args.step == "build":
+        if args.loaded:
+            names = ("raw_observations", "raw_stations", "raw_inventory")
+            raw = [read_raw(spark, f"{out}/raw", name) for name in names]
+        else:
+            raw = [inputs.observations(), inputs.raw_stations(), inputs.raw_inventory()]
         result = build_daily_weather(
-            spark, inputs.observations(), inputs.raw_stations(), inputs.raw_inventory(),
-            inputs.targets(), inputs.elements(), f"{out}/marts", window,
+            spark, *raw, inputs.targets(), inputs.elements(), f"{out}/marts", window,
             fail_on_checks=args.fail_on_checks,
         )
         print(f"staged {result.staged_rows} (passed {result.passed_rows}, quarantined "
@@ -90,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, mart, pairs, inputs.elements(), _narratives_path(spark, inputs, out),
             f"{out}/generation", settings,
         )
-        print(f"passes {len(report.passes)}; sent {report.sent}; inserted {report.inserted}")
+        print(f"passes {len(report.passes)}; sent {report.sent}; received {report.received}; inserted {report.inserted}")
     elif args.step == "verify":
         mart = spark.read.parquet(f"{out}/marts/mart_daily_weather")
         path = f"{out}/narratives"
@@ -102,6 +115,9 @@ def main(argv: list[str] | None = None) -> int:
             inputs.observations(), inputs.targets(), inputs.elements(), out,
             _narratives_path(spark, inputs, out), window,
         ).show(1000, truncate=False)
+        failed = spark.read.parquet(f"{out}/marts/check_results").where("status <> 'pass'")
+        failed.show(truncate=False)
+        return 1 if failed.count() else 0
     return 0
 
 

@@ -100,16 +100,15 @@ class GenerationSettings:
     failure after ``max_stalled_passes`` passes in a row that insert nothing;
     ``max_passes`` optionally stops it earlier.
     ``row_budget`` optionally caps how many pending rows one run sends, for
-    daily request quotas. With a model, one pass sends at most
-    ``max_concurrency * calls_per_task`` prompts, so a task makes at most
-    ``calls_per_task`` calls: a lost task repeats few calls, and every pass's
-    replies are merged before the next pass starts.
+    daily request quotas. A model gets its prompts in waves of at most
+    ``max_concurrency * calls_per_task``, so a lost task repeats few calls, and
+    every wave's replies are stored before the next wave starts.
     """
 
     model_name: str = "template"
     batch_size: int = 25
-    pause_seconds: float = 0.0
-    retry_wait_seconds: float = 0.0
+    pause_seconds: float = 5.0
+    retry_wait_seconds: float = 30.0
     max_retries: int = 2
     max_concurrency: int = 4
     calls_per_task: int = 20

@@ -8,6 +8,7 @@ Row checks over one table share a single aggregation pass.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+log = logging.getLogger(__name__)
+
+
 class DataQualityError(RuntimeError):
     """At least one declared check failed."""
 
@@ -151,9 +155,12 @@ def check_suite(
     return staged.sparkSession.createDataFrame(rows, SUITE_SCHEMA)
 
 
-def raise_on_failures(suite: DataFrame) -> None:
-    """Signal failure to the caller when any check in ``suite`` failed."""
+def report_failures(suite: DataFrame, fail: bool = False) -> None:
+    """Log a warning that names the failed checks in ``suite``; with ``fail``,
+    raise ``DataQualityError`` instead."""
     failed = [r for r in suite.collect() if r.status != "pass"]
     if failed:
-        listed = ", ".join(f"{r.check_name}={r.failures}" for r in failed)
-        raise DataQualityError(f"data checks failed: {listed}")
+        message = "data checks failed: " + ", ".join(f"{r.check_name}={r.failures}" for r in failed)
+        if fail:
+            raise DataQualityError(message)
+        log.warning(message)

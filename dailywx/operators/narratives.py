@@ -214,8 +214,8 @@ def build_prompts(records: DataFrame, legend: str) -> DataFrame:
 
 
 def element_units(elements: DataFrame) -> dict[str, str]:
-    """Configured element -> unit; the configuration is a handful of rows."""
-    return {r.element: r.unit for r in elements.select("element", "unit").collect()}
+    """Mart column of each configured element -> unit; the configuration is a handful of rows."""
+    return {r.element.lower(): r.unit for r in elements.select("element", "unit").collect() if r.element}
 
 
 def render_narratives(
@@ -232,7 +232,7 @@ def render_narratives(
     metrics = [m for m in metric_names(pending) if not m.endswith(TRACE_SUFFIX)]
     fragments = []
     for m in metrics:
-        unit = units.get(m.upper(), units.get(m, ""))
+        unit = units.get(m, "")
         value, trace = F.col(m), F.col(m + TRACE_SUFFIX) if m + TRACE_SUFFIX in pending.columns else F.lit(None)
         trace_note = F.when(trace, F.lit(" (a trace amount)")).otherwise(F.lit(""))
         text = F.when(
@@ -460,9 +460,9 @@ def narrative_fact_check(
     metrics = [m for m in metric_names(mart) if not m.endswith(TRACE_SUFFIX)]
     values = F.array(
         *[
-            F.struct(F.lit(units[m.upper()].lower()).alias("unit"), F.col(m).alias("v"))
+            F.struct(F.lit(units[m].lower()).alias("unit"), F.col(m).alias("v"))
             for m in metrics
-            if m.upper() in units
+            if m in units
         ]
     )
     rows = narratives.select(*KEY, "narrative").join(mart.select(*KEY, values.alias("values")), KEY)

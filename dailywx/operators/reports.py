@@ -19,6 +19,10 @@ from dailywx.functions import exact_mean, exact_sum, month_start
 
 
 
+def most_flagged_first(summary: DataFrame) -> DataFrame:
+    return summary.orderBy(F.desc("flagged_rows"), "station_id", "element", "observation_month", "qflag")
+
+
 def quality_summary(staged: DataFrame) -> DataFrame:
     """Quarantined rows counted by station, element, month and flag.
 
@@ -27,13 +31,10 @@ def quality_summary(staged: DataFrame) -> DataFrame:
     ``passed_qa`` is false (a non-NULL flag); filtering on that column lets a
     staged table partitioned by it skip the passed side entirely.
     """
-    return (
+    return most_flagged_first(
         staged.where(~F.col("passed_qa"))
         .groupBy("station_id", "element", month_start("obs_date").alias("observation_month"), "qflag")
         .agg(F.count(F.lit(1)).alias("flagged_rows"))
-        .orderBy(
-            F.col("flagged_rows").desc(), "station_id", "element", "observation_month", "qflag"
-        )
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailywx.config import DEFAULT_WINDOW, Window
-from dailywx.operators.checks import check_suite, raise_on_failures
+from dailywx.operators.checks import check_suite, report_failures
 from dailywx.operators.daily import build_daily_mart
 from dailywx.operators.reports import quality_summary
 from dailywx.operators.staging import STAGED_COLUMNS, stage_inventory, stage_observations, stage_stations
@@ -111,8 +111,8 @@ def build_daily_weather(
 
     Refuses to run when a seed repeats its key. Writes the staged table once
     and reuses it for both marts, replaces earlier marts, runs all declared
-    checks and records them in ``check_results``. With ``fail_on_checks``
-    a failed check raises ``DataQualityError`` after everything is written.
+    checks, records them in ``check_results`` and logs those that fail. With
+    ``fail_on_checks`` a failed check raises ``DataQualityError`` after everything is written.
     """
     require_unique_seeds(targets, elements)
     out = BuildOutputs(folder, 0, 0, 0, 0, 0, [])
@@ -130,6 +130,5 @@ def build_daily_weather(
     suite = check_suite(staged, stage_stations(raw_stations), stage_inventory(raw_inventory), mart)
     suite.write.mode("overwrite").parquet(out.checks_path)
     out.checks = suite.collect()
-    if fail_on_checks:
-        raise_on_failures(suite)
+    report_failures(suite, fail_on_checks)
     return out

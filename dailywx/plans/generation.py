@@ -26,22 +26,29 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailywx.config import GenerationSettings
 from dailywx.functions import iso_date
 from dailywx.operators import narratives as N
-from dailywx.sources.sinks import NARRATIVES_SCHEMA, append_rows, ensure_table
+from dailywx.sources.sinks import append_rows, ensure_table
+from dailywx.sources.tables import NARRATIVES_SCHEMA
 
 TextModel = Callable[[str], str]
 
+#: Batches that one task puts in order when waves are numbered.
+BATCHES_PER_GROUP = 100_000
+
+log = logging.getLogger(__name__)
+
 REPLY_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
@@ -122,6 +129,45 @@ def call_model(prompts: DataFrame, model: TextModel, settings: GenerationSetting
     return prompts.select("batch_id", "prompt").repartition(n).mapInPandas(run, REPLY_SCHEMA)
 
 
+def wave_size(settings: GenerationSettings) -> int:
+    """The most prompts that one wave sends."""
+    return max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
+
+
+def store_waves(rows: DataFrame, size: int, path: str) -> list[tuple[int, DataFrame]]:
+    """Store ``rows`` in waves of at most ``size`` batches; each wave's number and rows.
+
+    The table is sorted by wave, so reading one wave skips the files and row
+    groups of the others. ``rows`` must be cheap to read twice.
+    """
+    spark = rows.sparkSession
+    ids = rows.select("batch_id").distinct()
+    groups = 1 + ids.count() // BATCHES_PER_GROUP
+    place = F.row_number().over(Window.partitionBy("wave_group").orderBy("batch_id")) - 1
+    waves = ids.withColumn("wave_group", F.pmod("batch_id", F.lit(groups))).select(
+        "batch_id", (F.col("wave_group") + groups * F.floor(place / size)).cast("bigint").alias("wave")
+    )
+    rows.join(waves, "batch_id").repartitionByRange("wave").sortWithinPartitions("wave").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    numbers = sorted(r.wave for r in stored.select("wave").distinct().collect())
+    return [(number, stored.where(F.col("wave") == number).drop("wave")) for number in numbers]
+
+
+def call_in_waves(prompts: DataFrame, model: TextModel, settings: GenerationSettings, folder: str) -> DataFrame:
+    """Send every prompt (``batch_id``, ``prompt``), wave by wave; the stored replies.
+
+    Prompts and replies are kept under ``folder``. A lost task repeats its own
+    calls of the current wave only.
+    """
+    spark = prompts.sparkSession
+    prompts.select("batch_id", "prompt").write.mode("overwrite").parquet(f"{folder}/prompts")
+    replies = f"{folder}/replies"
+    spark.createDataFrame([], REPLY_SCHEMA).write.mode("overwrite").parquet(replies)
+    for _, wave in store_waves(spark.read.parquet(f"{folder}/prompts"), wave_size(settings), f"{folder}/waves"):
+        call_model(wave, model, settings).write.mode("append").parquet(replies)
+    return spark.read.schema(REPLY_SCHEMA).parquet(replies)
+
+
 def _batch_id() -> F.Column:
     return F.xxhash64("station_id", "batch_seq")
 
@@ -174,10 +220,10 @@ def run_generation(
     ``narratives_path`` is created when absent and only ever appended to.
 
     Each pass writes its pending rows once. With a model it then sends them
-    in waves of at most ``max_concurrency * calls_per_task`` prompts (chosen
-    by a hash of the batch key), storing, parsing and merging each wave's
-    replies before the next, so a lost task repeats at most
-    ``calls_per_task`` calls and a stopped run keeps every finished wave.
+    in waves of at most ``max_concurrency * calls_per_task`` prompts, storing,
+    parsing and merging each wave's replies before the next, so a lost task
+    repeats few calls and a stopped run keeps every finished wave. The totals
+    of all passes are logged and returned.
     """
     ensure_table(spark, narratives_path, NARRATIVES_SCHEMA)
     expected = N.expected_element_sets(station_elements)
@@ -185,7 +231,6 @@ def run_generation(
     legend = N.legend_text(elements) if model is not None else ""
     report = GenerationReport(narratives_path, work_dir)
     stalls, budget = 0, settings.row_budget
-    wave_size = max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
 
     for number in itertools.count(1):
         if settings.max_passes is not None and number > settings.max_passes:
@@ -229,12 +274,8 @@ def run_generation(
             )
             steps = [(pass_dir, sent, replies, items)]
         else:
-            n_batches = work.select("batch_id").distinct().count()
-            n_waves = max(1, -(-n_batches // wave_size))
-            steps = []
-            for wave in range(n_waves):
-                rows = work.where(F.pmod(F.col("batch_id"), F.lit(n_waves)) == F.lit(wave)) if n_waves > 1 else work
-                steps.append((f"{pass_dir}/wave={wave}", rows, None, None))
+            waves = store_waves(work, wave_size(settings), f"{pass_dir}/waves")
+            steps = [(f"{pass_dir}/wave={number}", rows, None, None) for number, rows in waves]
 
         for step_dir, rows, replies, items in steps:
             if model is not None:
@@ -265,4 +306,5 @@ def run_generation(
                 )
         else:
             stalls = 0
+    log.info("narratives: sent %d, received %d, inserted %d", report.sent, report.received, report.inserted)
     return report

@@ -2,9 +2,10 @@
 
 Every function here takes ``(spark, data_dir)``: ``data_dir`` holds one
 ``<table>.parquet`` per input table. Each returns a DataFrame; jobs that
-must write (the mart build, raw load, generation, export) write under a new
-folder inside the session's shared checkpoint folder and return a read of
-what they wrote.
+must write (staging, the marts, raw load, generation, export) return a read of
+what they wrote. They write to a new folder inside the session's shared
+checkpoint folder; staging and the marts take an ``output`` folder instead,
+whose tables each run replaces.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailywx.config import GenerationSettings
+from dailywx.config import DEFAULT_WINDOW, GenerationSettings, Window
 from dailywx.operators import approx, checks, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather, read_staged, write_staged
-from dailywx.plans.generation import call_model, run_generation
+from dailywx.plans.generation import call_in_waves, run_generation
 from dailywx.plans.judging import judge_narratives
 from dailywx.plans.load import load_raw
 from dailywx.plans.merge import merge_logged_run
@@ -23,16 +24,20 @@ from dailywx.plans.refresh import refresh_all
 from dailywx.plans.upsert import DailyUpserter
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources.seeds import seed_key_check as seed_key_rows
-from dailywx.sources.sinks import export_csv, read_csv_export
+from dailywx.sources.sinks import export_csv, read_csv_export, replace_table
 from dailywx.sources.tables import Inputs
 from dailywx.workspace import run_dir
 
 # Staging -------------------------------------------------------------------
 
 
-def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, cleaned observation rows in the default window."""
-    return Warehouse(spark, data_dir).staged
+def stage_observations(
+    spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW, output: str | None = None
+) -> DataFrame:
+    """Typed, cleaned observation rows in the window, stored for both marts."""
+    path = f"{output or run_dir(spark, 'stage_observations')}/stg_observations"
+    write_staged(Warehouse(spark, data_dir, window).staged, path)
+    return read_staged(spark, path)
 
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +109,11 @@ def daily_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_pivot(w.converted, w.parts.elements)
 
 
-def daily_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write both marts and run the checks; return the daily mart."""
+def daily_weather_build(
+    spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW, output: str | None = None
+) -> DataFrame:
+    """Build and write both marts and run the checks, logging those that fail;
+    return the daily mart."""
     inputs = Inputs(spark, data_dir)
     out = build_daily_weather(
         spark,
@@ -114,7 +122,8 @@ def daily_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.raw_inventory(),
         inputs.targets(),
         inputs.elements(),
-        run_dir(spark, "daily_weather_build"),
+        output or run_dir(spark, "daily_weather_build"),
+        window,
     )
     return spark.read.parquet(out.mart_path)
 
@@ -162,20 +171,30 @@ def check_accepted_range(spark: SparkSession, data_dir: str, lo: float = -60.0,
 def check_tmax_gte_tmin(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Warehouse(spark, data_dir).mart
     if not {"tmax", "tmin"} <= set(mart.columns):
-        return mart.select("station_id", "obs_date").where(F.lit(False))
+        absent = [F.lit(None).cast("double").alias(c) for c in ("tmax", "tmin")]
+        return mart.select("station_id", "obs_date", *absent).where(F.lit(False))
     return checks.check_column_order(mart, "tmax", "tmin").select("station_id", "obs_date", "tmax", "tmin")
 
 
-def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """All checks and their status. Failed ones are logged; with ``fail`` they
+    raise ``DataQualityError`` after every check has run."""
     w = Warehouse(spark, data_dir)
-    return checks.check_suite(w.staged, w.stations, w.inventory, w.mart)
+    suite = checks.check_suite(w.staged, w.stations, w.inventory, w.mart)
+    checks.report_failures(suite, fail)
+    return suite
 
 
 # Reports -------------------------------------------------------------------------
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quality_summary(Warehouse(spark, data_dir).staged)
+def quality_summary(
+    spark: SparkSession, data_dir: str, window: Window = DEFAULT_WINDOW, output: str | None = None
+) -> DataFrame:
+    """Write the audit of quarantined readings; return it in its order."""
+    path = f"{output or run_dir(spark, 'quality_summary')}/mart_quality_summary"
+    replace_table(reports.quality_summary(Warehouse(spark, data_dir, window).staged), path)
+    return reports.most_flagged_first(spark.read.parquet(path))
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +404,7 @@ def generation_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path runs: prompts, paced calls, stored replies, parsing, validation and
     the merge. Returns the final narratives table.
     """
-    settings = GenerationSettings(model_name="offline-template", max_concurrency=8)
+    settings = GenerationSettings(model_name="offline-template", max_concurrency=8, pause_seconds=0)
     path, _ = _generate(
         spark, data_dir, "generation_with_user_model", narratives.template_text_model, settings
     )
@@ -396,15 +415,11 @@ def generate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every pending batch's prompt to a text model; the stored replies.
 
     Runs with the offline ``template_text_model``; a caller passes their
-    own model to ``dailywx.plans.generation.call_model``.
+    own model to ``dailywx.plans.generation.call_in_waves``.
     """
     prompts = build_prompts(spark, data_dir).withColumn("batch_id", F.xxhash64("station_id", "batch_seq"))
-    folder = run_dir(spark, "generate_batches")
-    settings = GenerationSettings(model_name="offline-template", max_concurrency=8)
-    call_model(prompts, narratives.template_text_model, settings).write.mode("overwrite").parquet(
-        f"{folder}/replies"
-    )
-    return spark.read.parquet(f"{folder}/replies")
+    settings = GenerationSettings(model_name="offline-template", max_concurrency=8, pause_seconds=0)
+    return call_in_waves(prompts, narratives.template_text_model, settings, run_dir(spark, "generate_batches"))
 
 
 def narratives_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,6 +487,17 @@ def refresh_in_batches(spark: SparkSession, data_dir: str, batches) -> DataFrame
     return upserter.mart()
 
 
+def mart_incremental_refresh(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+    """Backfill a stored mart from the observations in several upserts.
+
+    Each step takes the raw rows of a share of all stations and dates, so a
+    stopped backfill repeats one step at most and no step handles every row.
+    """
+    rows = Inputs(spark, data_dir).observations()
+    share = F.pmod(F.xxhash64("station_id", "observation_date"), F.lit(steps))
+    return refresh_in_batches(spark, data_dir, [rows.where(share == step) for step in range(steps)])
+
+
 # Further reports ---------------------------------------------------------------------
 
 
@@ -490,7 +516,7 @@ def narrative_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     w, done = _narrative_inputs(spark, data_dir)
     return judge_narratives(
         spark, done, w.mart, w.station_elements, w.elements, f"{run_dir(spark, 'narrative_judge')}/judge",
-        GenerationSettings(model_name="offline-judge", max_concurrency=8),
+        GenerationSettings(model_name="offline-judge", max_concurrency=8, pause_seconds=0),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dailywx.config import GenerationSettings
 from dailywx.functions import iso_date
 from dailywx.operators import narratives as N
-from dailywx.plans.generation import TextModel, call_model
+from dailywx.plans.generation import TextModel, call_in_waves
 
 
 def judge_narratives(
@@ -25,7 +25,7 @@ def judge_narratives(
     station_elements: DataFrame,
     elements: DataFrame,
     work_dir: str,
-    settings: GenerationSettings = GenerationSettings(model_name="offline-judge"),
+    settings: GenerationSettings = GenerationSettings(model_name="offline-judge", pause_seconds=0),
     judge: TextModel = N.offline_judge,
 ) -> DataFrame:
     """(station_id, obs_date, faithful, reason, judge_model) per judged narrative."""
@@ -37,8 +37,7 @@ def judge_narratives(
     prompts = N.build_judge_prompts(sent, N.legend_text(elements)).withColumn(
         "batch_id", F.xxhash64("station_id", "batch_seq")
     )
-    call_model(prompts, judge, settings).write.mode("overwrite").parquet(f"{work_dir}/replies")
-    replies = spark.read.parquet(f"{work_dir}/replies")
+    replies = call_in_waves(prompts, judge, settings, work_dir)
 
     keys = sent.select("batch_id", "station_id", iso_date("obs_date").alias("obs_text"), "obs_date")
     parsed = N.parse_verdicts(replies).withColumnRenamed("obs_date", "obs_text")

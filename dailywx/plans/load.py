@@ -7,7 +7,9 @@ from pyspark.sql import types as T
 
 from dailywx.config import OBSERVATION_COLUMNS
 from dailywx.sources import fixed_width
+from dailywx.sources.observations import read_observation_csv, station_file_paths
 from dailywx.sources.sinks import replace_table
+from dailywx.sources.tables import table_exists
 
 RAW_TABLES = ("raw_stations", "raw_inventory", "raw_countries", "raw_observations")
 
@@ -42,5 +44,20 @@ def load_raw(
     return spark.createDataFrame(counts, ROW_COUNTS_SCHEMA)
 
 
+def load_files(spark: SparkSession, source: str, targets: DataFrame, folder: str) -> DataFrame:
+    """``load_raw`` from the delivered files in the folder ``source``.
+
+    That holds ``stations.txt``, ``inventory.txt`` and ``countries.txt`` in fixed
+    width, and ``observations/<station_id>.csv.gz``. Only the files of the target
+    stations are read; a target without a file has not reported and is left out.
+    """
+    ids = [r.station_id for r in targets.select("station_id").dropna().distinct().collect()]
+    paths = [p for p in station_file_paths(f"{source}/observations", ids) if table_exists(spark, p)]
+    if not paths:
+        raise FileNotFoundError(f"no observation file of a target station in {source}/observations")
+    lines = [spark.read.text(f"{source}/{name}.txt") for name in ("stations", "inventory", "countries")]
+    return load_raw(spark, *lines, read_observation_csv(spark, paths), folder, line_col="value")
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")

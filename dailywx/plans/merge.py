@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dailywx.operators import narratives as N
-from dailywx.sources.sinks import NARRATIVES_SCHEMA, append_rows, ensure_table
+from dailywx.sources.sinks import append_rows, ensure_table
+from dailywx.sources.tables import NARRATIVES_SCHEMA
 
 
 def merge_logged_run(

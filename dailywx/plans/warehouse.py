@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailywx.config import DEFAULT_WINDOW, Window
 from dailywx.operators import daily, staging
+from dailywx.sources.seeds import require_unique_seeds
 from dailywx.sources.tables import Inputs
 
 
@@ -58,6 +59,7 @@ class Warehouse:
 
     @cached_property
     def parts(self) -> daily.MartParts:
+        require_unique_seeds(self.targets, self.elements)
         return daily.build_daily_mart(
             self.staged,
             self.inputs.raw_inventory(),

@@ -50,7 +50,7 @@ def seed_key_check(targets: DataFrame, elements: DataFrame) -> DataFrame:
 
 def require_unique_seeds(targets: DataFrame, elements: DataFrame) -> None:
     """Raise ``SeedKeyError`` naming the repeated keys, if any."""
-    bad = seed_key_check(targets, elements).limit(20).collect()
+    bad = seed_key_check(targets, elements).collect()
     if bad:
         listed = ", ".join(f"{r.seed}:{r.key_value!r} x{r.n}" for r in bad)
         raise SeedKeyError(f"seed tables repeat keys: {listed}")

@@ -10,16 +10,6 @@ from pyspark.sql import types as T
 
 from dailywx.sources.tables import table_exists
 
-NARRATIVES_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType(), False),
-        T.StructField("obs_date", T.DateType(), False),
-        T.StructField("narrative", T.StringType(), False),
-        T.StructField("model_name", T.StringType(), True),
-        T.StructField("generated_at", T.TimestampNTZType(), True),
-    ]
-)
-
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Fully replace the Parquet table at ``path`` and return its row count.
@@ -104,6 +94,7 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> D
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\0")  # an empty field is NULL, a quoted empty one is an empty text
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -11,11 +11,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dailywx.config import OBSERVATION_COLUMNS
 from dailywx.sources import fixed_width
 
+NARRATIVES_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType(), False),
+        T.StructField("obs_date", T.DateType(), False),
+        T.StructField("narrative", T.StringType(), False),
+        T.StructField("model_name", T.StringType(), True),
+        T.StructField("generated_at", T.TimestampNTZType(), True),
+    ]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -84,9 +95,10 @@ class Inputs:
 
     # Narrative state and logs -------------------------------------------------
     def narratives(self) -> DataFrame:
-        return self.read("narratives").select(
-            "station_id", "obs_date", "narrative", "model_name", "generated_at"
-        )
+        """The narratives written so far; none before the first run."""
+        if not self.has("narratives"):
+            return self.spark.createDataFrame([], NARRATIVES_SCHEMA)
+        return self.read("narratives").select(*NARRATIVES_SCHEMA.fieldNames())
 
     def prompt_batches(self) -> DataFrame:
         return self.read("prompt_batches").select("batch_id", "station_id", "obs_date", "position")

@@ -30,7 +30,8 @@ from dailywx.operators.staging import stage_observations, typed_observations
 from dailywx.plans.build import STAGED_SCHEMA, read_staged
 from dailywx.plans.upsert import DailyUpserter
 from dailywx.sources.observations import RAW_OBSERVATION_SCHEMA
-from dailywx.sources.sinks import NARRATIVES_SCHEMA, append_rows, ensure_table
+from dailywx.sources.sinks import append_rows, ensure_table
+from dailywx.sources.tables import NARRATIVES_SCHEMA
 from dailywx.sources.tables import table_exists
 
 

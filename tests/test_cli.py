@@ -1,10 +1,18 @@
-"""The command line runs build, narrate and verify over an input folder."""
+"""The command line and the jobs over whole input folders."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from dailywx.__main__ import main
+from dailywx.config import Window
+from dailywx.operators.checks import DataQualityError
+from dailywx.plans import jobs
+from dailywx.sources.sinks import export_csv, read_csv_export
+from dailywx.sources.tables import Inputs
 
 
 def test_build_narrate_verify(spark, small_dir, capsys):
@@ -27,3 +35,51 @@ def test_build_narrate_verify(spark, small_dir, capsys):
 
     assert main(["verify", "--input", small_dir, "--output", out]) == 0
     assert "MISMATCH" in capsys.readouterr().out or narratives.count() == len(mart_keys)
+
+
+def test_delivered_files_become_the_same_mart(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    files, out = tempfile.mkdtemp(prefix="dailywx-files-"), tempfile.mkdtemp(prefix="dailywx-cli-")
+    for name, lines in (
+        ("stations", inputs.station_lines()), ("inventory", inputs.inventory_lines()), ("countries", inputs.country_lines())
+    ):
+        with open(f"{files}/{name}.txt", "w", encoding="utf-8") as f:
+            f.writelines(f"{row.line}\n" for row in lines.collect())
+    os.mkdir(f"{files}/observations")
+    for station_id, rows in inputs.observations().toPandas().groupby("station_id"):
+        rows.to_csv(f"{files}/observations/{station_id}.csv.gz", header=False, index=False)
+
+    assert main(["load", "--input", small_dir, "--output", out, "--files", files]) == 0
+    targets = {r.station_id for r in inputs.targets().collect()}
+    loaded = {r.station_id for r in spark.read.parquet(f"{out}/raw/raw_observations").select("station_id").collect()}
+    assert loaded and loaded <= targets
+    assert main(["build", "--input", small_dir, "--output", out, "--loaded"]) == 1
+    built, expected = spark.read.parquet(f"{out}/marts/mart_daily_weather"), jobs.daily_weather(spark, small_dir)
+    assert built.columns == expected.columns
+    assert built.exceptAll(expected).count() == expected.exceptAll(built).count() == 0
+
+
+def test_jobs_without_narratives_and_with_own_window(spark, small_dir):
+    """A first run has no narratives table; outputs at a given path are replaced."""
+    data, out = tempfile.mkdtemp(prefix="dailywx-first-"), tempfile.mkdtemp(prefix="dailywx-out-")
+    for name in ("observations", "station_lines", "inventory_lines", "target_stations", "element_config"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    mart = jobs.daily_weather_build(spark, data, output=out)
+    n = mart.count()
+    assert jobs.pending_rows(spark, data).count() == n
+    assert jobs.narrative_generation_run(spark, data).count() == n
+
+    january = Window("2023-01-01", "2023-01-31")
+    mart = jobs.daily_weather_build(spark, data, january, out)
+    assert 0 < mart.count() < n
+    assert mart.where("obs_date not between '2023-01-01' and '2023-01-31'").count() == 0
+    assert spark.read.parquet(f"{out}/mart_daily_weather").count() == mart.count()
+    with pytest.raises(DataQualityError):
+        jobs.check_suite(spark, data, fail=True)
+
+
+def test_exported_empty_text_is_not_null(spark):
+    rows = [("a", ""), ("b", None), ("c", 'say "no",\nthen')]
+    path = tempfile.mkdtemp(prefix="dailywx-csv-")
+    export_csv(spark.createDataFrame(rows, "id string, text string"), path)
+    assert sorted(map(tuple, read_csv_export(spark, path, ["id", "text"]).collect())) == rows

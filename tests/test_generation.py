@@ -77,7 +77,7 @@ def _run(spark, setup, model, folder, **settings):
         elements,
         f"{folder}/narratives",
         f"{folder}/work",
-        GenerationSettings(max_concurrency=2, **settings),
+        GenerationSettings(**{"max_concurrency": 2, "pause_seconds": 0, "retry_wait_seconds": 0} | settings),
         model,
     )
 
@@ -234,4 +234,4 @@ def test_large_runs_go_in_bounded_waves(spark, setup):
     assert len(waves) == 8  # 45 batches of 2 rows, at most 2 x 3 prompts per wave
     for w in waves:
         prompts = spark.read.parquet(f"{folder}/work/pass=1/{w}/replies").count()
-        assert prompts <= 2 * 3 * 2
+        assert prompts <= 2 * 3

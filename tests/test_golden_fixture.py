@@ -170,7 +170,7 @@ def test_check_suite_catches_the_planted_faults(world):
     assert status["mart_tmax_gte_tmin"] == (1, "fail")
     assert all(s == "pass" for name, (_, s) in status.items() if name not in ("mart_tmax_range", "mart_tmax_gte_tmin"))
     with pytest.raises(checks.DataQualityError):
-        checks.raise_on_failures(suite)
+        checks.report_failures(suite, fail=True)
     out_of_range = checks.check_accepted_range(world["parts"].mart, "tmax", -60, 50).collect()
     assert [(r.station_id, r.obs_date) for r in out_of_range] == [(B, D(2023, 1, 1))]
 

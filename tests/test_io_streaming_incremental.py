@@ -143,7 +143,7 @@ def test_stream_narratives_once_per_new_station_day(spark, small_dir):
     from dailywx.operators import narratives as N
     from dailywx.operators.daily import station_elements
     from dailywx.operators.staging import stage_inventory
-    from dailywx.sources.sinks import NARRATIVES_SCHEMA
+    from dailywx.sources.tables import NARRATIVES_SCHEMA
 
     inputs = Inputs(spark, small_dir)
     raw = inputs.observations()
@@ -281,7 +281,8 @@ def test_windows_are_partitioned_by_station(spark, small_dir):
 def test_insert_new_keys_appends_only_missing_keys(spark):
     import datetime as dt
 
-    from dailywx.sources.sinks import NARRATIVES_SCHEMA, insert_new_keys
+    from dailywx.sources.sinks import insert_new_keys
+    from dailywx.sources.tables import NARRATIVES_SCHEMA
 
     path = f"{tempfile.mkdtemp(prefix='dailywx-sink-')}/narratives"
     first = spark.createDataFrame(

@@ -165,7 +165,7 @@ def test_template_laws_hold_for_any_row(spark, rows, sets):
                 assert f"{m} unavailable" in text
             else:
                 shown = f"{rec[m]:.1f}"
-                assert f"{m} {shown} {units[m.upper()]}" in text
+                assert f"{m} {shown} {units[m]}" in text
                 rest = rest.replace(shown, "", 1)
             if rec[m + "_is_trace"] is True:
                 assert f"{m}" in text and "trace" in text

@@ -148,7 +148,7 @@ def test_template_follows_the_narrative_laws(pending):
                 assert f"{m} unavailable" in text
             else:
                 value = f"{rec[m]:.1f}"
-                assert f"{value} {units[m.upper()]}" in text
+                assert f"{value} {units[m]}" in text
                 allowed.append(value)
             if rec.get(m + "_is_trace") is True:
                 assert "trace" in text
