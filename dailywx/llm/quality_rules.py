@@ -42,8 +42,6 @@ SYMBOLS = "#*$%&|<>"
 #: Distance beyond which a document is an outlier; four normal statistics lie
 #: beyond it about once in 200,000 documents.
 MAX_DISTANCE = 5.5
-#: Share of a group's documents that the estimate calls ordinary.
-ORDINARY_SHARE = 0.75
 #: Groups with fewer documents give no usable estimate; theirs are kept.
 MIN_GROUP = 30
 
@@ -135,11 +133,14 @@ def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
 def _smallest_covariance(counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centre and inverse covariance of the ordinary documents among grid cells.
 
-    From robust starts, keeps the nearest cells that hold the ordinary share,
-    estimates anew from them, and repeats until nothing changes; the start with
-    the smallest determinant wins.
+    Ordinary is the smallest majority that can still give a covariance, so that
+    outliers stay out of the estimate even if they are many and alike. From robust
+    starts, keeps the nearest documents of that number, estimates anew from them,
+    and repeats until nothing changes; the start with the smallest determinant
+    wins. The farthest cell kept counts with the share of it that is needed.
     """
     size = len(GRID)
+    ordinary = min((counts.sum() + size + 1) / 2, counts.sum())
     floor = np.diag([g[3] ** 2 for g in GRID])
     means = sums / counts[:, None]
     middle = np.array([_weighted_median(means[:, k], counts) for k in range(size)])
@@ -148,18 +149,17 @@ def _smallest_covariance(counts: np.ndarray, sums: np.ndarray, products: np.ndar
     overall = products.sum(0) / counts.sum() - np.outer(mean, mean)
     best = None
     for centre, covariance in ((middle, np.diag(spread**2)), (middle, overall), (mean, overall)):
-        chosen = None
+        share = None
         for _ in range(50):
             away = means - centre
             distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance + floor), away)
             order = np.argsort(distance, kind="stable")
-            last = int(np.searchsorted(np.cumsum(counts[order]), ORDINARY_SHARE * counts.sum())) + 1
-            now = np.sort(order[:last])
-            if chosen is not None and np.array_equal(now, chosen):
+            before, share = share, np.empty(len(counts))
+            share[order] = np.clip(1 - (np.cumsum(counts[order]) - ordinary) / counts[order], 0, 1)
+            if before is not None and np.array_equal(share, before):
                 break
-            chosen, n = now, counts[now].sum()
-            centre = sums[now].sum(0) / n
-            covariance = products[now].sum(0) / n - np.outer(centre, centre)
+            centre = share @ sums / ordinary
+            covariance = np.tensordot(share, products, 1) / ordinary - np.outer(centre, centre)
         size_now = np.linalg.slogdet(covariance + floor)[1]
         if best is None or size_now < best[0]:
             best = size_now, centre, covariance, distance
