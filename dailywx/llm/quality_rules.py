@@ -4,7 +4,9 @@ Every document gets five counts of its words, symbols and repetitions. Two
 fixed limits reject short and repetitive documents. The rest is judged within
 its language and source: a minimum-covariance-determinant estimate gives the
 centre and spread of the group's ordinary documents, and a document far from
-it by Mahalanobis distance is rejected.
+it by Mahalanobis distance is rejected. Groups too small for an estimate of
+their own are judged by that of their language or, if that is small too, of all
+documents.
 
 The estimate covers all documents of a group, however large: documents are
 first summed into the cells of a fixed grid over the statistics (count, sums
@@ -15,7 +17,7 @@ estimate is made, and no document is left out.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm.columns import free_name
+from dailywx.llm.tables import written
 from dailywx.llm.text_arrays import (
     SPACED,
     byte_sums,
@@ -42,7 +45,7 @@ SYMBOLS = "#*$%&|<>"
 #: Distance beyond which a document is an outlier; four normal statistics lie
 #: beyond it about once in 200,000 documents.
 MAX_DISTANCE = 5.5
-#: Groups with fewer documents give no usable estimate; theirs are kept.
+#: Groups with fewer documents are judged by the estimate of a wider one.
 MIN_GROUP = 30
 
 #: Grid of each transformed statistic: lowest value, cell width, cells, and the
@@ -170,48 +173,88 @@ def _smallest_covariance(counts: np.ndarray, sums: np.ndarray, products: np.ndar
     return centre, np.linalg.inv((covariance + floor) * scale)
 
 
+_POOL = ["width", "pool_lang", "pool_source"]
 _PAIRS = [(i, j) for i in range(len(GRID)) for j in range(i, len(GRID))]
 
 
 def _estimate(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values("cell")
     counts = cells["n"].to_numpy(float)
-    out = cells.iloc[:1][["lang", "source"]].copy()
-    centre, inverse = [None] * len(GRID), [None] * len(_PAIRS)
-    if counts.sum() >= MIN_GROUP:
-        sums = cells[[f"s{i}" for i in range(len(GRID))]].to_numpy(float)
-        products = np.empty((len(cells), len(GRID), len(GRID)))
-        for i, j in _PAIRS:
-            products[:, i, j] = products[:, j, i] = cells[f"p{i}{j}"]
-        middle, full = _smallest_covariance(counts, sums, products)
-        centre, inverse = list(middle), [full[i, j] * (1 if i == j else 2) for i, j in _PAIRS]
-    for name, value in zip([f"c{i}" for i in range(len(GRID))], centre, strict=True):
-        out[name] = value
-    for (i, j), value in zip(_PAIRS, inverse, strict=True):
-        out[f"v{i}{j}"] = value
+    out = cells.iloc[:1][_POOL].copy()
+    sums = cells[[f"s{i}" for i in range(len(GRID))]].to_numpy(float)
+    products = np.empty((len(cells), len(GRID), len(GRID)))
+    for i, j in _PAIRS:
+        products[:, i, j] = products[:, j, i] = cells[f"p{i}{j}"]
+    centre, inverse = _smallest_covariance(counts, sums, products)
+    for i, value in enumerate(centre):
+        out[f"c{i}"] = value
+    for i, j in _PAIRS:
+        out[f"v{i}{j}"] = inverse[i, j] * (1 if i == j else 2)
     return out
 
 
+def _pools(cells: DataFrame) -> DataFrame:
+    """``(lang, source)`` of each group and the pool of documents that judges it:
+    the group itself, its language or all, whichever first has enough."""
+    groups = cells.groupBy("lang", "source").agg(F.sum("n").alias("n"))
+    languages = groups.groupBy(F.col("lang").alias("language")).agg(F.sum("n").alias("n_language"))
+    own, wide = F.col("n") >= MIN_GROUP, F.col("n_language") >= MIN_GROUP
+    return groups.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(
+        "lang",
+        "source",
+        F.when(own, 0).when(wide, 1).otherwise(2).alias("width"),
+        F.when(own | wide, F.col("lang")).alias("pool_lang"),
+        F.when(own, F.col("source")).alias("pool_source"),
+    )
+
+
+def _same_pool(one: DataFrame, other: DataFrame) -> Column:
+    return reduce(and_, (one[name].eqNullSafe(other[name]) for name in _POOL))
+
+
 def estimate_groups(counted: DataFrame, counts: str, lang: str, source: str) -> DataFrame:
-    """Centre and inverse covariance of each language and source, over every
-    document that passes the fixed limits."""
+    """Centre and inverse covariance for each language and source, over every
+    document of its pool that passes the fixed limits."""
     stats = [f"x{i}" for i in range(len(GRID))]
     rows = counted.filter(~fails_limits(F.col(counts))).select(
-        F.col(lang).alias("lang"),
-        F.col(source).alias("source"),
+        F.col(lang).cast("string").alias("lang"),
+        F.col(source).cast("string").alias("source"),
         *(value.alias(name) for name, value in zip(stats, _statistics(F.col(counts)), strict=True)),
     )
     cell = F.lit(0)
     for name, (low, width, number, _) in zip(stats, GRID, strict=True):
         level = F.greatest(F.lit(0), F.least(F.lit(number - 1), F.floor((F.col(name) - low) / width)))
         cell = cell * number + level
-    cells = rows.groupBy("lang", "source", cell.cast("long").alias("cell")).agg(
-        F.count("*").alias("n"),
-        *(F.sum(name).alias(f"s{i}") for i, name in enumerate(stats)),
-        *(F.sum(F.col(stats[i]) * F.col(stats[j])).alias(f"p{i}{j}") for i, j in _PAIRS),
+    sums = [f"s{i}" for i in range(len(GRID))] + [f"p{i}{j}" for i, j in _PAIRS]
+    cells = written(
+        rows.groupBy("lang", "source", cell.cast("long").alias("cell")).agg(
+            F.count("*").alias("n"),
+            *(F.sum(name).alias(f"s{i}") for i, name in enumerate(stats)),
+            *(F.sum(F.col(stats[i]) * F.col(stats[j])).alias(f"p{i}{j}") for i, j in _PAIRS),
+        ),
+        "quality-cells",
+    )
+    pools = _pools(cells)
+    none = F.lit(None).cast("string")
+    wider = [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)]
+    choices = F.array(
+        *(
+            F.struct(F.lit(width).alias("width"), one.alias("pool_lang"), other.alias("pool_source"))
+            for width, (one, other) in enumerate(wider)
+        )
+    )
+    pooled = cells.select("cell", "n", *sums, F.explode(choices).alias("pool")).select("cell", "n", *sums, "pool.*")
+    wanted = pools.select(_POOL).distinct()
+    pooled = pooled.join(wanted, _same_pool(pooled, wanted), "left_semi").groupBy(*_POOL, "cell").agg(
+        *(F.sum(name).alias(name) for name in ("n", *sums))
     )
     numbers = [f"c{i} double" for i in range(len(GRID))] + [f"v{i}{j} double" for i, j in _PAIRS]
-    return cells.groupBy("lang", "source").applyInPandas(_estimate, f"lang string, source string, {', '.join(numbers)}")
+    estimates = pooled.groupBy(_POOL).applyInPandas(
+        _estimate, f"width int, pool_lang string, pool_source string, {', '.join(numbers)}"
+    )
+    return pools.join(estimates, _same_pool(pools, estimates)).select(
+        "lang", "source", *(name.split()[0] for name in numbers)
+    )
 
 
 def fails_limits(count: Column) -> Column:
@@ -225,8 +268,8 @@ def judge_quality(
     docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", verdict: str = "quality"
 ) -> DataFrame:
     """``docs`` with one struct column ``verdict``: the five counts,
-    ``base_failed``, ``distance`` (NULL where the group has too few documents)
-    and ``kept``.
+    ``base_failed``, ``distance`` (NULL where no document of the group passes the
+    fixed limits) and ``kept``.
 
     Every input row comes back once, repeated rows included. NULL texts count
     as empty and fail the limits. NULL languages and sources form groups of
