@@ -6,11 +6,11 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm.decontamination import find_contamination
-from dailywx.llm.near_duplicates import group_near_duplicates
+from dailywx.llm.near_duplicates import first_row, group_near_duplicates
 from dailywx.llm.packing import pack_documents, ranks_path
 from dailywx.llm.personal_data import mask_personal_data
 from dailywx.llm.quality_rules import judge_quality
@@ -22,11 +22,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judge_quality(docs, verdict="_quality").filter("_quality.kept").drop("_quality")
 
 
+def same_document(docs: DataFrame, doc_id: Column, text_hash: Column) -> Column:
+    """Whether a row of ``docs`` has this id, which may be NULL, and this text."""
+    return docs["doc_id"].eqNullSafe(doc_id) & (F.xxhash64(docs["text"]) == text_hash)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an
-    id cannot be told apart and go; a repeated id stays once."""
-    kept = group_near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, and all documents that
+    are in no group. Ids may be missing or repeat."""
+    groups = written(group_near_duplicates(docs).select("doc_id", "text_hash", "group_id"), "near-duplicate-groups")
+    chosen = groups.filter("group_id is not null").groupBy("group_id").agg(F.min(first_row()).alias("first"))
+    alone = groups.filter("group_id is null").select("doc_id", "text_hash").distinct()
+    # Rows equal in id and text all match their group's first one.
+    one = docs.join(chosen, same_document(docs, chosen["first.doc_id"], chosen["first.text_hash"])).dropDuplicates(["group_id"])
+    rest = docs.join(alone, same_document(docs, alone["doc_id"], alone["text_hash"]), "left_semi")
+    return one.select(docs.columns).unionByName(rest)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = find_contamination(docs, benchmark).filter("contaminated").select("doc_id", "text_hash").distinct()
     found = found.withColumnRenamed("doc_id", "found_id")
-    return docs.join(
-        found, docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left_anti"
-    )
+    return docs.join(found, same_document(docs, found["found_id"], found["text_hash"]), "left_anti")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

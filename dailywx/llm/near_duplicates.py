@@ -227,6 +227,11 @@ def _apart_pairs(keys: DataFrame, roots: DataFrame, nodes: DataFrame, percent: i
     )
 
 
+def first_row() -> Column:
+    """Orders rows by id, those without one last, then by text."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+
+
 def group_near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -234,7 +239,8 @@ def group_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     similar_percent: int = SIMILAR_PERCENT,
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
+    """``(doc_id, n_shingles, component_id, kept, text_hash, group_id)`` for every
+    row of ``docs``.
 
     Words are separated by ASCII white space and compare with A-Z in lower
     case. Rows are linked when their shingle sets reach the similarity;
@@ -243,22 +249,31 @@ def group_near_duplicates(
     shingles and are linked with nothing. Repeated rows come back as often as
     they occur, in one group. Rows with a NULL id take part: their component has
     the smallest id there is, or NULL if none has one, and they are never kept.
+
+    Where ids are missing or repeat, ``text_hash`` (``xxhash64`` of the text) tells
+    rows apart and ``group_id`` tells groups apart; it is NULL without shingles.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    source = source.withColumn("text_hash", F.xxhash64("text"))
     sketched = written(
-        source.select("doc_id", _sketches(shingle_words)("text").alias("sketch")).select("doc_id", "sketch.*"),
+        source.select("doc_id", "text_hash", _sketches(shingle_words)("text").alias("sketch")).select(
+            "doc_id", "text_hash", "sketch.*"
+        ),
         "near-duplicate-sketches",
     )
     nodes = sketched.filter("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(
-        F.min("doc_id").alias("low_id"),
+        F.min(first_row()).alias("first"),
         F.any_value("n_shingles").alias("n"),
         F.any_value("left").alias("left"),
         F.any_value("right").alias("right"),
         F.any_value("bits").alias("bits"),
     )
     keys = written(table_keys(nodes), "near-duplicate-keys")
-    wanted = keys.select("node").distinct().join(nodes.select("node", "low_id"), "node")
-    located = source.join(wanted, source["doc_id"].eqNullSafe(wanted["low_id"])).select("node", "text")
+    wanted = keys.select("node").distinct().join(nodes.select("node", "first"), "node")
+    located = source.join(
+        wanted,
+        source["doc_id"].eqNullSafe(wanted["first.doc_id"]) & (source["text_hash"] == wanted["first.text_hash"]),
+    ).select("node", "text")
     sets = written(
         located.select("node", _sets(shingle_words)("text").alias("full"))
         .filter("full.set_id = node")
@@ -275,7 +290,7 @@ def group_near_duplicates(
     roots = connected(links.unionByName(more))
 
     grouped = (
-        sketched.select("doc_id", "n_shingles", "set_id")
+        sketched.select("doc_id", "text_hash", "n_shingles", "set_id")
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
@@ -286,10 +301,12 @@ def group_near_duplicates(
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
+        "text_hash",
+        F.col("root").alias("group_id"),
     )
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on four-word shingles."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return group_near_duplicates(docs, shingle_words=4)
+    return group_near_duplicates(docs, shingle_words=4).drop("text_hash", "group_id")
