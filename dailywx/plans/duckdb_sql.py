@@ -481,3 +481,64 @@ SELECT n.model_name, count(*)::BIGINT AS narratives, count(u.station_id)::BIGINT
 FROM narratives n JOIN mart m ON m.station_id = n.station_id AND m.obs_date = n.obs_date
 LEFT JOIN unsupported u ON u.station_id = n.station_id AND u.obs_date = n.obs_date
 GROUP BY n.model_name"""
+
+# Choosing stations and the window ---------------------------------------------------
+
+REPLACEMENT_STATIONS_SQL = _with(
+    """, days AS (
+  SELECT station_id, count(DISTINCT obs_date) AS days FROM staged
+  WHERE passed_qa AND element IN (SELECT element FROM element_config) GROUP BY station_id
+), places AS (
+  SELECT DISTINCT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), own AS (
+  SELECT DISTINCT t.station_id, coalesce(d.days, 0) AS days FROM target_stations t LEFT JOIN days d USING (station_id)
+), pairs AS (
+  SELECT o.station_id, d.station_id AS replacement_id, d.days AS replacement_days,
+         min(2 * 6371 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2)
+                                         + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))))) AS distance_km
+  FROM own o JOIN places a ON a.station_id = o.station_id
+  JOIN days d ON d.days > o.days AND d.station_id NOT IN (SELECT station_id FROM target_stations)
+  JOIN places b ON b.station_id = d.station_id
+  GROUP BY ALL
+)
+SELECT o.station_id, o.days, p.replacement_id, p.distance_km, p.replacement_days
+FROM own o LEFT JOIN (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY distance_km, replacement_id) = 1
+) p USING (station_id)"""
+)
+
+WINDOW_SEARCH_SQL = _with(
+    """, reads AS (
+  SELECT DISTINCT station_id, obs_date, date_trunc('month', obs_date)::DATE AS month FROM typed
+  WHERE obs_date IS NOT NULL AND qflag IS NULL AND element IN (SELECT element FROM element_config)
+    AND station_id IN (SELECT station_id FROM target_stations)
+), spans AS (
+  SELECT a.month AS first_day, (a.month + INTERVAL 24 MONTH - INTERVAL 1 DAY)::DATE AS last_day
+  FROM (SELECT DISTINCT month FROM reads) a
+  WHERE (a.month + INTERVAL 23 MONTH)::DATE IN (SELECT month FROM reads)
+), per_station AS (
+  SELECT first_day, last_day, station_id, count(*) AS days, count(DISTINCT month) AS months
+  FROM spans JOIN reads ON obs_date BETWEEN first_day AND last_day GROUP BY ALL
+)
+SELECT first_day, last_day, sum(days)::BIGINT AS station_days, count_if(months = 24)::BIGINT AS steady_stations
+FROM per_station GROUP BY ALL"""
+)
+
+RAW_ROW_BALANCE_SQL = _with(
+    f""", fates AS (
+  SELECT t.element,
+    CASE WHEN obs_date IS NULL THEN 'bad_date'
+         WHEN obs_date NOT BETWEEN {WINDOW_START} AND {WINDOW_END} THEN 'outside_window'
+         WHEN qflag IS NOT NULL THEN 'failed_qa'
+         WHEN station_id NOT IN (SELECT station_id FROM target_stations) THEN 'other_station'
+         WHEN t.element NOT IN (SELECT element FROM element_config) THEN 'unlisted_element'
+         WHEN t.element NOT IN (SELECT element FROM station_elements) THEN 'no_column'
+         WHEN value IS NULL THEN 'no_value'
+         WHEN value < (SELECT max(value) FROM staged s WHERE s.passed_qa AND s.station_id = t.station_id
+                         AND s.obs_date = t.obs_date AND s.element = t.element) THEN 'outdone'
+         ELSE 'in_mart' END AS fate
+  FROM typed t
+)
+SELECT element, fate, count(*)::BIGINT AS row_count FROM fates GROUP BY ALL"""
+)

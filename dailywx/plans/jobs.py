@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.config import DEFAULT_WINDOW, GenerationSettings, Window
-from dailywx.operators import approx, checks, daily, narratives, reports, staging
+from dailywx.operators import approx, balance, checks, coverage, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather, read_staged, write_staged
 from dailywx.plans.generation import call_in_waves, run_generation
 from dailywx.plans.judging import judge_narratives
 from dailywx.plans.load import load_raw
 from dailywx.plans.merge import merge_logged_run
+from dailywx.plans.reconcile import reconcile_narratives
 from dailywx.plans.refresh import refresh_all
+from dailywx.plans.replacements import nearest_better_stations
 from dailywx.plans.upsert import DailyUpserter
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources.seeds import seed_key_check as seed_key_rows
@@ -355,6 +357,18 @@ def narratives_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def narratives_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the narratives in line with the mart; what happened to each key."""
+    w, done = _narrative_inputs(spark, data_dir)
+    folder = run_dir(spark, "narratives_reconcile")
+    done.write.parquet(f"{folder}/narratives")
+    w.mart.write.parquet(f"{folder}/mart_daily_weather")
+    mart = spark.read.parquet(f"{folder}/mart_daily_weather")
+    return reconcile_narratives(
+        spark, mart, w.station_elements, w.elements, f"{folder}/narratives", f"{folder}/reconcile"
+    )
+
+
 def narrative_fact_check(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     w, done = _narrative_inputs(spark, data_dir)
     return narratives.narrative_fact_check(done, w.mart, w.elements, tolerance)
@@ -529,3 +543,26 @@ def element_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrative_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     w, done = _narrative_inputs(spark, data_dir)
     return narratives.narrative_accuracy_by_model(done, w.mart, w.elements)
+
+
+# Choosing stations and the window ---------------------------------------------------
+
+
+def window_search(spark: SparkSession, data_dir: str, months: int = 24) -> DataFrame:
+    """All possible project windows and how completely the target stations report in each."""
+    w = Warehouse(spark, data_dir)
+    readings = w.typed.join(w.targets.select("station_id"), "station_id", "left_semi")
+    return coverage.window_search(coverage.reading_days(readings, w.elements), months)
+
+
+def replacement_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each target station the nearest other one that reports on more days."""
+    w = Warehouse(spark, data_dir)
+    days = coverage.reading_days(w.staged, w.elements).groupBy("station_id").agg(F.count(F.lit(1)).alias("days"))
+    return nearest_better_stations(w.targets, days, w.stations, run_dir(spark, "replacement_stations"))
+
+
+def raw_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per element and fate: in the mart, or what kept them out."""
+    w = Warehouse(spark, data_dir)
+    return balance.raw_row_balance(w.inputs.observations(), w.targets, w.elements, w.parts.elements, w.window)

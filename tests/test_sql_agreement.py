@@ -48,6 +48,9 @@ CASES = {
     "station_month_completeness": (jobs.station_month_completeness, sql.STATION_MONTH_COMPLETENESS_SQL),
     "trace_flag_audit": (jobs.trace_flag_audit, sql.TRACE_FLAG_AUDIT_SQL),
     "element_month_completeness": (jobs.element_month_completeness, sql.ELEMENT_MONTH_COMPLETENESS_SQL),
+    "replacement_stations": (jobs.replacement_stations, sql.REPLACEMENT_STATIONS_SQL),
+    "window_search": (jobs.window_search, sql.WINDOW_SEARCH_SQL),
+    "raw_row_balance": (jobs.raw_row_balance, sql.RAW_ROW_BALANCE_SQL),
 }
 
 ORDERED = {"quality_summary", "city_coverage", "verify_report"}
