@@ -104,54 +104,64 @@ def _key_checks(df: DataFrame, keys: Sequence[str], row_checks: dict[str, Column
     return {k: int(v or 0) for k, v in totals.asDict().items()}
 
 
-def check_suite(
-    staged: DataFrame,
-    stations: DataFrame,
-    inventory: DataFrame,
-    mart: DataFrame,
-    tmax_range: tuple[float, float] = (-60.0, 50.0),
-) -> DataFrame:
-    """Run the twelve declared checks and return one row per check.
-
-    ``staged`` is the staged observations, ``stations`` and ``inventory`` the
-    staged metadata and ``mart`` the daily mart. A check on a column the mart
-    does not have reports zero failures. Each table is read in one pass.
-    """
+def staged_checks(staged: DataFrame) -> dict[str, int]:
+    """Failures of the checks on staged observations."""
     element = F.col("element")
-    stg = staged.agg(
+    counts = staged.agg(
         _count_if(F.col("station_id").isNull(), "stg_obs_station_id_not_null"),
         _count_if(F.col("obs_date").isNull(), "stg_obs_obs_date_not_null"),
         _count_if(element.isNull(), "stg_obs_element_not_null"),
         _count_if(element.isin("TMAX", "TMIN") & (F.col("value") < F.lit(-9998)), "stg_obs_value_min"),
     ).first()
-    inv_nulls = inventory.agg(_count_if(F.col("station_id").isNull(), "n")).first()["n"]
-    st = _key_checks(stations, ["station_id"], {})
+    return {name: int(n) for name, n in counts.asDict().items()}
+
+
+def station_checks(stations: DataFrame) -> dict[str, int]:
+    """Failures of the checks on staged station metadata."""
+    found = _key_checks(stations, ["station_id"], {})
     # NULL ids group together but are not repeated values.
-    st_repeated = st["repeated"] - (1 if st["null_station_id"] > 1 else 0)
+    repeated = found["repeated"] - (1 if found["null_station_id"] > 1 else 0)
+    return {"stg_stations_station_id_not_null": found["null_station_id"], "stg_stations_station_id_unique": repeated}
+
+
+def inventory_checks(inventory: DataFrame) -> dict[str, int]:
+    """Failures of the check on the staged inventory."""
+    return {"stg_inventory_station_id_not_null": inventory.agg(_count_if(F.col("station_id").isNull(), "n")).first()["n"]}
 
+
+def mart_checks(mart: DataFrame, tmax_range: tuple[float, float] = (-60.0, 50.0)) -> dict[str, int]:
+    """Failures of the checks on the daily mart. A check on a column that it does
+    not have reports none."""
     cols = set(mart.columns)
     row_checks = {}
     if "tmax" in cols:
         row_checks["mart_tmax_range"] = outside_range("tmax", *tmax_range)
     if {"tmax", "tmin"} <= cols:
         row_checks["mart_tmax_gte_tmin"] = F.col("tmax") < F.col("tmin")
-    mrt = _key_checks(mart, ["station_id", "obs_date"], row_checks)
-
-    results = [
-        ("stg_obs_station_id_not_null", stg["stg_obs_station_id_not_null"]),
-        ("stg_obs_obs_date_not_null", stg["stg_obs_obs_date_not_null"]),
-        ("stg_obs_element_not_null", stg["stg_obs_element_not_null"]),
-        ("stg_obs_value_min", stg["stg_obs_value_min"]),
-        ("stg_stations_station_id_not_null", st["null_station_id"]),
-        ("stg_stations_station_id_unique", st_repeated),
-        ("stg_inventory_station_id_not_null", inv_nulls),
-        ("mart_key_unique", mrt["repeated"]),
-        ("mart_station_id_not_null", mrt["null_station_id"]),
-        ("mart_obs_date_not_null", mrt["null_obs_date"]),
-        ("mart_tmax_range", mrt.get("mart_tmax_range", 0)),
-        ("mart_tmax_gte_tmin", mrt.get("mart_tmax_gte_tmin", 0)),
-    ]
-    rows = [(name, int(n), "pass" if n == 0 else "fail") for name, n in results]
+    found = _key_checks(mart, ["station_id", "obs_date"], row_checks)
+    return {
+        "mart_key_unique": found["repeated"],
+        "mart_station_id_not_null": found["null_station_id"],
+        "mart_obs_date_not_null": found["null_obs_date"],
+        "mart_tmax_range": found.get("mart_tmax_range", 0),
+        "mart_tmax_gte_tmin": found.get("mart_tmax_gte_tmin", 0),
+    }
+
+
+def check_suite(
+    staged: DataFrame,
+    stations: DataFrame,
+    inventory: DataFrame,
+    mart: DataFrame,
+    tmax_range: tuple[float, float] = (-60.0, 50.0),
+) -> DataFrame:
+    """Run the twelve declared checks and return one row per check.
+
+    ``staged`` is the staged observations, ``stations`` and ``inventory`` the
+    staged metadata and ``mart`` the daily mart. Each table is read in one pass.
+    """
+    results = staged_checks(staged) | station_checks(stations) | inventory_checks(inventory) | mart_checks(mart, tmax_range)
+    rows = [(name, n, "pass" if n == 0 else "fail") for name, n in results.items()]
     return staged.sparkSession.createDataFrame(rows, SUITE_SCHEMA)
 
 

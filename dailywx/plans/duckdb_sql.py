@@ -182,8 +182,7 @@ TMAX_OUT_OF_RANGE_SQL = _with(
 TMAX_BELOW_TMIN_SQL = _with(
     "SELECT station_id, obs_date, tmax, tmin FROM mart WHERE tmax < tmin"
 )
-CHECK_RESULTS_SQL = _with(
-    """, results AS (
+_CHECK_COUNTS = """, results AS (
   SELECT 'stg_obs_station_id_not_null' AS check_name, count(*) FILTER (WHERE station_id IS NULL) AS failures FROM staged
   UNION ALL SELECT 'stg_obs_obs_date_not_null', count(*) FILTER (WHERE obs_date IS NULL) FROM staged
   UNION ALL SELECT 'stg_obs_element_not_null', count(*) FILTER (WHERE element IS NULL) FROM staged
@@ -198,11 +197,36 @@ CHECK_RESULTS_SQL = _with(
   UNION ALL SELECT 'mart_obs_date_not_null', count(*) FILTER (WHERE obs_date IS NULL) FROM mart
   UNION ALL SELECT 'mart_tmax_range', count(*) FILTER (WHERE tmax < -60 OR tmax > 50) FROM mart
   UNION ALL SELECT 'mart_tmax_gte_tmin', count(*) FILTER (WHERE tmax < tmin) FROM mart
-)
+)"""
+
+CHECK_RESULTS_SQL = _with(
+    _CHECK_COUNTS
+    + """
 SELECT check_name, failures::BIGINT AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM results"""
 )
 
+REFRESH_OUTCOME_SQL = _with(
+    _CHECK_COUNTS
+    + """, failed AS (
+  SELECT CASE WHEN check_name LIKE 'stg_obs_%' THEN 'stg_observations' WHEN check_name LIKE 'stg_stations_%' THEN 'stg_stations'
+              WHEN check_name LIKE 'stg_inventory_%' THEN 'stg_inventory' ELSE 'mart_daily_weather' END AS table_name,
+         count_if(failures > 0) AS n
+  FROM results GROUP BY 1
+), gates AS (
+  SELECT max(n) FILTER (WHERE table_name = 'stg_observations') = 0 AS observations_pass,
+         coalesce(sum(n) FILTER (WHERE table_name LIKE 'stg_%'), 0) = 0 AS staging_passes,
+         sum(n) = 0 AS all_pass
+  FROM failed
+)
+SELECT table_name, CASE WHEN table_name = 'mart_daily_weather' AND NOT staging_passes THEN 'skipped'
+                        WHEN n > 0 THEN 'failed' ELSE 'built' END AS status,
+       CASE WHEN table_name = 'mart_daily_weather' AND NOT staging_passes THEN 0 ELSE n END::BIGINT AS failed_checks
+FROM failed, gates
+UNION ALL SELECT 'mart_quality_summary', CASE WHEN observations_pass THEN 'built' ELSE 'skipped' END, 0 FROM gates
+UNION ALL SELECT 'narratives', CASE WHEN all_pass THEN 'built' ELSE 'skipped' END, 0 FROM gates"""
+)
+
 QUALITY_SUMMARY_SQL = _with(
     """SELECT station_id, element, date_trunc('month', obs_date)::DATE AS observation_month, qflag,
        count(*)::BIGINT AS flagged_rows

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dailywx.config import DEFAULT_WINDOW, GenerationSettings, Window
 from dailywx.operators import approx, balance, checks, coverage, daily, narratives, reports, staging
 from dailywx.plans.build import build_daily_weather, read_staged, write_staged
+from dailywx.plans.gates import refresh_gated
 from dailywx.plans.generation import call_in_waves, run_generation
 from dailywx.plans.judging import judge_narratives
 from dailywx.plans.load import load_raw
@@ -463,6 +464,27 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gated_refresh(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """The whole refresh, stopping behind failed checks; the outcome of each table.
+
+    With ``fail`` a failed table raises ``DataQualityError`` instead."""
+    inputs = Inputs(spark, data_dir)
+    folder = run_dir(spark, "gated_refresh")
+    inputs.narratives().write.parquet(f"{folder}/narratives")
+    return refresh_gated(
+        spark,
+        inputs.station_lines(),
+        inputs.inventory_lines(),
+        inputs.country_lines(),
+        inputs.observations(),
+        inputs.targets(),
+        inputs.elements(),
+        folder,
+        f"{folder}/narratives",
+        fail=fail,
+    )
+
+
 # Approximate profiles ----------------------------------------------------------------
 
 
