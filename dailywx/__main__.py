@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
                 spark, inputs.station_lines(), inputs.inventory_lines(), inputs.country_lines(),
                 inputs.observations(), f"{out}/raw",
             )
-        counts.show()
+        counts.show(100_000, truncate=False)
     elif args.step == "build":
         if args.loaded:
             names = ("raw_observations", "raw_stations", "raw_inventory")

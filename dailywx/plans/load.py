@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailywx.config import OBSERVATION_COLUMNS
@@ -26,37 +27,63 @@ def load_raw(
     observations: DataFrame,
     folder: str,
     line_col: str = "line",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cut the three fixed-width files and copy the observation rows into
     ``folder/<raw table>``, fully replacing earlier copies.
 
     Every column is a string by declaration, never inferred. Blank lines are
-    skipped; observation rows are kept unchanged, repeats included. Returns
+    skipped; observation rows are kept unchanged, repeats included, with the
+    further columns that ``keep`` names. Returns
     one (table_name, row_count) row per raw table, counted while writing.
     """
     tables = {
         "raw_stations": fixed_width.raw_stations(station_lines, line_col),
         "raw_inventory": fixed_width.raw_inventory(inventory_lines, line_col),
         "raw_countries": fixed_width.raw_countries(country_lines, line_col),
-        "raw_observations": observations.select(*OBSERVATION_COLUMNS),
+        "raw_observations": observations.select(*OBSERVATION_COLUMNS, *keep),
     }
     counts = [(name, replace_table(df, f"{folder}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, ROW_COUNTS_SCHEMA)
 
 
 def load_files(spark: SparkSession, source: str, targets: DataFrame, folder: str) -> DataFrame:
-    """``load_raw`` from the delivered files in the folder ``source``.
+    """``load_raw`` from the delivered files in the folder ``source``, with a report.
 
     That holds ``stations.txt``, ``inventory.txt`` and ``countries.txt`` in fixed
-    width, and ``observations/<station_id>.csv.gz``. Only the files of the target
-    stations are read; a target without a file has not reported and is left out.
+    width, and ``observations/<station_id>.csv.gz``. Only the target stations'
+    files are opened; others may lie beside them. Returns one row per expected
+    file: ``file_name``, ``found``, and ``row_count``, the rows loaded from it. A
+    missing file has none and doesn't stop the load, unless no station has one.
+
+    The raw observations keep the name of the file each row came from, as
+    ``source_file``, so the rows are counted without reading the files again.
     """
-    ids = [r.station_id for r in targets.select("station_id").dropna().distinct().collect()]
-    paths = [p for p in station_file_paths(f"{source}/observations", ids) if table_exists(spark, p)]
-    if not paths:
+    ids = sorted(r.station_id for r in targets.select("station_id").dropna().distinct().collect())
+    paths = {path: table_exists(spark, path) for path in station_file_paths(f"{source}/observations", ids)}
+    if not any(paths.values()):
         raise FileNotFoundError(f"no observation file of a target station in {source}/observations")
-    lines = [spark.read.text(f"{source}/{name}.txt") for name in ("stations", "inventory", "countries")]
-    return load_raw(spark, *lines, read_observation_csv(spark, paths), folder, line_col="value")
+    observations = read_observation_csv(spark, [path for path, found in paths.items() if found])
+    lists = {f"{source}/{name}.txt": f"raw_{name}" for name in ("stations", "inventory", "countries")}
+    found = {path: table_exists(spark, path) for path in lists}
+    lines = [spark.read.text(path) if found[path] else spark.createDataFrame([], "value string") for path in lists]
+    counts = load_raw(
+        spark, *lines, observations.select("*", F.col("_metadata.file_name").alias("source_file")), folder,
+        line_col="value", keep=("source_file",),
+    )
+    by_table = {r.table_name: r.row_count for r in counts.collect()}
+    expected = [(_name(path), found[path], by_table[table]) for path, table in lists.items()]
+    expected += [(_name(path), there, None) for path, there in paths.items()]
+    loaded = read_raw(spark, folder, "raw_observations").groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        spark.createDataFrame(expected, "file_name string, found boolean, list_rows bigint")
+        .join(loaded, F.col("file_name") == F.col("source_file"), "left")
+        .select("file_name", "found", F.coalesce("list_rows", "n", F.lit(0)).cast("bigint").alias("row_count"))
+    )
+
+
+def _name(path: str) -> str:
+    return path.rsplit("/", 1)[1]
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

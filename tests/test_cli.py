@@ -11,6 +11,7 @@ from dailywx.__main__ import main
 from dailywx.config import Window
 from dailywx.operators.checks import DataQualityError
 from dailywx.plans import jobs
+from dailywx.plans.load import load_files
 from dailywx.sources.sinks import export_csv, read_csv_export
 from dailywx.sources.tables import Inputs
 
@@ -51,6 +52,15 @@ def test_delivered_files_become_the_same_mart(spark, small_dir):
 
     assert main(["load", "--input", small_dir, "--output", out, "--files", files]) == 0
     targets = {r.station_id for r in inputs.targets().collect()}
+    # A file of another station would fail the load if it were opened.
+    other = next(f for f in os.listdir(f"{files}/observations") if f.removesuffix(".csv.gz") not in targets)
+    with open(f"{files}/observations/{other}", "wb") as f:
+        f.write(b"not gzip")
+    report = {r.file_name: (r.found, r.row_count) for r in load_files(spark, files, inputs.targets(), f"{out}/again").collect()}
+    sizes = dict(inputs.observations().groupBy("station_id").count().collect())
+    assert report.keys() == {f"{t}.csv.gz" for t in targets} | {"stations.txt", "inventory.txt", "countries.txt"}
+    assert all(report[f"{t}.csv.gz"] == (t in sizes, sizes.get(t, 0)) for t in targets)
+    assert report["countries.txt"] == (True, inputs.raw_countries().count())
     loaded = {r.station_id for r in spark.read.parquet(f"{out}/raw/raw_observations").select("station_id").collect()}
     assert loaded and loaded <= targets
     assert main(["build", "--input", small_dir, "--output", out, "--loaded"]) == 1
