@@ -4,7 +4,8 @@
     python -m dailywx build   --input IN --output OUT [--start D --end D] [--fail-on-checks] [--loaded]
     python -m dailywx narrate --input IN --output OUT [--model-name NAME] [--budget N]
     python -m dailywx verify  --input IN --output OUT
-    python -m dailywx refresh --input IN --output OUT
+    python -m dailywx reconcile --input IN --output OUT
+    python -m dailywx refresh --input IN --output OUT [--gated]
     python -m dailywx query   NAME --input IN [--rows N]
 
 ``IN`` holds one Parquet table per input (see the README). ``load`` writes the
@@ -14,7 +15,9 @@ raw tables that ``load`` wrote;
 ``narrate`` appends template narratives for every mart row without one to
 ``OUT/narratives`` (copying ``IN/narratives`` there first if it is absent),
 ``verify`` prints per-city coverage and narrative parity, and ``refresh``
-runs all of it. ``build`` and ``refresh`` exit with 1 when a check fails.
+runs all of it, with ``--gated`` only as far as the checks pass. ``build`` and
+``refresh`` exit with 1 when a check fails. ``reconcile`` removes, rewrites and
+adds narratives until they fit the mart.
 ``query`` shows any job of ``dailywx.plans.jobs``.
 """
 
@@ -31,22 +34,26 @@ from dailywx.operators.reports import verify_report
 from dailywx.operators.staging import stage_inventory
 from dailywx.plans import jobs
 from dailywx.plans.build import build_daily_weather
+from dailywx.plans.gates import refresh_gated
 from dailywx.plans.generation import run_generation
 from dailywx.plans.load import load_files, load_raw, read_raw
+from dailywx.plans.reconcile import reconcile_narratives
 from dailywx.plans.refresh import refresh_all
-from dailywx.sources.tables import Inputs, table_exists
+from dailywx.sources.sinks import ensure_table
+from dailywx.sources.tables import NARRATIVES_SCHEMA, Inputs, table_exists
+from dailywx.sources.versions import current_path
 
 
 def _narratives_path(spark: SparkSession, inputs: Inputs, out: str) -> str:
     path = f"{out}/narratives"
     if not table_exists(spark, path) and inputs.has("narratives"):
         inputs.narratives().write.parquet(path)
-    return path
+    return current_path(spark, path)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dailywx", description=__doc__.split("\n\n")[0])
-    parser.add_argument("step", choices=["load", "build", "narrate", "verify", "refresh", "query"])
+    parser.add_argument("step", choices=["load", "build", "narrate", "reconcile", "verify", "refresh", "query"])
     parser.add_argument("name", nargs="?", help="job name for the query step")
     parser.add_argument("--input", required=True)
     parser.add_argument("--output")
@@ -55,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--fail-on-checks", action="store_true")
     parser.add_argument("--files", help="folder of delivered files to load")
     parser.add_argument("--loaded", action="store_true", help="build from the tables that load wrote")
+    parser.add_argument("--gated", action="store_true", help="stop the refresh behind failed checks")
     parser.add_argument("--model-name", default="template")
     parser.add_argument("--budget", type=int)
     parser.add_argument("--rows", type=int, default=20)
@@ -104,11 +112,27 @@ def main(argv: list[str] | None = None) -> int:
             f"{out}/generation", settings,
         )
         print(f"passes {len(report.passes)}; sent {report.sent}; received {report.received}; inserted {report.inserted}")
+    elif args.step == "reconcile":
+        mart = spark.read.parquet(f"{out}/marts/mart_daily_weather")
+        pairs = station_elements(stage_inventory(inputs.raw_inventory()), inputs.targets(), inputs.elements(), window)
+        _narratives_path(spark, inputs, out)
+        ensure_table(spark, f"{out}/narratives", NARRATIVES_SCHEMA)
+        reconcile_narratives(
+            spark, mart, pairs, inputs.elements(), f"{out}/narratives", f"{out}/reconcile", args.model_name
+        ).groupBy("action").count().show()
     elif args.step == "verify":
         mart = spark.read.parquet(f"{out}/marts/mart_daily_weather")
-        path = f"{out}/narratives"
+        path = current_path(spark, f"{out}/narratives")
         narratives = spark.read.parquet(path) if table_exists(spark, path) else None
         verify_report(mart, narratives).show(1000, truncate=False)
+    elif args.step == "refresh" and args.gated:
+        outcome = refresh_gated(
+            spark, inputs.station_lines(), inputs.inventory_lines(), inputs.country_lines(),
+            inputs.observations(), inputs.targets(), inputs.elements(), f"{out}/marts",
+            _narratives_path(spark, inputs, out), window, fail=False,
+        )
+        outcome.show(truncate=False)
+        return 1 if outcome.where("status = 'failed'").count() else 0
     elif args.step == "refresh":
         refresh_all(
             spark, inputs.station_lines(), inputs.inventory_lines(), inputs.country_lines(),

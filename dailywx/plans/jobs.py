@@ -512,14 +512,13 @@ def refresh_in_batches(spark: SparkSession, data_dir: str, batches) -> DataFrame
     upserter = DailyUpserter(
         spark,
         f"{folder}/mart_daily_weather",
-        f"{folder}/batches",
         inputs.raw_stations(),
         inputs.raw_inventory(),
         inputs.targets(),
         inputs.elements(),
     )
-    for batch_id, batch in enumerate(batches):
-        upserter.apply(batch, batch_id)
+    for batch in batches:
+        upserter.apply(batch)
     return upserter.mart()
 
 

@@ -3,22 +3,21 @@
 The mart's values are maxima per station-day, and a maximum can be updated
 from the old maximum and the new rows alone. So a batch never re-reads
 earlier observations: its rows are staged, converted and pivoted into
-partial station-day rows, and those are max-merged with the stored rows of
-the same station-days. Replaying a batch, repeated rows and late
-corrections all resolve the same way, so any split and order of the input
-gives the mart a single full build would.
+partial station-day rows, and those are max-merged with earlier rows of the
+same station-days. Replaying a batch, repeated rows and late corrections all
+resolve the same way, so any split and order of the input gives the mart a
+single full build would.
 
-The stored mart is partitioned by month. A batch rewrites only the months it
-touches, using dynamic partition overwrite from a copy written to the batch's
-work folder, so the table being replaced is never the one being read.
+The mart is stored as such partial rows, which are merged when it is read
+(``dailywx.sources.merging``). A batch therefore writes the rows of its own
+station-days and nothing else.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dailywx.config import DEFAULT_WINDOW, METADATA_COLUMNS, Window
+from dailywx.config import DEFAULT_WINDOW, Window
 from dailywx.operators.daily import (
     KEY,
     attach_metadata,
@@ -29,10 +28,9 @@ from dailywx.operators.daily import (
     station_elements,
 )
 from dailywx.operators.staging import stage_inventory, stage_observations, stage_stations
+from dailywx.sources.merging import LargestValues
+from dailywx.sources.observations import RAW_OBSERVATION_SCHEMA
 from dailywx.sources.seeds import require_unique_seeds
-from dailywx.sources.tables import table_exists
-
-MONTH = "obs_month"
 
 
 class DailyUpserter:
@@ -45,7 +43,6 @@ class DailyUpserter:
         self,
         spark: SparkSession,
         mart_path: str,
-        work_dir: str,
         raw_stations: DataFrame,
         raw_inventory: DataFrame,
         targets: DataFrame,
@@ -55,8 +52,6 @@ class DailyUpserter:
     ) -> None:
         require_unique_seeds(targets, elements)
         self.spark = spark
-        self.mart_path = mart_path
-        self.work_dir = work_dir
         self.window = window
         self.targets = targets
         self.elements = elements
@@ -64,7 +59,8 @@ class DailyUpserter:
         pairs = station_elements(stage_inventory(raw_inventory), targets, elements, window)
         self.pivot = list(pivot) if pivot is not None else pivot_elements(pairs)
         self.metrics = metric_columns(self.pivot)
-        self.columns = [*METADATA_COLUMNS, *self.metrics]
+        schema = self.delta(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA)).schema
+        self.table = LargestValues(spark, mart_path, KEY, schema)
 
     def delta(self, raw_batch: DataFrame) -> DataFrame:
         """Mart rows computed from this batch's rows alone."""
@@ -72,41 +68,10 @@ class DailyUpserter:
         converted = observations_converted(staged, self.targets, self.elements)
         return attach_metadata(daily_pivot(converted, self.pivot), self.targets, self.stations, self.metrics)
 
-    def apply(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
+    def apply(self, raw_batch: DataFrame) -> DataFrame:
         """Upsert one batch; return the merged rows of the station-days it touched."""
-        folder = f"{self.work_dir}/batch={batch_id}"
-        if not table_exists(self.spark, f"{folder}/merged/_SUCCESS"):
-            self._merge(raw_batch, folder)
-        # Replacing a month deletes its old files before the new ones are moved in.
-        # A run stopped in between is replayed, and publishes the complete merged
-        # copy again instead of reading the half-replaced mart.
-        merged = self.spark.read.parquet(f"{folder}/merged").select(*self.columns, MONTH)
-        if not merged.isEmpty():
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
-                self.mart_path
-            )
-        touched = self.spark.read.parquet(f"{folder}/delta").select(*KEY)
-        return merged.join(touched, list(KEY), "left_semi").select(*self.columns)
-
-    def _merge(self, raw_batch: DataFrame, folder: str) -> None:
-        """Write the batch's own rows, and its months merged with the stored mart."""
-        (
-            self.delta(raw_batch)
-            .withColumn(MONTH, F.date_format("obs_date", "yyyy-MM"))
-            .write.mode("overwrite")
-            .parquet(f"{folder}/delta")
-        )
-        delta = self.spark.read.parquet(f"{folder}/delta")
-        # One entry per month of the build window at most.
-        months = [r[MONTH] for r in delta.select(MONTH).distinct().collect()]
-        rows = delta.select(*self.columns, MONTH)
-        if months and table_exists(self.spark, self.mart_path):
-            stored = self.spark.read.parquet(self.mart_path).where(F.col(MONTH).isin(months))
-            rows = stored.select(*self.columns, MONTH).unionByName(rows)
-        others = [c for c in self.columns if c not in KEY]
-        merged = rows.groupBy(*KEY, MONTH).agg(*[F.max(c).alias(c) for c in others])
-        merged.write.mode("overwrite").parquet(f"{folder}/merged")
+        return self.table.read(only=self.table.put(self.delta(raw_batch)))
 
     def mart(self) -> DataFrame:
         """The stored mart in mart column order."""
-        return self.spark.read.parquet(self.mart_path).select(*self.columns)
+        return self.table.read()

@@ -3,25 +3,24 @@
 Each flow takes a streaming DataFrame of raw (all-string) observation rows
 and a checkpoint folder, and runs until the available input is processed
 (``availableNow``); started again with the same checkpoint it resumes from
-its saved progress.
+its saved progress. Each returns the number of rows it read, over as many
+micro-batches as the session keeps progress of (100 unless set otherwise).
 
 * Staging writes through the file sink, whose commit log makes the output
   exactly-once: a restart neither loses nor repeats a row.
 * The quality audit and the per-station last-seen table are stateful
-  aggregations in update mode. Each micro-batch appends its updated keys,
-  tagged with the batch id, to a log table; the current value per key is
-  its maximum, since counts and last days only grow. A replayed batch
-  appends identical rows, which changes nothing.
+  aggregations in update mode. Each micro-batch puts its updated keys into a
+  table that keeps the largest value per key, since counts and last days only
+  grow. A replayed batch puts identical rows, which changes nothing.
 * The daily upsert and narrative generation run per micro-batch through
   ``foreachBatch`` with ``DailyUpserter``, whose max-merge is idempotent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailywx.config import DEFAULT_WINDOW, Window
 from dailywx.functions import month_start
@@ -29,6 +28,7 @@ from dailywx.operators import narratives as N
 from dailywx.operators.staging import stage_observations, typed_observations
 from dailywx.plans.build import STAGED_SCHEMA, read_staged
 from dailywx.plans.upsert import DailyUpserter
+from dailywx.sources.merging import LargestValues
 from dailywx.sources.observations import RAW_OBSERVATION_SCHEMA
 from dailywx.sources.sinks import append_rows, ensure_table
 from dailywx.sources.tables import NARRATIVES_SCHEMA
@@ -46,11 +46,13 @@ def observation_stream(
     return reader.parquet(folder)
 
 
-def _run(writer) -> None:
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _run(writer) -> int:
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(progress["numInputRows"] for progress in query.recentProgress)
 
 
-def stream_staging(source: DataFrame, out_path: str, checkpoint: str, window: Window = DEFAULT_WINDOW) -> None:
+def stream_staging(source: DataFrame, out_path: str, checkpoint: str, window: Window = DEFAULT_WINDOW) -> int:
     """Stage arriving rows into ``out_path``, split into passed and
     quarantined sides (``passed_qa=true`` and ``passed_qa=false``)."""
     writer = (
@@ -60,7 +62,7 @@ def stream_staging(source: DataFrame, out_path: str, checkpoint: str, window: Wi
         .option("path", out_path)
         .partitionBy("passed_qa")
     )
-    _run(writer)
+    return _run(writer)
 
 
 def read_stream_staged(spark: SparkSession, out_path: str) -> DataFrame:
@@ -69,17 +71,9 @@ def read_stream_staged(spark: SparkSession, out_path: str) -> DataFrame:
     return read_staged(spark, out_path)
 
 
-def _log_updates(log_path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-
-    return sink
-
-
-def _latest(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    if not table_exists(spark, log_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(log_path).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+def _put_updates(updates: DataFrame, table: LargestValues, checkpoint: str) -> int:
+    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.put(batch))
+    return _run(writer.option("checkpointLocation", checkpoint))
 
 
 AUDIT_KEYS = ("station_id", "element", "observation_month", "qflag")
@@ -88,7 +82,11 @@ AUDIT_SCHEMA = (
 )
 
 
-def stream_quality_summary(source: DataFrame, log_path: str, checkpoint: str, window: Window = DEFAULT_WINDOW) -> None:
+def _audit(spark: SparkSession, path: str) -> LargestValues:
+    return LargestValues(spark, path, AUDIT_KEYS, T.StructType.fromDDL(AUDIT_SCHEMA))
+
+
+def stream_quality_summary(source: DataFrame, path: str, checkpoint: str, window: Window = DEFAULT_WINDOW) -> int:
     """Maintain quarantined-row counts per station, element, month and flag."""
     counts = (
         stage_observations(source, window)
@@ -96,22 +94,21 @@ def stream_quality_summary(source: DataFrame, log_path: str, checkpoint: str, wi
         .groupBy("station_id", "element", month_start("obs_date").alias("observation_month"), "qflag")
         .agg(F.count(F.lit(1)).alias("flagged_rows"))
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_log_updates(log_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    _run(writer)
+    return _put_updates(counts, _audit(source.sparkSession, path), checkpoint)
 
 
-def read_quality_summary(spark: SparkSession, log_path: str) -> DataFrame:
-    return _latest(spark, log_path, AUDIT_KEYS, ["flagged_rows"], AUDIT_SCHEMA)
+def read_quality_summary(spark: SparkSession, path: str) -> DataFrame:
+    return _audit(spark, path).read()
 
 
 LAST_SEEN_SCHEMA = "station_id string, last_observed date, rows_seen bigint"
 
 
-def stream_station_last_seen(source: DataFrame, log_path: str, checkpoint: str) -> None:
+def _last_seen(spark: SparkSession, path: str) -> LargestValues:
+    return LargestValues(spark, path, ["station_id"], T.StructType.fromDDL(LAST_SEEN_SCHEMA))
+
+
+def stream_station_last_seen(source: DataFrame, path: str, checkpoint: str) -> int:
     """Track the latest parseable day and the row count per station (no window)."""
     seen = (
         typed_observations(source)
@@ -119,24 +116,17 @@ def stream_station_last_seen(source: DataFrame, log_path: str, checkpoint: str)
         .groupBy("station_id")
         .agg(F.max("obs_date").alias("last_observed"), F.count(F.lit(1)).alias("rows_seen"))
     )
-    writer = (
-        seen.writeStream.outputMode("update")
-        .foreachBatch(_log_updates(log_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    _run(writer)
+    return _put_updates(seen, _last_seen(source.sparkSession, path), checkpoint)
 
 
-def read_station_last_seen(spark: SparkSession, log_path: str) -> DataFrame:
-    return _latest(spark, log_path, ["station_id"], ["last_observed", "rows_seen"], LAST_SEEN_SCHEMA)
+def read_station_last_seen(spark: SparkSession, path: str) -> DataFrame:
+    return _last_seen(spark, path).read()
 
 
-def stream_daily_upsert(source: DataFrame, upserter: DailyUpserter, checkpoint: str) -> None:
+def stream_daily_upsert(source: DataFrame, upserter: DailyUpserter, checkpoint: str) -> int:
     """Upsert every micro-batch into the stored daily mart."""
-    writer = source.writeStream.foreachBatch(lambda df, bid: upserter.apply(df, bid)).option(
-        "checkpointLocation", checkpoint
-    )
-    _run(writer)
+    writer = source.writeStream.foreachBatch(lambda batch, _: upserter.apply(batch)).option("checkpointLocation", checkpoint)
+    return _run(writer)
 
 
 def stream_narrative_generation(
@@ -146,21 +136,22 @@ def stream_narrative_generation(
     expected_sets: DataFrame,
     units: dict[str, str],
     checkpoint: str,
+    work_dir: str,
     model_name: str = "template",
-) -> None:
+) -> int:
     """Upsert each micro-batch into the mart, then write a template narrative
     for every touched station-day that has none yet.
 
     Keys already in the narratives table are skipped and never rewritten,
     even when their mart values change later. The new rows are written to
-    the batch's work folder before being appended, and a replayed batch
+    the batch's folder in ``work_dir`` before being appended, and a replayed batch
     finds its keys present and appends nothing.
     """
     spark = upserter.spark
     ensure_table(spark, narratives_path, NARRATIVES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = upserter.apply(batch, batch_id)
+        touched = upserter.apply(batch)
         done = spark.read.parquet(narratives_path)
         rows = N.render_narratives(N.pending_rows(touched, done), expected_sets, units).select(
             "station_id",
@@ -169,12 +160,12 @@ def stream_narrative_generation(
             F.lit(model_name).alias("model_name"),
             F.localtimestamp().alias("generated_at"),
         )
-        folder = f"{upserter.work_dir}/batch={batch_id}/narratives"
+        folder = f"{work_dir}/batch={batch_id}"
         rows.write.mode("overwrite").parquet(folder)
         append_rows(spark.read.parquet(folder), narratives_path)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    _run(writer)
+    return _run(writer)
 
 
 __all__ = [

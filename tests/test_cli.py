@@ -37,6 +37,14 @@ def test_build_narrate_verify(spark, small_dir, capsys):
     assert main(["verify", "--input", small_dir, "--output", out]) == 0
     assert "MISMATCH" in capsys.readouterr().out or narratives.count() == len(mart_keys)
 
+    assert main(["reconcile", "--input", small_dir, "--output", out]) == 0
+    assert "removed" in capsys.readouterr().out
+    assert main(["verify", "--input", small_dir, "--output", out]) == 0
+    assert "MISMATCH" not in capsys.readouterr().out
+    # The planted days fail a check, so no narrative is written for them.
+    assert main(["refresh", "--gated", "--input", small_dir, "--output", out]) == 1
+    assert "skipped" in capsys.readouterr().out
+
 
 def test_delivered_files_become_the_same_mart(spark, small_dir):
     inputs = Inputs(spark, small_dir)

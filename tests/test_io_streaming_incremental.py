@@ -10,14 +10,17 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailywx.config import STATION_LAYOUT
+from dailywx.functions import parse_obs_date
 from dailywx.operators import approx
 from dailywx.plans import jobs
 from dailywx.plans.load import load_raw
 from dailywx.plans.upsert import DailyUpserter
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources import fixed_width
+from dailywx.sources.merging import LargestValues
 from dailywx.sources.observations import read_observation_csv, write_observation_csv
 from dailywx.sources.sinks import export_csv, read_csv_export
 from dailywx.sources.tables import Inputs
@@ -109,7 +112,7 @@ def test_streaming_flows_resume_without_loss_or_repeats(spark, small_dir, arriva
     w = Warehouse(spark, small_dir)
     inputs = w.inputs
     upserter = DailyUpserter(
-        spark, f"{out}/mart", f"{out}/batches", inputs.raw_stations(), inputs.raw_inventory(),
+        spark, f"{out}/mart", inputs.raw_stations(), inputs.raw_inventory(),
         inputs.targets(), inputs.elements(),
     )
 
@@ -155,7 +158,7 @@ def test_stream_narratives_once_per_new_station_day(spark, small_dir):
     earlier.write.parquet(path)
     before = {(r.station_id, r.obs_date): r.narrative for r in spark.read.parquet(path).collect()}
     upserter = DailyUpserter(
-        spark, f"{out}/mart", f"{out}/batches", inputs.raw_stations(), inputs.raw_inventory(),
+        spark, f"{out}/mart", inputs.raw_stations(), inputs.raw_inventory(),
         inputs.targets(), inputs.elements(),
     )
     pairs = station_elements(stage_inventory(inputs.raw_inventory()), inputs.targets(), inputs.elements())
@@ -163,7 +166,7 @@ def test_stream_narratives_once_per_new_station_day(spark, small_dir):
     for i, part in enumerate(parts):
         part.coalesce(1).write.mode("append").parquet(f"{folder}/incoming")
         src = flows.observation_stream(spark, f"{folder}/incoming", "*.parquet", files_per_trigger=1)
-        flows.stream_narrative_generation(src, upserter, path, expected, units, f"{out}/ck")
+        flows.stream_narrative_generation(src, upserter, path, expected, units, f"{out}/ck", f"{out}/new")
     table = spark.read.parquet(path)
     assert table.schema.fieldNames() == NARRATIVES_SCHEMA.fieldNames()
     keys = [(r.station_id, r.obs_date) for r in table.select("station_id", "obs_date").collect()]
@@ -308,18 +311,70 @@ def test_streams_read_a_table_of_several_files(spark, small_dir):
     assert staged.count() == streaming_jobs.stream_staging(spark, small_dir).count() > 0
 
 
-def test_upsert_stopped_while_replacing_a_month_is_completed_by_replay(spark, small_dir):
-    folder = tempfile.mkdtemp(prefix="dailywx-test-stop-")
-    inputs = Inputs(spark, small_dir)
-    upserter = DailyUpserter(
-        spark, f"{folder}/mart", f"{folder}/work", inputs.raw_stations(), inputs.raw_inventory(), inputs.targets(), inputs.elements()
-    )
-    batch = inputs.observations()
-    upserter.apply(batch, 0)
-    expected = upserter.mart().count()
-    # What a stop between deleting a month and moving it in leaves behind.
-    month = next(d for d in sorted(os.listdir(f"{folder}/mart")) if "=" in d)
-    os.rename(f"{folder}/mart/{month}", f"{folder}/lost")
-    assert upserter.mart().count() < expected
-    upserter.apply(batch, 0)
-    assert upserter.mart().count() == expected
+def _upserter(spark, data_dir, path):
+    inputs = Inputs(spark, data_dir)
+    return DailyUpserter(spark, path, inputs.raw_stations(), inputs.raw_inventory(), inputs.targets(), inputs.elements())
+
+
+def test_replayed_and_compacted_batches_leave_the_full_mart(spark, small_dir, tmp_path):
+    upserter = _upserter(spark, small_dir, f"{tmp_path}/mart")
+    upserter.table.compact_after = 2
+    first, second = Inputs(spark, small_dir).observations().randomSplit([1.0, 1.0], seed=3)
+    expected = _sorted(Warehouse(spark, small_dir).mart)
+    for batch in (first, second, first):
+        upserter.apply(batch)
+    assert _sorted(upserter.mart()) == expected
+    upserter.apply(second)
+    upserter.table.compact()
+    assert _sorted(upserter.mart()) == expected
+    assert _sorted(_upserter(spark, small_dir, f"{tmp_path}/mart").mart()) == expected
+
+
+def test_a_batch_writes_and_returns_only_its_own_days(spark, small_dir, tmp_path):
+    upserter = _upserter(spark, small_dir, f"{tmp_path}/mart")
+    rows = Inputs(spark, small_dir).observations()
+    upserter.apply(rows)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    mart = Warehouse(spark, small_dir).mart
+    day = mart.agg(F.min("obs_date")).first()[0]
+    touched = upserter.apply(rows.where(parse_obs_date("observation_date") == day))
+    expected = mart.where(F.col("obs_date") == day)
+    assert touched.count() > 0 and _sorted(touched) == _sorted(expected)
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    new = [str(p) for p in tmp_path.rglob("*.parquet") if p not in before]
+    assert spark.read.parquet(*new).count() == touched.count()
+
+
+def test_a_stopped_compaction_is_not_noticed(spark, tmp_path):
+    table = LargestValues(spark, f"{tmp_path}/t", ["k"], T.StructType.fromDDL("k string, n long, seen boolean"))
+    assert table.read().count() == 0
+    table.put(spark.createDataFrame([("a", 1, None), ("a", 3, False), (None, 1, None)], table.schema))
+    table.put(spark.createDataFrame([("a", 2, True), ("b", None, None)], table.schema))
+    rows = {("a", 3, True), ("b", None, None), (None, 1, None)}
+    # Files that a run left behind before it could mark them complete.
+    table.read().where("k = 'a'").write.parquet(f"{tmp_path}/t/merged.versions/000001")
+    os.remove(f"{tmp_path}/t/merged.versions/000001/_SUCCESS")
+    assert set(map(tuple, table.read().collect())) == rows
+    table.compact()
+    assert set(map(tuple, table.read().collect())) == rows and table._updates() == []
+
+
+def test_a_later_call_reads_only_new_files(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/observations.parquet")
+    first, second = rows.randomSplit([2.0, 1.0], seed=8)
+    for name in ("station_lines", "inventory_lines", "target_stations", "element_config", "narratives"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    first.write.parquet(f"{tmp_path}/observations.parquet")
+    data, out = str(tmp_path), f"{tmp_path}/out"
+    streams = (streaming_jobs.stream_staging, streaming_jobs.stream_quality_summary, streaming_jobs.stream_station_last_seen,
+               streaming_jobs.stream_daily_upsert, streaming_jobs.stream_narrative_generation)
+    for stream in streams:
+        stream(spark, data, f"{out}/{stream.__name__}")
+    second.write.mode("append").parquet(f"{tmp_path}/observations.parquet")
+    source = flows.observation_stream(spark, f"{data}/observations.parque[t]")
+    assert flows.stream_staging(source, f"{out}/stream_staging/staged", f"{out}/stream_staging/checkpoint") == second.count()
+    for stream in streams:
+        again, anew = stream(spark, data, f"{out}/{stream.__name__}"), stream(spark, small_dir)
+        # A narrative stays as first written when later files change its values.
+        texts = ("narrative", "generated_at")
+        assert _sorted(again.drop(*texts)) == _sorted(anew.drop(*texts))

@@ -148,7 +148,7 @@ def test_template_laws_hold_for_any_row(spark, rows, sets):
     expected = spark.createDataFrame(
         [(s, sorted(e)) for s, e in sets.items() if e], "station_id string, elements array<string>"
     )
-    units = {"PRCP": "mm", "SNWD": "mm", "TMAX": "celsius"}
+    units = {"prcp": "mm", "snwd": "mm", "tmax": "celsius"}
     texts = {(r.station_id, r.obs_date): r.narrative for r in N.render_narratives(mart, expected, units).collect()}
     records = {(r.station_id, r.obs_date): json.loads(r.record) for r in N.prompt_records(mart, expected).collect()}
     assert set(texts) == set(records) and len(texts) == len(rows)
