@@ -34,33 +34,27 @@ def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches):
-    """Bucket counts of one task's texts, target texts apart: at most one row
-    for each bucket."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """Bucket counts of one task's texts: at most one row for each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        wanted = np.asarray(batch.column(1).fill_null(False).to_numpy(zero_copy_only=False), bool)
         for texts in slices(batch.column(0)):
-            bucket, row = _buckets(texts)
-            counts[0] += np.bincount(bucket, minlength=BUCKETS)
-            counts[1] += np.bincount(bucket[wanted[texts.first + row]], minlength=BUCKETS)
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "raw", "target"]
-    )
+            counts += np.bincount(_buckets(texts)[0], minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+
+def bucket_counts(texts: DataFrame) -> np.ndarray:
+    """Occurrences of each bucket in the column ``text`` of all rows."""
+    rows = texts.select("text").mapInArrow(_count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[rows["bucket"].to_numpy(int)] = rows["n"]
+    return counts
 
 
-def fit_ratio(docs: DataFrame, text: str, target: str) -> np.ndarray:
+def fit_ratio(docs: DataFrame, judged: DataFrame) -> np.ndarray:
     """Log ratio of target to raw frequency of each bucket, over all documents."""
-    rows = (
-        docs.select(F.col(text).cast("string"), F.col(target).cast("boolean"))
-        .mapInArrow(_count, "bucket bigint, raw bigint, target bigint")
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-        .toPandas()
-    )
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[rows["bucket"].to_numpy(int)] = rows["raw"]
-    target[rows["bucket"].to_numpy(int)] = rows["target"]
+    raw = bucket_counts(docs)
+    target = bucket_counts(docs.join(judged.filter("target"), "doc_id", "left_semi"))
     expected = raw * (target.sum() / max(raw.sum(), 1))
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
@@ -100,31 +94,37 @@ def kth_largest(values: DataFrame, column: str, k: int) -> int | None:
 
 
 def resample(
-    docs: DataFrame, target: str, k: int | None = None, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, judged: DataFrame, k: int | None = None, doc_id: str = "doc_id", text: str = "text", target: str = "target"
 ) -> DataFrame:
     """``doc_id, log_weight, kept`` for every row of ``docs``, ``k`` of them kept.
 
-    ``target`` is a boolean column: true marks the texts to resemble, false
-    others that were judged, NULL unjudged ones. By default ``k`` is the share
-    of judged rows that are true, applied to all rows. The noise depends on the
-    id alone, so repeated rows share their fate, and rows that tie with the k-th
-    are kept too. NULL and empty texts have weight 0; an empty table gives an
-    empty result.
+    ``judged`` has ids and a boolean: true marks documents to resemble, false
+    others that were judged; of several for one id, all must be true, and NULL
+    counts for nothing. By default ``k`` is the share of judged rows that are
+    true, applied to all rows. The noise depends on the id alone, so repeated
+    rows share their fate, and rows that tie with the k-th are kept too. NULL
+    and empty texts have weight 0; an empty table gives an empty result.
     """
-    ratio = fit_ratio(docs, text, target)
-    chance = (F.pmod(F.xxhash64(doc_id, F.lit(SEED)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    judged = (
+        judged.select(F.col(doc_id).alias("doc_id"), F.col(target).cast("boolean").alias("target"))
+        .filter("target is not null").groupBy("doc_id").agg(F.min("target").alias("target"))
+    )
+    ratio = fit_ratio(source, judged)
+    chance = (F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weighed = written(
-        docs.select(
-            F.col(doc_id).alias("doc_id"),
-            F.col(target).cast("boolean").alias("target"),
-            importance_weight(ratio)(F.col(text).cast("string")).alias("log_weight"),
+        source.select(
+            "doc_id",
+            importance_weight(ratio)("text").alias("log_weight"),
             (-F.log(-F.log(chance))).alias("noise"),
         ).withColumn("score", F.round((F.col("log_weight") + F.col("noise")) * (1 << 20)).cast("long")),
         "importance-weights",
     )
     if k is None:
-        rows, judged, good = weighed.agg(F.count("*"), F.count("target"), F.count_if("target")).first()
-        k = round(rows * good / judged) if judged else rows
+        # Ids and judgements only: the texts are not needed here.
+        known = weighed.select("doc_id").join(judged, "doc_id", "left")
+        rows, seen, good = known.agg(F.count("*"), F.count("target"), F.count_if("target")).first()
+        k = round(rows * good / seen) if seen else rows
     least = kth_largest(weighed, "score", k) if k else None
     kept = F.lit(k > 0) if least is None else F.col("score") >= least
     return weighed.select("doc_id", "log_weight", kept.alias("kept"))
@@ -132,8 +132,6 @@ def resample(
 
 def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn to read like those labelled good and not toxic."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy(F.col("doc_id").alias("labelled_id")).agg(
-        F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")
-    )
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return resample(docs.join(labels, F.col("doc_id") == F.col("labelled_id"), "left"), "good")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
+    return resample(spark.read.parquet(f"{data_dir}/documents.parquet"), good)

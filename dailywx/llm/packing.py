@@ -4,7 +4,7 @@ Documents above a third of a sequence fit at most twice into one, so they are
 matched first: the longest open one with the longest that still fits beside it.
 Smaller documents then go, longest first, where they leave the smallest gap.
 
-Packing needs lengths only. Pieces are dealt by hash into groups of about
+Packing needs lengths only. Pieces are dealt by the hash of their place in the table into groups of about
 :data:`GROUP_PIECES`, which are packed independently; a group that large wastes
 no more than its last few sequences, whatever the number of groups.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import cache
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dailywx.llm.tables import written
 
@@ -31,6 +33,10 @@ GROUP_PIECES = 100_000
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White-space characters in a row that are very long.
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -42,6 +48,22 @@ def byte_vocabulary(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def _steady_tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary from the tokenizer file beside its ranks."""
+    tokenizer = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """Ids of a text. The faster reader of the vocabulary runs out of stack on very
+    long white space, so texts with that go to the other."""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return _steady_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+    return byte_vocabulary(ranks_file).encode_ordinary(text)
+
+
 def cut(length: int, most: int) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of a document. Only documents beyond
     ``most`` are cut, and all pieces but the first are full."""
@@ -53,10 +75,9 @@ def token_pieces(text: Column, ranks_file: str, most: int = SEQUENCE_TOKENS) ->
     """The pieces of each tokenized text with its end id; NULL counts as empty."""
 
     def pieces(column: pa.Array) -> pa.Array:
-        vocabulary = byte_vocabulary(ranks_file)
         out = []
         for value in column:
-            ids = np.array([*vocabulary.encode_ordinary(value.as_py() or ""), END_ID], "<u4")
+            ids = np.array([*token_ids(value.as_py() or "", ranks_file), END_ID], "<u4")
             out.append(
                 [
                     {"piece": k, "start": start, "length": size, "ids_crc32": zlib.crc32(ids[start : start + size])}
@@ -137,7 +158,7 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
             sequence_id=group["pack_group"].to_numpy() + sequence * groups, offset=offset
         )
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return dealt.groupBy("pack_group").applyInPandas(pack_group, f"{kinds}, sequence_id bigint, offset bigint")
 

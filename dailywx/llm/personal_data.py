@@ -54,6 +54,12 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether digits of any length stand for a number up to 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def find_personal_data(text: str) -> list[Span]:
     """Spans of each kind, leftmost first and without overlaps within a kind.
     A candidate that fails its check is dropped and not tried from a later start."""
@@ -85,7 +91,7 @@ def find_personal_data(text: str) -> list[Span]:
                 take("card", last, match.end(), 13 <= len(digits) <= 19 and _passes_luhn(digits))
             if last >= done["ip"]:
                 if match := _IP.match(text, last):
-                    take("ip", last, match.end(), all(int(part[-4:]) <= 255 and (len(part) < 5 or not int(part[:-4])) for part in match[0].split(".")))
+                    take("ip", last, match.end(), all(_is_byte(part) for part in match[0].split(".")))
                 else:
                     end = last + 1
                     while end < len(text) and text[end] in "0123456789":

@@ -86,13 +86,13 @@ def count_statistics(column: pa.Array) -> pa.Array:
         words = find_words(texts, SPACED)
         row, total = words.row_of(), len(words.starts)
         sums = byte_sums(texts.data)
-        again, _ = _repeated(
-            row[: max(total - 2, 0)], window_hashes(range_hashes(sums, words.starts, words.ends), 3)
-        )
-        again &= full_windows(words.rows, 3, total)
+        # Windows that run into the next text are no text's own.
+        windows = np.flatnonzero(full_windows(words.rows, 3, total))
+        hashes = window_hashes(range_hashes(sums, words.starts, words.ends), 3)
+        again, _ = _repeated(row[windows], hashes[windows])
         covered = np.zeros(total, bool)
         for k in range(3):
-            covered[k : k + len(again)] |= again
+            covered[windows[again] + k] = True
 
         breaks = np.flatnonzero(texts.data == 10)
         line_starts = np.union1d(texts.offsets[:-1], breaks + 1)
