@@ -12,6 +12,7 @@ A token folder holds two Parquet tables: ``lengths`` (``id``, ``bits``) and
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from functools import cache
@@ -19,6 +20,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,42 +39,62 @@ REMEMBERED_LENGTH = 64
 _BLOCK_FIELDS = "part int, block int, doc_ids array<bigint>, sizes array<bigint>"
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable
+    Latin-1 characters for themselves, those from 256 on for the other bytes."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def word_merges(path: str) -> tiktoken.Encoding:
+    """The vocabulary's merges for words that each end in a space, which stands
+    for the mark of a word's end. Ids follow the order of merges."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    end, letters = content["model"]["end_of_word_suffix"], byte_letters()
+    special = {token["content"] for token in content["added_tokens"]}
+    ranks = {
+        bytes(letters[c] for c in token.removesuffix(end)) + b" " * token.endswith(end): number
+        for token, number in content["model"]["vocab"].items()
+        if token not in special
+    }
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer(dict):
     """Encodes with a word vocabulary that drops white space.
 
     Such a vocabulary encodes what stands between white space by itself, so this
     remembers the ids of each such string, as little-endian unsigned 32-bit
     integers. Texts with characters beyond Latin script go to the tokenizer whole,
-    whose normal forms may join characters. Printable ASCII strings need no normal
-    forms, so only their merges are left to the tokenizer.
+    whose normal forms may join characters. Other strings are cut into words here,
+    and a faster reader of the same vocabulary merges these.
     """
 
-    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     _PLAIN = regex.compile(r"[\x00-\x1B\x20-\x84\x86-įı-ɏ‐-‧‰-⁞₠-₿]*+")
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.merges = word_merges(path)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        # Capitals and a closing mark are not worth entries of their own.
+        if word != (lower := word.lower()):
+            return self[lower]
         if word.isascii():
-            # Capitals and a closing mark are not worth entries of their own.
-            if word != (lower := word.lower()):
-                return self[lower]
             if word[:-1].isalpha() and not word[-1].isalnum():
                 return self[word[:-1]] + self[word[-1]]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word.isascii() and word.isprintable():
-            parts = [word] if word.isalpha() else self._PARTS.findall(word)
-            ids = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
-        else:
-            ids = self._whole(word)
+        parts = word if word.isalpha() else " ".join(self._PARTS.findall(word))
+        ids = array("I", self.merges.encode_ordinary(parts + " ") if parts else []).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             self[word] = ids
         return ids
