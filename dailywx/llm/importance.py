@@ -54,7 +54,9 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
 def fit_ratio(docs: DataFrame, judged: DataFrame) -> np.ndarray:
     """Log ratio of target to raw frequency of each bucket, over all documents."""
     raw = bucket_counts(docs)
-    target = bucket_counts(docs.join(judged.filter("target"), "doc_id", "left_semi"))
+    # Judged ids grow with the documents, so both sides are dealt out by id at any size.
+    wanted = judged.filter("target").hint("shuffle_hash")
+    target = bucket_counts(docs.join(wanted, "doc_id", "left_semi"))
     expected = raw * (target.sum() / max(raw.sum(), 1))
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
