@@ -75,16 +75,18 @@ def narrative_parity(mart: DataFrame, narratives: DataFrame | None) -> DataFrame
 
 
 def verify_report(mart: DataFrame, narratives: DataFrame | None) -> DataFrame:
-    """Per-city coverage with the run-wide parity columns on every row."""
-    mart_rows, narrative_rows, status = parity_counts(mart, narratives)
-    return city_coverage(mart).select(
-        "city",
-        "days",
-        "first_day",
-        "last_day",
-        F.lit(mart_rows).cast("bigint").alias("mart_rows"),
-        F.lit(narrative_rows).cast("bigint").alias("narrative_rows"),
-        F.lit(status).alias("parity"),
+    """Per-city coverage with the run-wide parity columns on every row.
+
+    The mart's rows are those of all cities together, so it is read once.
+    """
+    narrative_rows = F.lit(None if narratives is None else narratives.count()).cast("bigint")
+    mart_rows = F.sum("days").over(SparkWindow.partitionBy())
+    parity = F.when(narrative_rows.isNull(), "NOT_GENERATED").when(F.col("mart_rows") == narrative_rows, "OK").otherwise("MISMATCH")
+    return (
+        city_coverage(mart)
+        .select("city", "days", "first_day", "last_day", mart_rows.alias("mart_rows"), narrative_rows.alias("narrative_rows"))
+        .withColumn("parity", parity)
+        .orderBy("city")
     )
 
 
@@ -157,9 +159,15 @@ def station_freshness(
     )
 
 
+def _with_metrics(mart: DataFrame, *metrics: str) -> DataFrame:
+    """``mart`` with NULL for those of some metrics that no station reports."""
+    absent = {m: F.lit(None).cast("boolean" if m.endswith("_is_trace") else "double") for m in metrics if m not in mart.columns}
+    return mart.withColumns(absent) if absent else mart
+
+
 def snow_ratio(mart: DataFrame) -> DataFrame:
     """Snowfall over precipitation per day where both exist and prcp > 0."""
-    return mart.where(
+    return _with_metrics(mart, "snow", "prcp").where(
         F.col("snow").isNotNull() & F.col("prcp").isNotNull() & (F.col("prcp") > 0)
     ).select("station_id", "obs_date", "snow", "prcp", (F.col("snow") / F.col("prcp")).alias("ratio"))
 
@@ -204,7 +212,8 @@ def monthly_station_summary(mart: DataFrame) -> DataFrame:
     Means and totals add the values exactly (decimal) before one rounding, so
     they do not depend on how rows are ordered or partitioned.
     """
-    return mart.groupBy("station_id", month_start("obs_date").alias("month")).agg(
+    rows = _with_metrics(mart, "tmax", "tmin", "prcp", "prcp_is_trace")
+    return rows.groupBy("station_id", month_start("obs_date").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         exact_mean("tmax").alias("mean_tmax"),
         exact_mean("tmin").alias("mean_tmin"),
@@ -220,7 +229,8 @@ def conflicting_duplicates(staged: DataFrame) -> DataFrame:
         .groupBy("station_id", "obs_date", "element")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.countDistinct("value").alias("distinct_values"),
+            # A set of the few values of one day; a distinct count would shuffle twice.
+            F.size(F.collect_set("value")).cast("bigint").alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )

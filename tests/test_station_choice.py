@@ -9,6 +9,7 @@ import pytest
 
 from dailywx.operators.balance import raw_row_balance
 from dailywx.operators.coverage import window_search
+from dailywx.operators.reports import monthly_station_summary, snow_ratio
 from dailywx.plans.replacements import nearest_better_stations
 from dailywx.sources.observations import RAW_OBSERVATION_SCHEMA
 
@@ -97,3 +98,9 @@ def test_every_row_has_one_fate(spark):
         ("WT01", "unlisted_element"): 1, ("SNOW", "no_column"): 1, ("TMAX", "no_value"): 2, ("TMAX", "outdone"): 1,
         ("TMAX", "in_mart"): 2, ("tmax", "unlisted_element"): 1,
     }
+
+
+def test_reports_without_some_metrics(spark):
+    mart = spark.createDataFrame([("A", dt.date(2023, 1, 5), 1.5, None)], "station_id string, obs_date date, tmax double, tmax_is_trace boolean")
+    assert snow_ratio(mart).count() == 0
+    assert tuple(monthly_station_summary(mart).first()) == ("A", dt.date(2023, 1, 1), 1, 1.5, None, None, 0)
