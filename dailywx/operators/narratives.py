@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -364,12 +365,14 @@ def validate_echoed_keys(items: DataFrame, sent: DataFrame) -> DataFrame:
     """Items with ``accepted``: their (batch, station, date text) was sent.
 
     Keys compare as exact text, so another batch's key, a reformatted date,
-    an invented station or different case are rejected.
+    an invented station or different case are rejected. Both sides grow with the
+    run and compress so well that Spark takes them for small, so a merge join is
+    asked for: a broadcast would hold every key sent in the driver.
     """
     sent_keys = (
         sent.select("batch_id", "station_id", "obs_date").distinct().withColumn("sent", F.lit(True))
     )
-    return items.join(sent_keys, ["batch_id", "station_id", "obs_date"], "left").select(
+    return items.join(sent_keys.hint("merge"), ["batch_id", "station_id", "obs_date"], "left").select(
         *items.columns, F.coalesce("sent", F.lit(False)).alias("accepted")
     )
 
@@ -379,12 +382,12 @@ def winning_items(validated: DataFrame, replies: DataFrame) -> DataFrame:
 
     First means the earliest reply ``received_at``, then the lowest attempt,
     then the lowest position in the reply. The date is parsed from the
-    echoed ISO text.
+    echoed ISO text. Replies are joined by merging, as they grow with the run.
     """
     meta = replies.select("batch_id", "attempt", "received_at", "model_name")
     accepted = (
         validated.where(F.col("accepted"))
-        .join(meta, ["batch_id", "attempt"])
+        .join(meta.hint("merge"), ["batch_id", "attempt"])
         .withColumn("obs_day", parse_obs_date(F.col("obs_date")))
         .where(F.col("obs_day").isNotNull())
     )
@@ -410,22 +413,28 @@ def new_narrative_rows(winners: DataFrame, narratives: DataFrame, generated_at:
 
 def batch_stats(sent: DataFrame, replies: DataFrame, items: DataFrame, validated: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per sent batch: records sent, attempts, errors, items received,
-    accepted and inserted (zeros for a batch without replies)."""
-    zero = F.lit(0).cast("bigint")
-    s = sent.groupBy("batch_id").agg(F.count(F.lit(1)).alias("sent"))
-    r = replies.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == "error").alias("errors")
-    )
-    i = items.groupBy("batch_id").agg(F.count(F.lit(1)).alias("received"))
-    a = validated.where("accepted").groupBy("batch_id").agg(F.count(F.lit(1)).alias("accepted"))
-    n = inserted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
-    out = s
-    for part in (r, i, a, n):
-        out = out.join(part, "batch_id", "left")
-    return out.select(
-        "batch_id",
-        "sent",
-        *[F.coalesce(c, zero).alias(c) for c in ("attempts", "errors", "received", "accepted", "inserted")],
+    accepted and inserted (zeros for a batch without replies).
+
+    Every row of the five tables counts towards its batch in one aggregation,
+    so none of them is joined or held as a whole.
+    """
+    counted = {
+        "sent": sent,
+        "attempts": replies,
+        "errors": replies.where(F.col("status") == "error"),
+        "received": items,
+        "accepted": validated.where("accepted"),
+        "inserted": inserted,
+    }
+    marks = [
+        rows.select("batch_id", F.lit(name).alias("what")).where((F.lit(name) == "sent") | F.col("batch_id").isNotNull())
+        for name, rows in counted.items()
+    ]
+    return (
+        reduce(DataFrame.unionAll, marks)
+        .groupBy("batch_id")
+        .agg(*[F.count_if(F.col("what") == name).alias(name) for name in counted])
+        .where(F.col("sent") > 0)
     )
 
 

@@ -181,12 +181,14 @@ def _merge_step(
     narratives_path: str,
 ) -> tuple[int, dict]:
     """Validate items against what was sent, append the first accepted item
-    per key, and record per-batch counts; return (appended, totals).
+    per key, and record per-batch counts; return (appended, totals). Validated
+    items are stored, so replies are parsed once.
 
     Every sent key was pending when the pass began and steps of one pass
     hold disjoint keys, so with a single writer the winners are all new.
     """
-    validated = N.validate_echoed_keys(items, sent)
+    N.validate_echoed_keys(items, sent).write.mode("overwrite").parquet(f"{step_dir}/items")
+    validated = spark.read.parquet(f"{step_dir}/items")
     winners = N.winning_items(validated, replies)
     winners.select(
         "station_id", "obs_date", "narrative", "model_name",
@@ -194,7 +196,7 @@ def _merge_step(
     ).write.mode("overwrite").parquet(f"{step_dir}/new_rows")
     new_rows = spark.read.parquet(f"{step_dir}/new_rows")
     appended = append_rows(new_rows.drop("batch_id"), narratives_path)
-    N.batch_stats(sent, replies, items, validated, new_rows).write.mode("overwrite").parquet(
+    N.batch_stats(sent, replies, validated, validated, new_rows).write.mode("overwrite").parquet(
         f"{step_dir}/batch_stats"
     )
     totals = spark.read.parquet(f"{step_dir}/batch_stats").agg(

@@ -235,3 +235,18 @@ def test_large_runs_go_in_bounded_waves(spark, setup):
     for w in waves:
         prompts = spark.read.parquet(f"{folder}/work/pass=1/{w}/replies").count()
         assert prompts <= 2 * 3
+
+
+def test_no_table_that_grows_with_a_run_is_broadcast(spark):
+    sent = spark.createDataFrame([(1, "A", "2023-01-05"), (1, "B", "2023-01-05")], "batch_id long, station_id string, obs_date string")
+    replies = spark.createDataFrame(
+        [(1, 1, dt.datetime(2023, 1, 6), "m", "ok")],
+        "batch_id long, attempt int, received_at timestamp_ntz, model_name string, status string",
+    )
+    items = sent.where("station_id = 'A'").selectExpr("*", "1 AS attempt", "0 AS item_pos", "'dry' AS narrative")
+    checked = N.validate_echoed_keys(items, sent)
+    winners = N.winning_items(checked, replies)
+    stats = N.batch_stats(sent, replies, items, checked, winners)
+    assert [tuple(r) for r in stats.collect()] == [(1, 2, 1, 0, 1, 1, 1)]
+    for table in (checked, winners, stats):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
