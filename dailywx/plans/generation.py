@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import logging
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -47,6 +48,9 @@ TextModel = Callable[[str], str]
 #: Batches that one task puts in order when waves are numbered.
 BATCHES_PER_GROUP = 100_000
 
+#: Waves of equal size at the start of a run; later ones may grow.
+STEADY_WAVES = 10
+
 log = logging.getLogger(__name__)
 
 REPLY_SCHEMA = T.StructType(
@@ -130,24 +134,46 @@ def call_model(prompts: DataFrame, model: TextModel, settings: GenerationSetting
 
 
 def wave_size(settings: GenerationSettings) -> int:
-    """The most prompts that one wave sends."""
+    """The prompts that one of the first waves sends at most."""
     return max(1, settings.max_concurrency) * max(1, settings.calls_per_task)
 
 
-def store_waves(rows: DataFrame, size: int, path: str) -> list[tuple[int, DataFrame]]:
-    """Store ``rows`` in waves of at most ``size`` batches; each wave's number and rows.
+def wave_number(position: F.Column, size: int, paced: bool) -> F.Column:
+    """The wave of the batch at ``position``, counted from 0.
+
+    Waves hold ``size`` batches. Without a pause between calls, each wave after
+    the tenth holds about a tenth of the batches before it instead, so that fast
+    models aren't held up by the start and end of thousands of short waves, and a
+    lost one never repeats more than a tenth of what is stored. With a pause,
+    calls take longer than that by far.
+    """
+    steady = F.floor(position / size)
+    if paced:
+        return steady
+    grown = STEADY_WAVES + F.floor(F.log(position / (STEADY_WAVES * size)) / math.log(1 + 1 / STEADY_WAVES))
+    return F.when(position < STEADY_WAVES * size, steady).otherwise(grown)
+
+
+def store_waves(rows: DataFrame, settings: GenerationSettings, path: str) -> list[tuple[int, DataFrame]]:
+    """Store ``rows`` in waves of whole batches; each wave's number and rows.
 
-    The table is sorted by wave, so reading one wave skips the files and row
-    groups of the others. ``rows`` must be cheap to read twice.
+    ``wave_number`` has the sizes. The table is partitioned by wave, so reading
+    one wave opens no file of the others. ``rows`` must be cheap to read twice.
     """
     spark = rows.sparkSession
     ids = rows.select("batch_id").distinct()
     groups = 1 + ids.count() // BATCHES_PER_GROUP
     place = F.row_number().over(Window.partitionBy("wave_group").orderBy("batch_id")) - 1
+    # Groups take turns, so no two batches have one position.
+    position = place.cast("bigint") * groups + F.col("wave_group")
     waves = ids.withColumn("wave_group", F.pmod("batch_id", F.lit(groups))).select(
-        "batch_id", (F.col("wave_group") + groups * F.floor(place / size)).cast("bigint").alias("wave")
+        "batch_id", wave_number(position, wave_size(settings), settings.pause_seconds > 0).cast("int").alias("wave")
+    )
+    (
+        rows.join(waves.hint("merge"), "batch_id")
+        .repartitionByRange("wave", "batch_id")
+        .write.mode("overwrite").partitionBy("wave").parquet(path)
     )
-    rows.join(waves, "batch_id").repartitionByRange("wave").sortWithinPartitions("wave").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     numbers = sorted(r.wave for r in stored.select("wave").distinct().collect())
     return [(number, stored.where(F.col("wave") == number).drop("wave")) for number in numbers]
@@ -163,7 +189,7 @@ def call_in_waves(prompts: DataFrame, model: TextModel, settings: GenerationSett
     prompts.select("batch_id", "prompt").write.mode("overwrite").parquet(f"{folder}/prompts")
     replies = f"{folder}/replies"
     spark.createDataFrame([], REPLY_SCHEMA).write.mode("overwrite").parquet(replies)
-    for _, wave in store_waves(spark.read.parquet(f"{folder}/prompts"), wave_size(settings), f"{folder}/waves"):
+    for _, wave in store_waves(spark.read.parquet(f"{folder}/prompts"), settings, f"{folder}/waves"):
         call_model(wave, model, settings).write.mode("append").parquet(replies)
     return spark.read.schema(REPLY_SCHEMA).parquet(replies)
 
@@ -222,9 +248,9 @@ def run_generation(
     ``narratives_path`` is created when absent and only ever appended to.
 
     Each pass writes its pending rows once. With a model it then sends them
-    in waves of at most ``max_concurrency * calls_per_task`` prompts, storing,
-    parsing and merging each wave's replies before the next, so a lost task
-    repeats few calls and a stopped run keeps every finished wave. The totals
+    in waves (``wave_number``), storing, parsing and merging each wave's replies
+    before the next, so a lost task repeats few of the run's calls and a stopped
+    run keeps every finished wave. The totals
     of all passes are logged and returned.
     """
     ensure_table(spark, narratives_path, NARRATIVES_SCHEMA)
@@ -276,7 +302,7 @@ def run_generation(
             )
             steps = [(pass_dir, sent, replies, items)]
         else:
-            waves = store_waves(work, wave_size(settings), f"{pass_dir}/waves")
+            waves = store_waves(work, settings, f"{pass_dir}/waves")
             steps = [(f"{pass_dir}/wave={number}", rows, None, None) for number, rows in waves]
 
         for step_dir, rows, replies, items in steps:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dailywx.config import GenerationSettings
 from dailywx.operators import narratives as N
-from dailywx.plans.generation import GenerationStalled, run_generation
+from dailywx.plans.generation import GenerationStalled, run_generation, wave_number
 
 # Python workers cannot import this test module, so its models travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -250,3 +250,15 @@ def test_no_table_that_grows_with_a_run_is_broadcast(spark):
     assert [tuple(r) for r in stats.collect()] == [(1, 2, 1, 0, 1, 1, 1)]
     for table in (checked, winners, stats):
         assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_waves_of_a_fast_model_grow_with_the_run(spark):
+    def sizes(paced):
+        waves = spark.range(1_000_000).groupBy(wave_number(F.col("id"), 160, paced).alias("w")).count()
+        return [r["count"] for r in waves.orderBy("w").collect()]
+
+    grown = sizes(False)
+    assert len(grown) < 100 and sum(grown) == 1_000_000 and grown[:10] == [160] * 10
+    for k in range(10, len(grown)):
+        assert grown[k] <= sum(grown[:k]) / 10 + 1
+    assert sizes(True) == [160] * 6250
