@@ -21,7 +21,7 @@ from dailywx.operators.daily import build_daily_mart
 from dailywx.operators.reports import quality_summary
 from dailywx.operators.staging import STAGED_COLUMNS, stage_inventory, stage_observations, stage_stations
 from dailywx.sources.seeds import require_unique_seeds
-from dailywx.sources.sinks import replace_table
+from dailywx.sources.sinks import replace_table, session_setting
 
 STAGED_SCHEMA = T.StructType(
     [
@@ -40,20 +40,18 @@ STAGED_SCHEMA = T.StructType(
 def write_staged(staged: DataFrame, path: str) -> tuple[int, int, int]:
     """Write staged rows split by QA result; return (staged, passed, quarantined).
 
-    The counts are observed during the write, in the same pass.
+    The counts are observed during the write, in the same pass. A task keeps a
+    file open for either side; otherwise it would first sort all its rows by side.
     """
     obs = Observation("staged")
-    (
-        staged.observe(
-            obs,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("passed_qa")).alias("passed"),
-            F.count_if(~F.col("passed_qa")).alias("quarantined"),
-        )
-        .write.mode("overwrite")
-        .partitionBy("passed_qa")
-        .parquet(path)
+    rows = staged.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("passed_qa")).alias("passed"),
+        F.count_if(~F.col("passed_qa")).alias("quarantined"),
     )
+    with session_setting(staged.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        rows.write.mode("overwrite").partitionBy("passed_qa").parquet(path)
     got = obs.get
     return int(got.get("rows", 0)), int(got.get("passed", 0)), int(got.get("quarantined", 0))
 

@@ -378,3 +378,19 @@ def test_a_later_call_reads_only_new_files(spark, small_dir, tmp_path):
         # A narrative stays as first written when later files change its values.
         texts = ("narrative", "generated_at")
         assert _sorted(again.drop(*texts)) == _sorted(anew.drop(*texts))
+
+
+def test_staged_rows_are_written_without_sorting_them_by_side(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from dailywx.plans.build import read_staged, write_staged
+    from dailywx.plans.warehouse import Warehouse
+
+    key, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(key)), parquet(self, *a, **k))[1])
+    path = f"{tempfile.mkdtemp(prefix='dailywx-staged-')}/staged"
+    staged = Warehouse(spark, small_dir).staged
+    total, passed, quarantined = write_staged(staged, path)
+    assert seen == ["2"] and spark.conf.get(key) == before
+    assert total == passed + quarantined == staged.count() and read_staged(spark, path).exceptAll(staged).isEmpty()
