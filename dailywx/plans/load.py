@@ -60,7 +60,8 @@ def load_files(spark: SparkSession, source: str, targets: DataFrame, folder: str
     ``source_file``, so the rows are counted without reading the files again.
     """
     ids = sorted(r.station_id for r in targets.select("station_id").dropna().distinct().collect())
-    paths = {path: table_exists(spark, path) for path in station_file_paths(f"{source}/observations", ids)}
+    delivered = file_names(spark, f"{source}/observations")
+    paths = {path: _name(path) in delivered for path in station_file_paths(f"{source}/observations", ids)}
     if not any(paths.values()):
         raise FileNotFoundError(f"no observation file of a target station in {source}/observations")
     observations = read_observation_csv(spark, [path for path, found in paths.items() if found])
@@ -82,6 +83,13 @@ def load_files(spark: SparkSession, source: str, targets: DataFrame, folder: str
     )
 
 
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files in ``folder``, listed at once and not opened."""
+    if not table_exists(spark, folder):
+        return set()
+    return {_name(r.path) for r in spark.read.format("binaryFile").load(folder).select("path").collect()}
+
+
 def _name(path: str) -> str:
     return path.rsplit("/", 1)[1]
 

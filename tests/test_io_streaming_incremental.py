@@ -4,6 +4,7 @@ refresh, sketch accuracy and plan shape."""
 from __future__ import annotations
 
 import contextlib
+import gzip
 import io
 import os
 import tempfile
@@ -394,3 +395,20 @@ def test_staged_rows_are_written_without_sorting_them_by_side(spark, small_dir,
     total, passed, quarantined = write_staged(staged, path)
     assert seen == ["2"] and spark.conf.get(key) == before
     assert total == passed + quarantined == staged.count() and read_staged(spark, path).exceptAll(staged).isEmpty()
+
+
+def test_delivered_station_files_are_looked_up_at_once(spark, monkeypatch):
+    from dailywx.plans import load
+
+    folder = tempfile.mkdtemp(prefix="dailywx-delivered-")
+    os.makedirs(f"{folder}/observations")
+    ids = [f"XX{n:09d}" for n in range(30)]
+    for station in ids[:2]:
+        with open(f"{folder}/observations/{station}.csv.gz", "wb") as file:
+            file.write(gzip.compress(f"{station},20230105,TMAX,12,,,S,\n".encode()))
+    asked, exists = [], load.table_exists
+    monkeypatch.setattr(load, "table_exists", lambda spark, path: asked.append(path) or exists(spark, path))
+    targets = spark.createDataFrame([(station,) for station in ids], "station_id string")
+    report = {r.file_name: (r.found, r.row_count) for r in load.load_files(spark, folder, targets, f"{folder}/raw").collect()}
+    assert len(asked) == 4  # the three lists and the stations' folder
+    assert [report[f"{station}.csv.gz"] for station in ids] == [(True, 1)] * 2 + [(False, 0)] * 28
