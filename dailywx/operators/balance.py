@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from dailywx.config import DEFAULT_WINDOW, Window
 from dailywx.operators.staging import in_window, typed_observations
 
+#: Raw rows that one task compares, on average.
+ROWS_PER_TASK = 500_000
+
 
 def raw_row_balance(
     raw: DataFrame, targets: DataFrame, elements: DataFrame, pivot: list[str], window: Window = DEFAULT_WINDOW
@@ -20,9 +23,11 @@ def raw_row_balance(
     ``no_column``, ``no_value``, ``outdone`` by a larger value of the same
     station, day and element, and ``in_mart``. The counts add up to all rows.
 
-    Equal values of a station-day are counted before they are compared, and all
-    other rows are counted at once, so no task holds the rows of one station.
+    Rows are dealt out by station and day before any are counted, over as many
+    tasks as their number asks for. A file of many rows then burdens no task with
+    all its readings. Equal values of a station-day are counted before they are compared.
     """
+    tasks = 1 + raw.count() // ROWS_PER_TASK
     ids = targets.select(F.col("station_id").alias("target_id")).distinct()
     config = elements.select(F.col("element").alias("listed"), "scale_divisor").dropDuplicates(["listed"])
     rows = (
@@ -41,13 +46,15 @@ def raw_row_balance(
         .when(F.col("reading").isNull(), "no_value")
     )
     undecided = F.col("fate").isNull()
-    key = [F.when(undecided, F.col(c)).alias(c) for c in ("station_id", "obs_date", "reading")]
-    values = rows.withColumn("fate", fate).select("element", "fate", *key).groupBy("element", "fate", "station_id", "obs_date", "reading").agg(
-        F.count("*").alias("n")
-    )
-    days = values.groupBy("element", "fate", "station_id", "obs_date").agg(
-        F.sum("n").alias("n"), F.max_by("n", "reading").alias("largest")
+    day = ["station_id", "obs_date", "element", "fate"]
+    values = (
+        rows.withColumn("fate", fate)
+        .select(*day, F.when(undecided, F.col("reading")).alias("reading"))
+        .repartition(tasks, "station_id", "obs_date")
+        .groupBy(*day, "reading")
+        .agg(F.count("*").alias("n"))
     )
+    days = values.groupBy(*day).agg(F.sum("n").alias("n"), F.max_by("n", "reading").alias("largest"))
     fates = F.when(undecided, F.array(
         F.struct(F.lit("in_mart").alias("fate"), F.col("largest").alias("n")),
         F.struct(F.lit("outdone").alias("fate"), (F.col("n") - F.col("largest")).alias("n")),

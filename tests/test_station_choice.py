@@ -3,10 +3,12 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
+from dailywx.operators import balance
 from dailywx.operators.balance import raw_row_balance
 from dailywx.operators.coverage import window_search
 from dailywx.operators.reports import monthly_station_summary, snow_ratio
@@ -100,6 +102,23 @@ def test_every_row_has_one_fate(spark):
     }
 
 
+def test_rows_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 100)
+    days = [(dt.date(2023, 1, 1) + dt.timedelta(k)).strftime("%Y%m%d") for k in range(100)]
+    rows = [("A", day, "TMAX", str(value), None, None, "a", None) for day in days for value in range(20)]
+    got = raw_row_balance(
+        spark.createDataFrame(rows, RAW_OBSERVATION_SCHEMA),
+        spark.createDataFrame([("x", "A")], "city string, station_id string"),
+        spark.createDataFrame([("TMAX", 10)], "element string, scale_divisor int"),
+        ["TMAX"],
+    )
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    above, below = re.split(r"hashpartitioning\(station_id#\d+, obs_date#\d+, 21\)", plan)
+    assert "reading#" in above
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*obs_date", below)
+    assert {(r["fate"], r["row_count"]) for r in got.collect()} == {("in_mart", 100), ("outdone", 1900)}
+
+
 def test_reports_without_some_metrics(spark):
     mart = spark.createDataFrame([("A", dt.date(2023, 1, 5), 1.5, None)], "station_id string, obs_date date, tmax double, tmax_is_trace boolean")
     assert snow_ratio(mart).count() == 0
