@@ -21,7 +21,7 @@ from dailywx.operators.daily import build_daily_mart
 from dailywx.operators.reports import quality_summary
 from dailywx.operators.staging import STAGED_COLUMNS, stage_inventory, stage_observations, stage_stations
 from dailywx.sources.seeds import require_unique_seeds
-from dailywx.sources.sinks import replace_table, session_setting
+from dailywx.sources.sinks import in_small_tasks, replace_table, session_setting
 
 STAGED_SCHEMA = T.StructType(
     [
@@ -93,6 +93,7 @@ class BuildOutputs:
         return [r for r in self.checks if r.status != "pass"]
 
 
+@in_small_tasks
 def build_daily_weather(
     spark: SparkSession,
     observations: DataFrame,

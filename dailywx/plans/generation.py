@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from dailywx.config import GenerationSettings
 from dailywx.functions import iso_date
 from dailywx.operators import narratives as N
-from dailywx.sources.sinks import append_rows, ensure_table
+from dailywx.sources.sinks import append_rows, ensure_table, in_small_tasks
 from dailywx.sources.tables import NARRATIVES_SCHEMA
 
 TextModel = Callable[[str], str]
@@ -231,6 +231,7 @@ def _merge_step(
     return appended, {k: int(v or 0) for k, v in totals.asDict().items()}
 
 
+@in_small_tasks
 def run_generation(
     spark: SparkSession,
     mart: DataFrame,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,27 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+#: What one task reads at most, where rows and file layout allow it.
+TASK_BYTES = "16m"
+
+
+def in_small_tasks(step: Callable) -> Callable:
+    """``step(spark, ...)`` with at most ``TASK_BYTES`` of input for each task.
+
+    Weather readings and narratives compress to a few bytes a row. Tasks of the
+    usual size would group and sort tens of millions of them in memory.
+    """
+
+    @wraps(step)
+    def run(spark: SparkSession, *args, **kwargs):
+        with ExitStack() as held:
+            for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+                held.enter_context(session_setting(spark, key, TASK_BYTES))
+            return step(spark, *args, **kwargs)
+
+    return run
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Fully replace the Parquet table at ``path`` and return its row count.
 

@@ -7,8 +7,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from dailywx.plans import jobs
+from dailywx.config import GenerationSettings
+from dailywx.plans import generation, jobs
 from dailywx.plans.warehouse import Warehouse
+from dailywx.sources.sinks import TASK_BYTES, ensure_table
 from dailywx.sources.tables import Inputs
 
 
@@ -80,3 +82,20 @@ def test_generated_replies_echo_every_sent_record(spark, small_dir):
             echoed.add((item["station_id"], item["obs_date"]))
     pending = jobs.pending_rows(spark, small_dir).select("station_id", "obs_date").collect()
     assert echoed == {(r.station_id, r.obs_date.isoformat()) for r in pending}
+
+
+def test_generation_reads_little_in_each_task_and_restores_settings(spark, tmp_path, monkeypatch):
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before, seen = [spark.conf.get(key) for key in keys], []
+
+    def watched(*args):
+        seen.extend(spark.conf.get(key) for key in keys)
+        return ensure_table(*args)
+
+    monkeypatch.setattr(generation, "ensure_table", watched)
+    pairs = spark.createDataFrame([("A", "TMAX")], "station_id string, element string")
+    elements = spark.createDataFrame([("TMAX", "celsius")], "element string, unit string")
+    settings = GenerationSettings(max_passes=0)
+    generation.run_generation(spark, None, pairs, elements, f"{tmp_path}/narratives", f"{tmp_path}/work", settings)
+    assert seen == [TASK_BYTES, TASK_BYTES]
+    assert [spark.conf.get(key) for key in keys] == before
