@@ -47,6 +47,15 @@ def stale_narratives(narratives: DataFrame, mart: DataFrame) -> DataFrame:
     return narratives.join(mart.select(*KEY), KEY, "left_anti").select(*narratives.columns)
 
 
+def added_narratives(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows of ``after`` whose key ``before`` does not have.
+
+    Keys compress so well that Spark takes them for small, so a merge join is
+    asked for: a broadcast would hold those of the whole table in every executor.
+    """
+    return after.join(before.select(*KEY).hint("merge"), KEY, "left_anti").select(*after.columns)
+
+
 def narrative_backlog_by_city(mart: DataFrame, narratives: DataFrame) -> DataFrame:
     """Per city: mart rows, rows with a narrative, rows pending, share done."""
     done_keys = narratives.select(*KEY).distinct().withColumn("done", F.lit(1))

@@ -3,11 +3,13 @@ re-computations and their own laws."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from dailywx.config import GenerationSettings
+from dailywx.operators import narratives
 from dailywx.plans import generation, jobs
 from dailywx.plans.warehouse import Warehouse
 from dailywx.sources.sinks import TASK_BYTES, ensure_table
@@ -71,6 +73,16 @@ def test_resume_appends_each_missing_key_once(spark, small_dir):
     assert {r.model_name for r in rows} == {"template"}
 
 
+def test_added_narratives_are_found_without_a_broadcast_of_all_keys(spark):
+    schema = "station_id string, obs_date date, narrative string"
+    old = [("A", dt.date(2024, 1, 1), "dry"), ("B", dt.date(2024, 1, 1), "wet")]
+    new = [("A", dt.date(2024, 1, 2), "windy"), ("C", dt.date(2024, 1, 1), "cold")]
+    added = narratives.added_narratives(spark.createDataFrame(old + new, schema), spark.createDataFrame(old, schema))
+    assert sorted(map(tuple, added.collect())) == new
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_generated_replies_echo_every_sent_record(spark, small_dir):
     replies = jobs.generate_batches(spark, small_dir)
     prompts = jobs.build_prompts(spark, small_dir)
