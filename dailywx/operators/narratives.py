@@ -129,17 +129,12 @@ def record_json(metrics: list[str]) -> Column:
             value = json_value(name, "boolean")
         else:
             value = json_value(name)
-        base = None if name in METADATA_COLUMNS else name.removesuffix(TRACE_SUFFIX)
-        entries.append(
-            F.struct(
-                F.lit(base).cast("string").alias("base"),
-                F.concat(F.lit(json.dumps(name) + ":"), value).alias("pair"),
-            )
-        )
-    kept = F.filter(
-        F.array(*entries), lambda x: x["base"].isNull() | F.array_contains(F.col("elements"), x["base"])
-    )
-    return F.concat(F.lit("{"), F.array_join(F.transform(kept, lambda x: x["pair"]), ","), F.lit("}"))
+        pair = F.concat(F.lit(json.dumps(name) + ":"), value)
+        if name not in METADATA_COLUMNS:
+            pair = F.when(F.array_contains("elements", name.removesuffix(TRACE_SUFFIX)), pair)
+        entries.append(pair)
+    # concat_ws leaves out NULLs, and is compiled, which functions with a lambda are not.
+    return F.concat(F.lit("{"), F.concat_ws(",", *entries), F.lit("}"))
 
 
 def prompt_records(pending: DataFrame, expected_sets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

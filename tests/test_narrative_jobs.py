@@ -111,3 +111,31 @@ def test_generation_reads_little_in_each_task_and_restores_settings(spark, tmp_p
     generation.run_generation(spark, None, pairs, elements, f"{tmp_path}/narratives", f"{tmp_path}/work", settings)
     assert seen == [TASK_BYTES, TASK_BYTES]
     assert [spark.conf.get(key) for key in keys] == before
+
+
+def test_records_are_written_by_compiled_expressions(spark):
+    # The station and its readings are made up for this test.
+    mart = spark.createDataFrame(
+        [
+            ('Say "Hi"', None, 1.5, -2.0, None, "A", dt.date(2024, 1, 1), None, True, 3.0, None),
+            ("Örby", "ORBY", 1.5, -2.0, 7.0, "B", dt.date(2024, 1, 2), 0.0, None, 3.0, False),
+        ],
+        "city string, station_name string, latitude double, longitude double, elevation_m double, station_id string,"
+        " obs_date date, prcp double, prcp_is_trace boolean, tmax double, tmax_is_trace boolean",
+    )
+    expected = spark.createDataFrame([("A", ["prcp"])], "station_id string, elements array<string>")
+    records = narratives.prompt_records(mart, expected)
+    assert {r.station_id: r.record for r in records.collect()} == {
+        "A": '{"city":"Say \\"Hi\\"","station_name":null,"latitude":1.5,"longitude":-2.0,"elevation_m":null,'
+        '"station_id":"A","obs_date":"2024-01-01","prcp":null,"prcp_is_trace":true}',
+        "B": '{"city":"Örby","station_name":"ORBY","latitude":1.5,"longitude":-2.0,"elevation_m":7.0,'
+        '"station_id":"B","obs_date":"2024-01-02"}',
+    }
+    assert "lambda" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prompts_are_made_in_small_tasks(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "call_in_waves", lambda *args: seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    jobs.generate_batches(spark, small_dir)
+    assert seen == [TASK_BYTES]
